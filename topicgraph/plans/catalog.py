@@ -9,16 +9,25 @@ named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicgraph.operators import corpus as C
+from topicgraph.operators import dictionary as D
 from topicgraph.operators import graph as G
 from topicgraph.operators import neighbours as N
 from topicgraph.operators import ranking as R
+from topicgraph.operators import segment as SG
 from topicgraph.operators import topics as T
 from topicgraph.session import cut_lineage
+from topicgraph.sources import files as FS
+from topicgraph.sources import jdbc as J
 from topicgraph.sources import tables as S
 
+log = logging.getLogger(__name__)
+
 DEFAULT_DAY = "2018-07-15"
 DEFAULT_FANOUTS = (10, 5)
 
@@ -105,3 +114,106 @@ def graph_nodes(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, fanout
     seeds = _seeds(spark, folder, day)
     edges = G.topic_graph(seeds, S.word_vectors(spark, folder), fanouts)
     return G.graph_nodes(edges, seeds)
+
+
+# ---------------------------------------------------------------- dictionaries
+
+def dictionary_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, the last valid line per word; skipped lines are counted per file and logged."""
+    lines = S.lexicon_lines(spark, folder)
+    _log_rejects(lines)
+    return D.load_dictionary(lines)
+
+
+def _log_rejects(lines: DataFrame) -> None:
+    counts = D.rejected_counts(lines).collect()  # one row per (file, reason)
+    for r in counts:
+        log.info("dictionary %s: %d lines skipped (%s)", r["dict_name"], r["lines"], r["reason"])
+
+
+def dictionary_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return D.dictionary_rejects(S.lexicon_lines(spark, folder))
+
+
+def dictionary_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return D.merged_dictionary(S.lexicon_lines(spark, folder))
+
+
+def known_words(spark: SparkSession, folder: str) -> DataFrame:
+    return D.known_words(S.known_word_lines(spark, folder))
+
+
+def ambiguity_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return D.ambiguity_rules(S.ambiguity_lines(spark, folder))
+
+
+# ---------------------------------------------------------------- corpora
+
+def normalized_content(spark: SparkSession, folder: str) -> DataFrame:
+    return C.normalized_content(S.articles(spark, folder))
+
+
+def corpus_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return C.training_articles(S.articles(spark, folder))
+
+
+def recent_articles(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, days: int = 10) -> DataFrame:
+    return C.recent_articles(S.articles(spark, folder), day, days)
+
+
+def article_id_range(spark: SparkSession, folder: str, low: int = 4_120_000, high: int = 4_128_693) -> DataFrame:
+    return C.articles_in_id_range(S.articles(spark, folder), low, high)
+
+
+def article_strided_scan(
+    spark: SparkSession, folder: str, lower: int = 4_120_000, upper: int = 4_128_693, strides: int = 10
+) -> DataFrame:
+    return J.strided_scan(S.articles(spark, folder), "id", lower, upper, strides)
+
+
+def short_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return C.short_lines(S.corpus_lines(spark, folder))
+
+
+def line_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    return C.line_corpus(S.corpus_lines(spark, folder))
+
+
+def whole_file_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    return FS.whole_file_corpus(S.crawl_files(spark, folder))
+
+
+def corpus_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return FS.corpus_manifest(S.crawl_files(spark, folder))
+
+
+def merged_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    files = FS.whole_file_corpus(S.crawl_files(spark, folder))
+    return C.merged_corpus(files, S.corpus_lines(spark, folder), S.articles(spark, folder))
+
+
+# ---------------------------------------------------------------- segmentation
+
+def _article_docs(spark: SparkSession, folder: str) -> DataFrame:
+    arts = C.distinct_articles(S.articles(spark, folder))
+    return arts.select(F.col("id").alias("doc_id"), F.col("content").alias("text"))
+
+
+def _merged_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    return cut_lineage(D.merged_dictionary(S.lexicon_lines(spark, folder)))
+
+
+def segment_base(spark: SparkSession, folder: str) -> DataFrame:
+    toks = SG.segment(_article_docs(spark, folder), _merged_dictionary(spark, folder), "base")
+    return toks.select("doc_id", "pos", "word")
+
+
+def segment_precise(spark: SparkSession, folder: str) -> DataFrame:
+    toks = SG.segment(_article_docs(spark, folder), _merged_dictionary(spark, folder), "precise")
+    return toks.select("doc_id", "pos", "word")
+
+
+def segment_rules(spark: SparkSession, folder: str) -> DataFrame:
+    rules = D.ambiguity_rules(S.ambiguity_lines(spark, folder))
+    toks = SG.segment(_article_docs(spark, folder), _merged_dictionary(spark, folder), "base", rules=rules)
+    return toks.select("doc_id", "pos", "word")
