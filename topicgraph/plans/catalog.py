@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 from topicgraph.operators import corpus as C
 from topicgraph.operators import dictionary as D
 from topicgraph.operators import graph as G
+from topicgraph.functions.text import longer_than
+from topicgraph.operators import incremental as IL
+from topicgraph.operators import keywords as K
 from topicgraph.operators import neighbours as N
+from topicgraph.operators import newwords as NW
 from topicgraph.operators import ranking as R
 from topicgraph.operators import segment as SG
 from topicgraph.operators import topics as T
-from topicgraph.session import cut_lineage
+from topicgraph.session import cut_lineage, work_path
 from topicgraph.sources import files as FS
 from topicgraph.sources import jdbc as J
 from topicgraph.sources import tables as S
@@ -217,3 +221,129 @@ def segment_rules(spark: SparkSession, folder: str) -> DataFrame:
     rules = D.ambiguity_rules(S.ambiguity_lines(spark, folder))
     toks = SG.segment(_article_docs(spark, folder), _merged_dictionary(spark, folder), "base", rules=rules)
     return toks.select("doc_id", "pos", "word")
+
+
+# ---------------------------------------------------------------- new words
+
+def article_new_words(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """Per article, its best new words (at least 2 occurrences in the article)."""
+    found = NW.new_words(_article_docs(spark, folder), _merged_dictionary(spark, folder), ["doc_id"], top, 2)
+    return found.select("doc_id", "word", "score")
+
+
+def unknown_new_words(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """Per article, the top new words minus blank and already known words."""
+    known = D.known_words(S.known_word_lines(spark, folder))
+    return NW.without_known(article_new_words(spark, folder, top), known).select("doc_id", "word", "score")
+
+
+def corpus_new_words(spark: SparkSession, folder: str, top: int = 100) -> DataFrame:
+    """The best new words of the whole article corpus."""
+    return NW.new_words(_article_docs(spark, folder), _merged_dictionary(spark, folder), [], top, 5)
+
+
+def _dated_docs(spark: SparkSession, folder: str) -> DataFrame:
+    arts = C.distinct_articles(S.articles(spark, folder)).where(F.col("create_time").isNotNull())
+    return arts.select(F.col("id").alias("doc_id"), F.to_date("create_time").alias("day"), F.col("content").alias("text"))
+
+
+def daily_new_words(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
+    """Per publication day, the best new words of that day's articles."""
+    return NW.new_words(_dated_docs(spark, folder), _merged_dictionary(spark, folder), ["day"], top, 5)
+
+
+def learned_dictionary(spark: SparkSession, folder: str, top: int = 1000) -> DataFrame:
+    """The merged dictionary plus the corpus's top new words, tagged 'nw'."""
+    return _learned_dictionary(spark, folder, top)
+
+
+def _learned_dictionary(spark: SparkSession, folder: str, top: int = 1000) -> DataFrame:
+    merged = _merged_dictionary(spark, folder)
+    learned = NW.new_words(_article_docs(spark, folder), merged, [], top, 5)
+    return cut_lineage(D.add_learned_words(merged, learned))
+
+
+def incremental_learned_dictionary(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
+    """Words learned day by day, each day searching only words still unknown; resumable."""
+    state = work_path(spark, "incremental_learned_dictionary")
+    return IL.learn_by_day(_dated_docs(spark, folder), _merged_dictionary(spark, folder), state, top, 5)
+
+
+# ---------------------------------------------------------------- learning segmentation and corpora
+
+def _nlp_tokens(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
+    """Precise segmentation over the learned dictionary (the default segmentation)."""
+    docs = _article_docs(spark, folder) if docs is None else docs
+    return SG.segment(docs, _learned_dictionary(spark, folder), "precise")
+
+
+def segment_nlp(spark: SparkSession, folder: str) -> DataFrame:
+    return _nlp_tokens(spark, folder).select("doc_id", "pos", "word")
+
+
+def tagged_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    learned = _learned_dictionary(spark, folder)
+    toks = SG.segment(_article_docs(spark, folder), learned, "precise")
+    return SG.token_tags(toks, learned)
+
+
+def _token_lists(tokens: DataFrame, key: str = "doc_id") -> DataFrame:
+    """key, tokens: ordered token arrays, built with one sort per document."""
+    return tokens.groupBy(key).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "word"))), lambda t: t["word"]).alias("tokens")
+    )
+
+
+def training_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, tokens: one sentence per training-grade article."""
+    arts = C.training_articles(S.articles(spark, folder))
+    docs = arts.select(F.col("id").alias("doc_id"), F.col("content").alias("text"))
+    return _token_lists(_nlp_tokens(spark, folder, docs))
+
+
+def model_vocabulary(spark: SparkSession, folder: str, min_count: int = 5) -> DataFrame:
+    """word, count: training tokens seen at least ``min_count`` times."""
+    corpus = training_corpus(spark, folder)
+    counts = corpus.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return counts.where(F.col("count") >= min_count)
+
+
+def corpus_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    merged = _merged_dictionary(spark, folder)
+    toks = SG.segment(_article_docs(spark, folder), merged, "precise")
+    return K.word_counts(toks, merged)
+
+
+def article_keywords(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    arts = C.distinct_articles(S.articles(spark, folder)).where(F.col("content") != "")
+    docs = arts.select(F.col("id").alias("doc_id"), F.col("content").alias("text"))
+    toks = SG.segment(docs, _merged_dictionary(spark, folder), "precise")
+    return K.keywords(toks, ["doc_id"], top)
+
+
+def daily_keywords(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
+    dated = _dated_docs(spark, folder)
+    toks = SG.segment(dated, _merged_dictionary(spark, folder), "precise")
+    days = dated.select("doc_id", "day")
+    return K.keywords(toks.join(days, "doc_id"), ["day"], top)
+
+
+def merged_training_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """source, doc_key, tokens: training sentences of all three corpora plus the short-line sentence."""
+    files = FS.whole_file_corpus(S.crawl_files(spark, folder))
+    lines = S.corpus_lines(spark, folder)
+    merged = C.merged_corpus(files, lines, S.articles(spark, folder)).where(longer_than("text", 5))
+    docs = merged.select(F.concat_ws("\u0001", "source", "doc_key").alias("doc_id"), "text")
+    toks = _token_lists(_nlp_tokens(spark, folder, docs))
+    sentences = toks.select(
+        F.substring_index("doc_id", "\u0001", 1).alias("source"),
+        F.substring_index("doc_id", "\u0001", -1).alias("doc_key"),
+        "tokens",
+    )
+    short = C.short_lines(lines).groupBy().agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("line_id", "word"))), lambda t: t["word"]).alias("tokens")
+    )
+    extra = short.where(F.size("tokens") > 0).select(
+        F.lit("short_lines").alias("source"), F.lit("0").alias("doc_key"), "tokens"
+    )
+    return sentences.unionByName(extra)
