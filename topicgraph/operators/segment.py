@@ -72,15 +72,14 @@ def _walk(mode: str, total: float):
         f = 1 if freq is None or freq < 1 else int(freq)
         return math.log(f) - log_total
 
-    def segment(chunk: str, cands) -> list[str]:
+    def segment(chunk: str, starts, lens, freqs, rstarts, rlens, rparts) -> list[str]:
         n = len(chunk)
         by_start: dict[int, list[tuple[int, int | None]]] = {}
-        rules: list[tuple[int, int, list[str]]] = []
-        for c in cands:
-            if c["rule"] is not None:
-                rules.append((c["start"], c["len"], list(c["rule"])))
-            else:
-                by_start.setdefault(c["start"], []).append((c["len"], c["freq"]))
+        for st, ln, fq in zip(starts.tolist(), lens.tolist(), freqs.tolist()):
+            by_start.setdefault(st, []).append((ln, fq))
+        rules = []
+        if rstarts is not None and len(rstarts):
+            rules = [(st, ln, list(ps)) for st, ln, ps in zip(rstarts.tolist(), rlens.tolist(), rparts)]
         # Forced splits: leftmost start first, then the longest phrase, no overlaps.
         fixed: dict[int, tuple[int, list[str]]] = {}
         if rules:
@@ -123,7 +122,7 @@ def _walk(mode: str, total: float):
         best_val = [0.0] * (hi - lo + 1)
         best_len = [0] * (hi - lo + 1)
         for i in range(hi - 1, lo - 1, -1):
-            single = None
+            single = False
             options = []
             for ln, freq in by_start.get(i, ()):
                 if i + ln <= hi:
@@ -154,8 +153,18 @@ def _segment_runs(mode: str, total: float):
     walk = _walk(mode, total)
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
-    def run(chunk: pd.Series, cands: pd.Series) -> pd.Series:
-        return pd.Series([walk(c, list(cs) if cs is not None else []) for c, cs in zip(chunk, cands)])
+    def run(
+        chunk: pd.Series,
+        starts: pd.Series,
+        lens: pd.Series,
+        freqs: pd.Series,
+        rstarts: pd.Series,
+        rlens: pd.Series,
+        rparts: pd.Series,
+    ) -> pd.Series:
+        return pd.Series(
+            [walk(*row) for row in zip(chunk, starts, lens, freqs, rstarts, rlens, rparts)]
+        )
 
     return run
 
@@ -212,11 +221,23 @@ def segment(
     chars = F.filter("cands", lambda c: c["ch"].isNotNull())
     ordered = F.array_sort(F.transform(chars, lambda c: F.struct(c["start"].alias("s"), c["ch"].alias("ch"))))
     run_text = F.array_join(F.transform(ordered, lambda c: c["ch"]), "")
+    # Flat primitive arrays cross into Python as NumPy arrays; single characters that are
+    # not dictionary words stay implicit.
+    hits = F.filter("cands", lambda c: c["freq"].isNotNull())
+    forced = F.filter("cands", lambda c: c["rule"].isNotNull())
     han_tokens = grouped.select(
         "doc_id",
         "cpos",
         F.lit("han").alias("kind"),
-        _segment_runs(mode, total)(run_text, F.col("cands")).alias("toks"),
+        _segment_runs(mode, total)(
+            run_text,
+            F.transform(hits, lambda c: c["start"]),
+            F.transform(hits, lambda c: c["len"]),
+            F.transform(hits, lambda c: c["freq"]),
+            F.transform(forced, lambda c: c["start"]),
+            F.transform(forced, lambda c: c["len"]),
+            F.transform(forced, lambda c: c["rule"]),
+        ).alias("toks"),
     )
     other = parts.where(F.col("kind") != "han").select("doc_id", "cpos", "kind", F.array("chunk").alias("toks"))
     all_chunks = han_tokens.unionByName(other)
