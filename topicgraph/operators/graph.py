@@ -13,18 +13,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicgraph.operators.neighbours import nearest_words, vocabulary_index
+from topicgraph.operators.neighbours import approx_nearest_words, nearest_words, vocabulary_index
 from topicgraph.session import cut_lineage
 
 EDGE_COLUMNS = ["hop", "src_id", "src", "dst_id", "dst", "rank", "similarity"]
 
 
-def expand(sources: DataFrame, vectors: DataFrame, k: int, block_rows: int = 2048) -> DataFrame:
+SEARCHES = ("exact", "approx")
+
+
+def expand(
+    sources: DataFrame, vectors: DataFrame, k: int, block_rows: int = 2048, search: str = "exact"
+) -> DataFrame:
     """src, rank, dst, similarity: the first ``k`` neighbours of each distinct source word.
 
     ``sources`` has a ``word`` column. Source words outside the vocabulary give no edges.
+    ``search`` is 'exact' (whole vocabulary) or 'approx' (nearest k-means cells only).
     """
-    nn = nearest_words(sources.select("word"), vectors, k, block_rows)
+    if search not in SEARCHES:
+        raise ValueError(f"unknown search {search!r}; expected one of {SEARCHES}")
+    if search == "exact":
+        nn = nearest_words(sources.select("word"), vectors, k, block_rows)
+    else:
+        nn = approx_nearest_words(sources.select("word"), vectors, k, block_rows=block_rows)
     return nn.select(
         F.col("word").alias("src"), "rank", F.col("neighbour").alias("dst"), "similarity"
     )
@@ -53,6 +64,7 @@ def multi_hop(
     fanouts: Sequence[int] = (10, 5),
     keys: Sequence[str] = (),
     block_rows: int = 2048,
+    search: str = "exact",
 ) -> DataFrame:
     """Edges of every hop; hop h expands the distinct targets of hop h-1 within each key group.
 
@@ -63,7 +75,7 @@ def multi_hop(
     sources = seeds.select(*keys, "word").distinct()
     hops = []
     for h, k in enumerate(fanouts, start=1):
-        lists = expand(sources, vectors, k, block_rows)
+        lists = expand(sources, vectors, k, block_rows, search)
         edges = sources.join(lists, sources["word"] == lists["src"]).select(
             *keys, F.lit(h).alias("hop"), "src", "rank", "dst", "similarity"
         )
@@ -82,9 +94,10 @@ def topic_graph(
     fanouts: Sequence[int] = (10, 5),
     keys: Sequence[str] = (),
     block_rows: int = 2048,
+    search: str = "exact",
 ) -> DataFrame:
     """All hops as one edge list with vocabulary ids; repeats across hops are kept."""
-    edges = multi_hop(seeds, vectors, fanouts, keys, block_rows)
+    edges = multi_hop(seeds, vectors, fanouts, keys, block_rows, search)
     index = vocabulary_index(vectors)
     with_ids = attach_ids(edges, index)
     return with_ids.select(*keys, *EDGE_COLUMNS)

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicgraph.operators.ranking import top_per_group
+from topicgraph.session import cut_lineage
 
 NEIGHBOUR_SCHEMA = "word string, neighbour string, similarity double"
 
@@ -167,3 +168,91 @@ def nearest_words(
 def all_nearest_words(vectors: DataFrame, k: int = 10, block_rows: int = 2048) -> DataFrame:
     """Exact top-k neighbours of every vocabulary word."""
     return nearest_words(vectors.select("word"), vectors, k, block_rows)
+
+
+def _probe_clusters(centres: np.ndarray, probes: int):
+    """mapInPandas function: home cluster and the ``probes`` nearest clusters of each word."""
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                yield pd.DataFrame({"word": [], "vector": [], "home": [], "probes": []})
+                continue
+            v = np.stack(pdf["vector"].to_numpy()).astype(np.float64)
+            nrm = np.sqrt((v * v).sum(axis=1, keepdims=True))
+            with np.errstate(divide="ignore", invalid="ignore"):
+                unit = np.where(nrm > 0, v / nrm, 0.0)
+            scores = unit @ centres.T
+            order = np.argsort(-scores, axis=1)[:, :probes]
+            yield pd.DataFrame(
+                {
+                    "word": pdf["word"].to_numpy(),
+                    "vector": pdf["vector"].to_numpy(),
+                    "home": order[:, 0].astype(np.int32),
+                    "probes": [row.astype(np.int32) for row in order],
+                }
+            )
+
+    return run
+
+
+def approx_nearest_words(
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int = 10,
+    clusters: int | None = None,
+    probes: int | None = None,
+    block_rows: int = 2048,
+    seed: int = 42,
+) -> DataFrame:
+    """word, rank, neighbour, similarity from an inverted-list search (k-means cells).
+
+    The vocabulary's unit vectors are clustered with Spark ML's KMeans into about
+    sqrt(V) cells. Each vocabulary word lives in its nearest cell; each query is sent
+    to its ``probes`` nearest cells, and only those cells are scored, with the exact
+    cosine and the exact order. Large cells are split into blocks of ``block_rows``.
+    The centre table (cells x dimensions) is the only broadcast; it grows with the
+    square root of the vocabulary.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    spark = vectors.sparkSession
+    vocab = vectors.select("word", "vector")
+    n_vocab = vocab.count()
+    n_cells = clusters or max(1, int(math.sqrt(n_vocab)))
+    n_probe = probes or max(1, math.ceil(n_cells * 0.1))
+    n_probe = min(n_probe, n_cells)
+    sq = F.aggregate(F.transform("vector", lambda x: x.cast("double") * x.cast("double")), F.lit(0.0), lambda a, b: a + b)
+    unit = vocab.where(sq > 0).select(
+        array_to_vector(F.transform("vector", lambda x: x.cast("double") / F.sqrt(sq))).alias("features")
+    )
+    model = KMeans(k=n_cells, seed=seed, maxIter=20, featuresCol="features").fit(unit)
+    centres = np.array([c for c in model.clusterCenters()], dtype=np.float64)
+    cn = np.sqrt((centres * centres).sum(axis=1, keepdims=True))
+    centres = np.where(cn > 0, centres / np.where(cn > 0, cn, 1.0), 0.0)
+    schema = "word string, vector array<float>, home int, probes array<int>"
+    placed = cut_lineage(vocab.mapInPandas(_probe_clusters(centres, n_probe), schema))
+    biggest = placed.groupBy("home").count().agg(F.max("count").alias("m")).first()["m"] or 1
+    sub = max(1, math.ceil(biggest / block_rows))
+    v = placed.select(
+        "word", "vector", (F.col("home") * sub + F.pmod(F.xxhash64("word"), F.lit(sub))).cast("int").alias("blk")
+    )
+    q = (
+        queries.select("word").distinct()
+        .join(placed.select(F.col("word"), F.col("vector").alias("qvector"), "probes"), "word")
+        .select(F.col("word").alias("qword"), "qvector", F.explode("probes").alias("cell"))
+        .select("qword", "qvector", F.explode(
+            F.transform(F.sequence(F.lit(0), F.lit(sub - 1)), lambda s: F.col("cell") * sub + s)
+        ).alias("blk"))
+    )
+    n_groups = max(1, n_cells * sub)
+    parts = min(n_groups, max(1, spark.sparkContext.defaultParallelism * 4))
+    cands = (
+        q.repartition(parts, "blk").groupBy("blk")
+        .cogroup(v.repartition(parts, "blk").groupBy("blk"))
+        .applyInPandas(_local_topk(k), NEIGHBOUR_SCHEMA)
+    )
+    cands = cands.withColumn("similarity", F.round("similarity", 6))
+    ranked = top_per_group(cands, ["word"], [F.desc("similarity"), F.asc("neighbour")], k)
+    return ranked.select("word", F.col("rank").cast("int").alias("rank"), "neighbour", "similarity")

@@ -25,7 +25,10 @@ from topicgraph.operators import newwords as NW
 from topicgraph.operators import ranking as R
 from topicgraph.operators import segment as SG
 from topicgraph.operators import topics as T
+from topicgraph.operators import vectors as V
+from topicgraph.plans import daily as DJ
 from topicgraph.session import cut_lineage, work_path
+from topicgraph.sinks import files as FO
 from topicgraph.sources import files as FS
 from topicgraph.sources import jdbc as J
 from topicgraph.sources import tables as S
@@ -347,3 +350,99 @@ def merged_training_corpus(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("short_lines").alias("source"), F.lit("0").alias("doc_key"), "tokens"
     )
     return sentences.unionByName(extra)
+
+
+# ---------------------------------------------------------------- daily job, requests and files
+
+def saved_model_topic_graph(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, fanouts=DEFAULT_FANOUTS) -> DataFrame:
+    """The daily job against the saved model: edges, with the edge and topic files written."""
+    out = work_path(spark, "daily_graph")
+    return DJ.daily_graph(S.topic_log(spark, folder), S.word_vectors(spark, folder), day, out, fanouts)
+
+
+def current_day_topic_graph(spark: SparkSession, folder: str, fanouts=DEFAULT_FANOUTS) -> DataFrame:
+    """The daily job for the current date, read once when the job starts."""
+    out = work_path(spark, "daily_graph")
+    day = DJ.today(spark)
+    return DJ.daily_graph(S.topic_log(spark, folder), S.word_vectors(spark, folder), day, out, fanouts)
+
+
+def daily_graph_backfill(spark: SparkSession, folder: str, fanouts=DEFAULT_FANOUTS) -> DataFrame:
+    """Every day's graph in one job, written partitioned by day."""
+    out = work_path(spark, "backfill")
+    return DJ.backfill(S.topic_log(spark, folder), S.word_vectors(spark, folder), out, fanouts)
+
+
+def _day_edges_file(spark: SparkSession, folder: str, day: str, quoted: bool) -> DataFrame:
+    out = work_path(spark, "edge_file")
+    DJ.daily_graph(S.topic_log(spark, folder), S.word_vectors(spark, folder), day, out, DEFAULT_FANOUTS, quoted)
+    return FO.read_lines(spark, DJ.edges_path(out))
+
+
+def edge_file(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """line_no, line of the quoted edge file, read back from where it was written."""
+    return _day_edges_file(spark, folder, day, True)
+
+
+def raw_edge_file(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """line_no, line of the raw (unquoted) edge file, read back."""
+    return _day_edges_file(spark, folder, day, False)
+
+
+def topic_file(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """line of the topic file written beside the edge output, read back."""
+    out = work_path(spark, "topic_file")
+    DJ.daily_graph(S.topic_log(spark, folder), S.word_vectors(spark, folder), day, out, DEFAULT_FANOUTS)
+    return spark.read.text(DJ.topics_path(out)).select(F.col("value").alias("line"))
+
+
+def seed_list(spark: SparkSession, folder: str) -> DataFrame:
+    return DJ.seed_list(S.seed_requests(spark, folder))
+
+
+def seed_request_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return DJ.validate_seeds(S.seed_requests(spark, folder), S.word_vectors(spark, folder))
+
+
+def seed_list_graph(spark: SparkSession, folder: str, fanouts=DEFAULT_FANOUTS) -> DataFrame:
+    out = work_path(spark, "seed_list_graph")
+    return DJ.seed_list_graph(S.seed_requests(spark, folder), S.word_vectors(spark, folder), out, fanouts)
+
+
+def approx_nearest_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    vectors = S.word_vectors(spark, folder)
+    return N.approx_nearest_words(vectors.select("word"), vectors, k)
+
+
+def approx_topic_graph(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, fanouts=DEFAULT_FANOUTS) -> DataFrame:
+    """The daily graph on approximate neighbours, for vocabularies too large for exact search."""
+    return G.topic_graph(_seeds(spark, folder, day), S.word_vectors(spark, folder), fanouts, search="approx")
+
+
+# ---------------------------------------------------------------- vectors
+
+def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the vector table as a model folder, load it back and return its vocabulary."""
+    path = work_path(spark, "model")
+    V.save_vectors(S.word_vectors(spark, folder), path)
+    return V.load_vectors(spark, path)
+
+
+def train_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """word, vector: skip-gram vectors trained on the article training corpus."""
+    model = V.train_vectors(training_corpus(spark, folder))
+    return V.model_vectors(model)
+
+
+def train_or_load_vectors(spark: SparkSession, folder: str, train: bool = True) -> DataFrame:
+    """Train and save to a model folder, or load that folder when training is off."""
+    path = work_path(spark, "model")
+    corpus = training_corpus(spark, folder) if train else None
+    return V.train_or_load(corpus, path, train)
+
+
+def trained_topic_graph(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, fanouts=DEFAULT_FANOUTS) -> DataFrame:
+    """The daily job with training: corpus, Word2Vec, model save, then the day's graph and files."""
+    path = work_path(spark, "trained")
+    vectors = V.train_or_load(training_corpus(spark, folder), f"{path}/model", True)
+    return DJ.daily_graph(S.topic_log(spark, folder), vectors, day, f"{path}/graph", fanouts)
