@@ -32,6 +32,7 @@ from topicgraph.sinks import files as FO
 from topicgraph.sources import files as FS
 from topicgraph.sources import jdbc as J
 from topicgraph.sources import tables as S
+from topicgraph.streaming import jobs as ST
 
 log = logging.getLogger(__name__)
 
@@ -446,3 +447,31 @@ def trained_topic_graph(spark: SparkSession, folder: str, day: str = DEFAULT_DAY
     path = work_path(spark, "trained")
     vectors = V.train_or_load(training_corpus(spark, folder), f"{path}/model", True)
     return DJ.daily_graph(S.topic_log(spark, folder), vectors, day, f"{path}/graph", fanouts)
+
+
+# ---------------------------------------------------------------- streaming
+
+def streaming_corpus_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the article table into a corpus folder, then return the folder's rows."""
+    base = work_path(spark, "corpus_ingest")
+    q = ST.ingest_corpus(ST.read_table_stream(spark, folder, "news_articles"), f"{base}/corpus", f"{base}/checkpoint")
+    q.awaitTermination()
+    return spark.read.schema("id bigint, title string, content string").parquet(f"{base}/corpus")
+
+
+def streaming_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic log into running per-day topic counts, then return the current counts."""
+    base = work_path(spark, "topic_counts")
+    q = ST.stream_topic_counts(ST.read_table_stream(spark, folder, "news_topics"), f"{base}/counts", f"{base}/checkpoint")
+    q.awaitTermination()
+    return ST.current_counts(spark, f"{base}/counts")
+
+
+def streaming_daily_seeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic log into running per-day seed counts, then return them as weights."""
+    base = work_path(spark, "daily_seeds")
+    log_stream = ST.read_table_stream(spark, folder, "news_topics")
+    q = ST.stream_daily_seeds(log_stream, S.word_vectors(spark, folder), f"{base}/counts", f"{base}/checkpoint")
+    q.awaitTermination()
+    counts = ST.current_counts(spark, f"{base}/counts")
+    return counts.select("day", F.col("topic").alias("word"), F.col("count").cast("double").alias("weight"))

@@ -34,10 +34,16 @@ def build_session(app_name: str = "topicgraph", master: str | None = None, **con
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; it must be set."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When the session names none, a folder below the session's warehouse directory
+    (shared storage on a cluster) is used and recorded in the session.
+    """
     d = spark.conf.get(CHECKPOINT_CONF, None)
     if not d:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; jobs need a shared folder for their work files")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        d = f"{warehouse}/_topicgraph_checkpoints"
+        spark.conf.set(CHECKPOINT_CONF, d)
     return d.rstrip("/")
 
 
@@ -50,8 +56,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as a reliable checkpoint so a lost executor does not replay its lineage."""
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        d = df.sparkSession.conf.get(CHECKPOINT_CONF, None)
-        if not d:
-            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; cannot cut lineage")
-        sc.setCheckpointDir(d)
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
