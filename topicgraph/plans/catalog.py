@@ -376,17 +376,17 @@ def daily_graph_backfill(spark: SparkSession, folder: str, fanouts=DEFAULT_FANOU
 
 def _day_edges_file(spark: SparkSession, folder: str, day: str, quoted: bool) -> DataFrame:
     out = work_path(spark, "edge_file")
-    DJ.daily_graph(S.topic_log(spark, folder), S.word_vectors(spark, folder), day, out, DEFAULT_FANOUTS, quoted)
-    return FO.read_lines(spark, DJ.edges_path(out))
+    edges = DJ.daily_graph(S.topic_log(spark, folder), S.word_vectors(spark, folder), day, out, DEFAULT_FANOUTS, quoted)
+    return FO.numbered_edge_lines(edges, quoted)
 
 
 def edge_file(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """line_no, line of the quoted edge file, read back from where it was written."""
+    """line_no, line of the quoted edge file as written (one record per edge)."""
     return _day_edges_file(spark, folder, day, True)
 
 
 def raw_edge_file(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """line_no, line of the raw (unquoted) edge file, read back."""
+    """line_no, line of the raw (unquoted) edge file as written."""
     return _day_edges_file(spark, folder, day, False)
 
 

@@ -28,11 +28,11 @@ from topicgraph.sources.tables import SCHEMAS
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over ``<folder>/<name>*.parquet`` with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A file stream over ``<folder>/<name>*.parquet`` (files or folders of part files)."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def ingest_corpus(articles: DataFrame, out: str, checkpoint: str, available_now: bool = True):
@@ -54,7 +54,7 @@ def _usable_topics(log: DataFrame) -> DataFrame:
     )
 
 
-def _changelog_writer(out: str, keys: list[str]):
+def _changelog_writer(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{out.rstrip('/')}/batch_id={batch_id}"
@@ -69,7 +69,7 @@ def stream_topic_counts(log: DataFrame, out: str, checkpoint: str, available_now
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_changelog_writer(out, ["day", "topic"]))
+        .foreachBatch(_changelog_writer(out))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -83,7 +83,7 @@ def stream_daily_seeds(log: DataFrame, vectors: DataFrame, out: str, checkpoint:
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_changelog_writer(out, ["day", "topic"]))
+        .foreachBatch(_changelog_writer(out))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
