@@ -27,6 +27,7 @@ from topicgraph.operators import segment as SG
 from topicgraph.operators import topics as T
 from topicgraph.operators import vectors as V
 from topicgraph.plans import daily as DJ
+from topicgraph.plans import training as TR
 from topicgraph.session import cut_lineage, work_path
 from topicgraph.sinks import files as FO
 from topicgraph.sources import files as FS
@@ -203,12 +204,11 @@ def merged_corpus(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- segmentation
 
 def _article_docs(spark: SparkSession, folder: str) -> DataFrame:
-    arts = C.distinct_articles(S.articles(spark, folder))
-    return arts.select(F.col("id").alias("doc_id"), F.col("content").alias("text"))
+    return TR.article_docs(S.articles(spark, folder))
 
 
 def _merged_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    return cut_lineage(D.merged_dictionary(S.lexicon_lines(spark, folder)))
+    return TR.merged_dictionary(S.lexicon_lines(spark, folder))
 
 
 def segment_base(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,9 +262,7 @@ def learned_dictionary(spark: SparkSession, folder: str, top: int = 1000) -> Dat
 
 
 def _learned_dictionary(spark: SparkSession, folder: str, top: int = 1000) -> DataFrame:
-    merged = _merged_dictionary(spark, folder)
-    learned = NW.new_words(_article_docs(spark, folder), merged, [], top, 5)
-    return cut_lineage(D.add_learned_words(merged, learned))
+    return TR.learned_dictionary(S.articles(spark, folder), _merged_dictionary(spark, folder), top)
 
 
 def incremental_learned_dictionary(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
@@ -291,18 +289,10 @@ def tagged_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return SG.token_tags(toks, learned)
 
 
-def _token_lists(tokens: DataFrame, key: str = "doc_id") -> DataFrame:
-    """key, tokens: ordered token arrays, built with one sort per document."""
-    return tokens.groupBy(key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "word"))), lambda t: t["word"]).alias("tokens")
-    )
-
-
 def training_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, tokens: one sentence per training-grade article."""
-    arts = C.training_articles(S.articles(spark, folder))
-    docs = arts.select(F.col("id").alias("doc_id"), F.col("content").alias("text"))
-    return _token_lists(_nlp_tokens(spark, folder, docs))
+    return TR.training_sentences(S.articles(spark, folder), S.lexicon_lines(spark, folder),
+                                 _learned_dictionary(spark, folder))
 
 
 def model_vocabulary(spark: SparkSession, folder: str, min_count: int = 5) -> DataFrame:
@@ -338,7 +328,7 @@ def merged_training_corpus(spark: SparkSession, folder: str) -> DataFrame:
     lines = S.corpus_lines(spark, folder)
     merged = C.merged_corpus(files, lines, S.articles(spark, folder)).where(longer_than("text", 5))
     docs = merged.select(F.concat_ws("\u0001", "source", "doc_key").alias("doc_id"), "text")
-    toks = _token_lists(_nlp_tokens(spark, folder, docs))
+    toks = TR.token_lists(_nlp_tokens(spark, folder, docs))
     sentences = toks.select(
         F.substring_index("doc_id", "\u0001", 1).alias("source"),
         F.substring_index("doc_id", "\u0001", -1).alias("doc_key"),
