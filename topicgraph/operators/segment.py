@@ -31,6 +31,9 @@ from topicgraph.operators.dictionary import han_words
 
 MODES = ("base", "precise")
 
+# Marks a lattice row that is not a dictionary word (outside the 32-bit frequency range).
+NOT_A_WORD = -(2**40)
+
 def chunks(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """doc_id, cpos, chunk, kind: the chunks of the normalized, lower-cased text.
 
@@ -55,14 +58,23 @@ def _max_len(words: DataFrame) -> int:
     return int(row["m"] or 1)
 
 
-def _substrings(han: DataFrame, max_len: int) -> DataFrame:
-    """doc_id, cpos, start, len, sub for every substring of a Han run up to ``max_len``."""
+def _lattice(parts: DataFrame, max_len: int) -> DataFrame:
+    """doc_id, cpos, start, len, sub: substrings of Han runs up to ``max_len``; other chunks whole.
+
+    A non-Han chunk is one row with start -1, so every chunk travels the same path.
+    """
+    han = F.col("kind") == "han"
     n = F.length("chunk")
-    starts = han.select("doc_id", "cpos", "chunk", F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
-    lens = F.sequence(F.lit(1), F.least(F.lit(max_len), F.length("chunk") - F.col("start")))
-    return starts.select(
-        "doc_id", "cpos", "start", F.explode(lens).alias("len"), "chunk"
-    ).select("doc_id", "cpos", "start", "len", F.substring("chunk", F.col("start") + 1, F.col("len")).alias("sub"))
+    starts = parts.select(
+        "doc_id", "cpos", "chunk", "kind",
+        F.explode(F.when(han, F.sequence(F.lit(0), n - 1)).otherwise(F.array(F.lit(-1)))).alias("start"),
+    )
+    lens = F.when(
+        F.col("start") >= 0, F.sequence(F.lit(1), F.least(F.lit(max_len), F.length("chunk") - F.col("start")))
+    ).otherwise(F.array(F.length("chunk")))
+    exploded = starts.select("doc_id", "cpos", "chunk", "start", F.explode(lens).alias("len"))
+    sub = F.when(F.col("start") >= 0, F.substring("chunk", F.col("start") + 1, F.col("len"))).otherwise(F.col("chunk"))
+    return exploded.select("doc_id", "cpos", "start", "len", sub.alias("sub"))
 
 
 def _walk(mode: str, total: float):
@@ -72,14 +84,35 @@ def _walk(mode: str, total: float):
         f = 1 if freq is None or freq < 1 else int(freq)
         return math.log(f) - log_total
 
-    def segment(chunk: str, starts, lens, freqs, rstarts, rlens, rparts) -> list[str]:
+    def segment_document(cpos, starts, lens, freqs, texts, rcpos, rstarts, rlens, rparts) -> list[str]:
+        """Tokens of one document from its lattice rows (any order)."""
+        whole: dict[int, str] = {}
+        chars: dict[int, dict[int, str]] = {}
+        hits: dict[int, dict[int, list[tuple[int, int]]]] = {}
+        for c, st, ln, fq, tx in zip(cpos.tolist(), starts.tolist(), lens.tolist(), freqs.tolist(), texts.tolist()):
+            if st < 0:
+                whole[c] = tx
+                continue
+            if ln == 1:
+                chars.setdefault(c, {})[st] = tx
+            if fq != NOT_A_WORD:
+                hits.setdefault(c, {}).setdefault(st, []).append((ln, fq))
+        rules: dict[int, list[tuple[int, int, list[str]]]] = {}
+        if rcpos is not None:
+            for c, st, ln, ps in zip(rcpos.tolist(), rstarts.tolist(), rlens.tolist(), rparts):
+                rules.setdefault(c, []).append((st, ln, list(ps)))
+        out: list[str] = []
+        for c in sorted(set(whole) | set(chars)):
+            if c in whole:
+                out.append(whole[c])
+                continue
+            cs = chars[c]
+            run = "".join(cs[i] for i in range(len(cs)))
+            out.extend(segment_run(run, hits.get(c, {}), rules.get(c, [])))
+        return out
+
+    def segment_run(chunk: str, by_start, rules) -> list[str]:
         n = len(chunk)
-        by_start: dict[int, list[tuple[int, int | None]]] = {}
-        for st, ln, fq in zip(starts.tolist(), lens.tolist(), freqs.tolist()):
-            by_start.setdefault(st, []).append((ln, fq))
-        rules = []
-        if rstarts is not None and len(rstarts):
-            rules = [(st, ln, list(ps)) for st, ln, ps in zip(rstarts.tolist(), rlens.tolist(), rparts)]
         # Forced splits: leftmost start first, then the longest phrase, no overlaps.
         fixed: dict[int, tuple[int, list[str]]] = {}
         if rules:
@@ -146,27 +179,30 @@ def _walk(mode: str, total: float):
             p += ln
         return toks
 
-    return segment
+    return segment_document
 
 
-def _segment_runs(mode: str, total: float):
+def _segment_documents(mode: str, total: float):
     walk = _walk(mode, total)
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def run(
-        chunk: pd.Series,
+        cpos: pd.Series,
         starts: pd.Series,
         lens: pd.Series,
         freqs: pd.Series,
+        texts: pd.Series,
+        rcpos: pd.Series,
         rstarts: pd.Series,
         rlens: pd.Series,
         rparts: pd.Series,
     ) -> pd.Series:
-        return pd.Series(
-            [walk(*row) for row in zip(chunk, starts, lens, freqs, rstarts, rlens, rparts)]
-        )
+        rows = zip(cpos, starts, lens, freqs, texts, rcpos, rstarts, rlens, rparts)
+        return pd.Series([walk(*row) for row in rows])
 
-    return run
+    # Marked non-deterministic only so the optimizer evaluates it once: otherwise the
+    # filter it infers for the following explode would call it a second time.
+    return run.asNondeterministic()
 
 
 def segment(
@@ -186,7 +222,6 @@ def segment(
     if mode not in MODES:
         raise ValueError(f"unknown segmentation mode {mode!r}; expected one of {MODES}")
     parts = chunks(docs, text, key)
-    han = parts.where(F.col("kind") == "han").select("doc_id", "cpos", "chunk")
     words = han_words(dictionary).select("word", "freq")
     total = 0.0
     if mode == "precise":
@@ -199,53 +234,54 @@ def segment(
             F.col("phrase").alias("sub"), F.transform("parts", lambda p: p["word"]).alias("rule")
         )
         max_len = max(max_len, _max_len(rule_table.select(F.col("sub").alias("word"))))
-    subs = _substrings(han, max_len)
-    dict_hits = subs.join(words.withColumnRenamed("word", "sub"), "sub", "left").where(
-        (F.col("len") == 1) | F.col("freq").isNotNull()
+    subs = _lattice(parts, max_len)
+    hits = subs.join(words.withColumnRenamed("word", "sub"), "sub", "left").where(
+        (F.col("start") < 0) | (F.col("len") == 1) | F.col("freq").isNotNull()
+    )
+    text = F.when((F.col("start") < 0) | (F.col("len") == 1), F.col("sub")).otherwise(F.lit(""))
+    cand = F.struct(
+        "cpos", "start", "len", F.coalesce("freq", F.lit(NOT_A_WORD)).alias("freq"), text.alias("text"),
+        F.lit(None).cast("array<string>").alias("rule"),
     )
-    no_rule = F.lit(None).cast("array<string>").alias("rule")
-    single = F.when(F.col("len") == 1, F.col("sub")).alias("ch")
-    cands = dict_hits.select("doc_id", "cpos", F.struct("start", "len", "freq", no_rule, single).alias("c"))
+    cands = hits.select("doc_id", cand.alias("c"))
     if rule_table is not None:
-        rule_hits = subs.join(rule_table, "sub").select(
+        rule_hits = subs.where(F.col("start") >= 0).join(rule_table, "sub").select(
             "doc_id",
-            "cpos",
             F.struct(
-                "start", "len", F.lit(None).cast("bigint").alias("freq"), "rule", F.lit(None).cast("string").alias("ch")
+                "cpos", "start", "len", F.lit(NOT_A_WORD).alias("freq"), F.lit("").alias("text"), "rule"
             ).alias("c"),
         )
         cands = cands.unionByName(rule_hits)
-    grouped = cands.groupBy("doc_id", "cpos").agg(F.collect_list("c").alias("cands"))
-    # The run text is rebuilt from its single characters, which are always candidates,
-    # so the run need not be joined back.
-    chars = F.filter("cands", lambda c: c["ch"].isNotNull())
-    ordered = F.array_sort(F.transform(chars, lambda c: F.struct(c["start"].alias("s"), c["ch"].alias("ch"))))
-    run_text = F.array_join(F.transform(ordered, lambda c: c["ch"]), "")
-    # Flat primitive arrays cross into Python as NumPy arrays; single characters that are
-    # not dictionary words stay implicit.
-    hits = F.filter("cands", lambda c: c["freq"].isNotNull())
-    forced = F.filter("cands", lambda c: c["rule"].isNotNull())
-    han_tokens = grouped.select(
+    # One group per document: its lattice rows; flat primitive arrays cross into Python.
+    grouped = cands.groupBy("doc_id").agg(F.collect_list("c").alias("cs"))
+    lattice = F.filter("cs", lambda c: c["rule"].isNull())
+    forced = F.filter("cs", lambda c: c["rule"].isNotNull())
+    toks = grouped.select(
         "doc_id",
-        "cpos",
-        F.lit("han").alias("kind"),
-        _segment_runs(mode, total)(
-            run_text,
-            F.transform(hits, lambda c: c["start"]),
-            F.transform(hits, lambda c: c["len"]),
-            F.transform(hits, lambda c: c["freq"]),
-            F.transform(forced, lambda c: c["start"]),
-            F.transform(forced, lambda c: c["len"]),
-            F.transform(forced, lambda c: c["rule"]),
+        _segment_documents(mode, total)(
+            _field(lattice, "cpos"), _field(lattice, "start"), _field(lattice, "len"), _field(lattice, "freq"),
+            _field(lattice, "text"), _field(forced, "cpos"), _field(forced, "start"), _field(forced, "len"),
+            _field(forced, "rule"),
         ).alias("toks"),
     )
-    other = parts.where(F.col("kind") != "han").select("doc_id", "cpos", "kind", F.array("chunk").alias("toks"))
-    all_chunks = han_tokens.unionByName(other)
-    w = Window.partitionBy("doc_id").orderBy("cpos").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = all_chunks.withColumn("_off", F.coalesce(F.sum(F.size("toks")).over(w), F.lit(0)))
-    return offsets.select(
-        "doc_id", "kind", "_off", F.posexplode("toks").alias("tpos", "word")
-    ).select("doc_id", (F.col("_off") + F.col("tpos")).cast("int").alias("pos"), "word", "kind")
+    return toks.select("doc_id", F.posexplode("toks").alias("pos", "word")).select(
+        "doc_id", F.col("pos").cast("int").alias("pos"), "word", token_kind("word").alias("kind")
+    )
+
+
+def _field(arr, name: str):
+    return F.transform(arr, lambda c: c[name])
+
+
+def token_kind(c: str):
+    """'han', 'num', 'en' or 'w' from a token's first character, as chunks are classified."""
+    w = F.col(c)
+    return (
+        F.when(w.rlike(f"^[{HAN_CHAR_CLASS}]"), "han")
+        .when(w.rlike("^[0-9\\x{FF10}-\\x{FF19}]"), "num")
+        .when(w.rlike("^\\p{L}"), "en")
+        .otherwise("w")
+    )
 
 
 def token_tags(tokens: DataFrame, dictionary: DataFrame) -> DataFrame:
