@@ -13,22 +13,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicgraph.operators.ranking import share_of_total, top_per_group
+from topicgraph.session import cut_lineage
 
 WORD_CHAR = "[\\p{L}\\p{N}]"
 
 
-def keywords(tokens: DataFrame, doc: Sequence[str] = ("doc_id",), top: int = 10) -> DataFrame:
+def keywords(tokens: DataFrame, doc: Sequence[str] = ("doc_id",), top: int = 10, n_docs: int | None = None) -> DataFrame:
     """doc..., word, rank, score_share, freq_share: the best TF-IDF terms per document.
 
     ``tokens`` has the document key columns and ``word``; terms without a letter or
-    digit are left out. score = tf * ln((N + 1) / (df + 1)); the kept terms' scores and
+    digit are left out. ``n_docs`` is the number of documents N (by default, those
+    with at least one term). score = tf * ln((N + 1) / (df + 1)); the kept terms' scores and
     term frequencies are divided by their sums (a sum below 0.1 counts as 1.0).
     """
     doc = list(doc)
     terms = tokens.where(F.col("word").rlike(WORD_CHAR))
-    tf = terms.groupBy(*doc, "word").agg(F.count(F.lit(1)).alias("tf"))
+    # Term counts per document are read twice (document frequency and scores), so they
+    # are checkpointed instead of segmenting the text twice.
+    tf = cut_lineage(terms.groupBy(*doc, "word").agg(F.count(F.lit(1)).alias("tf")))
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    n_docs = tokens.select(*doc).distinct().count()
+    if n_docs is None:
+        n_docs = tf.select(*doc).distinct().count()
     scored = tf.join(df, "word").withColumn(
         "score", F.col("tf") * F.log(F.lit(n_docs + 1.0) / (F.col("df") + 1.0))
     )

@@ -14,7 +14,7 @@ For each group (an article, a day, or the whole corpus):
 * score = cohesion x freedom; scores above 0 are kept, best first.
 
 Everything is grouped aggregation and equi-joins on ``(group, gram)``. A corpus-wide
-group has no group key, so the shuffles are keyed by the gram itself and a common
+search has no group key, so the shuffles are keyed by the gram itself and a common
 gram is combined map-side before it moves.
 """
 
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from topicgraph.functions.text import HAN_RUN, strip_whitespace
 from topicgraph.operators.ranking import top_per_group
+from topicgraph.session import cut_lineage
 
 MAX_GRAM = 4
 
@@ -53,9 +54,9 @@ def ngrams(runs: DataFrame, keys: Sequence[str], max_gram: int = MAX_GRAM) -> Da
     )
 
 
-def _entropy(occ: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
-    """keys..., gram, h_side: neighbour entropy where each edge occurrence is a distinct neighbour."""
-    per = occ.groupBy(*keys, "gram", side).agg(F.count(F.lit(1)).alias("c"))
+def _entropy(contexts: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
+    """keys..., gram, h_side from context counts; each edge occurrence is its own neighbour."""
+    per = contexts.groupBy(*keys, "gram", side).agg(F.sum("c").alias("c"))
     return per.groupBy(*keys, "gram").agg(
         F.sum("c").alias("n"),
         F.sum(F.when(F.col(side).isNotNull(), F.col("c") * F.log(F.col("c"))).otherwise(0.0)).alias("s"),
@@ -74,15 +75,17 @@ def new_word_scores(
     ``docs`` holds the group ``keys`` and ``text``; one row is one document of its
     group. Candidates are 2 to 4 Han characters, seen at least ``min_count`` times in
     the group and not words of ``dictionary``.
+
+    The n-gram occurrences are aggregated once into context counts
+    ``(group, gram, left, right) -> c`` (partial aggregation on the map side, then a
+    checkpoint); counts, character totals and both entropies are all derived from
+    that table, so the text is read, de-duplicated and exploded only once.
     """
-    out_keys = list(keys)
-    keys = out_keys or ["_group"]
-    if not out_keys:
-        docs = docs.withColumn("_group", F.lit(0))
+    keys = list(keys)
     runs = han_runs(docs, keys, text)
-    han_chars = runs.groupBy(*keys).agg(F.sum(F.length("run")).alias("H"))
     occ = ngrams(runs, keys)
-    counts = occ.groupBy(*keys, "gram", "len").agg(F.count(F.lit(1)).alias("cnt"))
+    contexts = cut_lineage(occ.groupBy(*keys, "gram", "len", "left", "right").agg(F.count(F.lit(1)).alias("c")))
+    counts = contexts.groupBy(*keys, "gram", "len").agg(F.sum("c").alias("cnt"))
     cands = (
         counts.where((F.col("len") >= 2) & (F.col("cnt") >= min_count))
         .join(dictionary.select(F.col("word").alias("gram")), "gram", "left_anti")
@@ -99,19 +102,26 @@ def new_word_scores(
     part_counts = counts.where(F.col("len") < MAX_GRAM).select(*keys, "gram", "cnt")
     ca = part_counts.select(*keys, F.col("gram").alias("a"), F.col("cnt").alias("ca"))
     cb = part_counts.select(*keys, F.col("gram").alias("b"), F.col("cnt").alias("cb"))
-    pmi = splits.join(ca, [*keys, "a"]).join(cb, [*keys, "b"]).join(han_chars, keys)
+    pmi = splits.join(ca, [*keys, "a"]).join(cb, [*keys, "b"])
+    # Han characters per group: the occurrences of single characters.
+    han_chars = counts.where(F.col("len") == 1).groupBy(*keys).agg(F.sum("cnt").alias("H"))
+    if keys:
+        pmi = pmi.join(han_chars, keys)
+    else:
+        total = han_chars.first()  # one row: the corpus's Han character count
+        pmi = pmi.withColumn("H", F.lit(total["H"] if total else 0).cast("bigint"))
     cohesion = pmi.groupBy(*keys, "gram", "cnt").agg(
         F.min(F.log(F.col("cnt") * F.col("H") / (F.col("ca") * F.col("cb")))).alias("cohesion")
     )
-    cand_occ = occ.where(F.col("len") >= 2).join(cands.select(*keys, "gram"), [*keys, "gram"], "left_semi")
-    freedom = _entropy(cand_occ, keys, "left").join(_entropy(cand_occ, keys, "right"), [*keys, "gram"])
+    cand_ctx = contexts.join(cands.select(*keys, "gram"), [*keys, "gram"], "left_semi")
+    freedom = _entropy(cand_ctx, keys, "left").join(_entropy(cand_ctx, keys, "right"), [*keys, "gram"])
     scored = cohesion.join(freedom, [*keys, "gram"]).select(
         *keys,
         F.col("gram").alias("word"),
         (F.col("cohesion") * F.least("h_left", "h_right")).alias("score"),
         F.col("cnt").alias("count"),
     )
-    return scored.where(F.col("score") > 0).select(*out_keys, "word", "score", "count")
+    return scored.where(F.col("score") > 0)
 
 
 def top_new_words(scores: DataFrame, keys: Sequence[str], top: int) -> DataFrame:

@@ -36,24 +36,25 @@ def usable_topics(log: DataFrame) -> DataFrame:
     return (
         log.where(F.col("name").isNotNull() & F.col("create_time").isNotNull())
         .select("id", "create_time", "name")
-        .dropDuplicates(["id"])
+        .distinct()
     )
 
 
 def parse_topics(log: DataFrame) -> DataFrame:
-    """id, day, topic per usable distinct id; the topic is the name before the first '#'."""
-    return usable_topics(log).select(
-        "id", day_of("create_time").alias("day"), topic_name("name").alias("topic")
-    )
+    """id, day, topic per usable distinct id; the topic is the name before the first '#'.
+
+    Rows equal in id are exact copies, so de-duplicating the projected (id, day, topic)
+    is the same as keeping one row per id; it hash-aggregates the short projected
+    row (partially on the map side) instead of sorting whole rows by id.
+    """
+    usable = log.where(F.col("name").isNotNull() & F.col("create_time").isNotNull())
+    return usable.select("id", day_of("create_time").alias("day"), topic_name("name").alias("topic")).distinct()
 
 
 def topics_on_day(log: DataFrame, day: str | dt.date) -> DataFrame:
     """Usable rows whose create_time falls on ``day`` (late rows count on the day they carry)."""
-    return (
-        log.where(day_range("create_time", day))
-        .transform(usable_topics)
-        .select("id", "create_time", topic_name("name").alias("topic"))
-    )
+    usable = log.where(day_range("create_time", day) & F.col("name").isNotNull())
+    return usable.select("id", "create_time", topic_name("name").alias("topic")).distinct()
 
 
 def daily_topic_counts(log: DataFrame) -> DataFrame:

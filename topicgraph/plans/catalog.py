@@ -310,16 +310,17 @@ def corpus_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def article_keywords(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     arts = C.distinct_articles(S.articles(spark, folder)).where(F.col("content") != "")
-    docs = arts.select(F.col("id").alias("doc_id"), F.col("content").alias("text"))
+    docs = cut_lineage(arts.select(F.col("id").alias("doc_id"), F.col("content").alias("text")))
     toks = SG.segment(docs, _merged_dictionary(spark, folder), "precise")
-    return K.keywords(toks, ["doc_id"], top)
+    return K.keywords(toks, ["doc_id"], top, n_docs=docs.count())
 
 
 def daily_keywords(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
-    dated = _dated_docs(spark, folder)
-    toks = SG.segment(dated, _merged_dictionary(spark, folder), "precise")
+    dated = cut_lineage(_dated_docs(spark, folder))
+    toks = SG.segment(dated.select("doc_id", "text"), _merged_dictionary(spark, folder), "precise")
     days = dated.select("doc_id", "day")
-    return K.keywords(toks.join(days, "doc_id"), ["day"], top)
+    n_days = days.select("day").distinct().count()
+    return K.keywords(toks.join(days, "doc_id"), ["day"], top, n_docs=n_days)
 
 
 def merged_training_corpus(spark: SparkSession, folder: str) -> DataFrame:
