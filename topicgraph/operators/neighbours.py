@@ -222,13 +222,14 @@ def approx_nearest_words(
     vocab = vectors.select("word", "vector")
     n_vocab = vocab.count()
     n_cells = clusters or max(1, int(math.sqrt(n_vocab)))
-    n_probe = probes or max(1, math.ceil(n_cells * 0.1))
+    # About sqrt(cells) probes: work per query grows with V ** 0.75 instead of V.
+    n_probe = probes or max(8, math.ceil(math.sqrt(n_cells)))
     n_probe = min(n_probe, n_cells)
     sq = F.aggregate(F.transform("vector", lambda x: x.cast("double") * x.cast("double")), F.lit(0.0), lambda a, b: a + b)
     unit = vocab.where(sq > 0).select(
         array_to_vector(F.transform("vector", lambda x: x.cast("double") / F.sqrt(sq))).alias("features")
     )
-    model = KMeans(k=n_cells, seed=seed, maxIter=20, featuresCol="features").fit(unit)
+    model = KMeans(k=n_cells, seed=seed, maxIter=10, featuresCol="features").fit(unit)
     centres = np.array([c for c in model.clusterCenters()], dtype=np.float64)
     cn = np.sqrt((centres * centres).sum(axis=1, keepdims=True))
     centres = np.where(cn > 0, centres / np.where(cn > 0, cn, 1.0), 0.0)
