@@ -76,16 +76,15 @@ def new_word_scores(
     group. Candidates are 2 to 4 Han characters, seen at least ``min_count`` times in
     the group and not words of ``dictionary``.
 
-    The n-gram occurrences are aggregated once into context counts
-    ``(group, gram, left, right) -> c`` (partial aggregation on the map side, then a
-    checkpoint); counts, character totals and both entropies are all derived from
-    that table, so the text is read, de-duplicated and exploded only once.
+    The Han runs are checkpointed once, so the text is read and de-duplicated once.
+    n-gram counts are aggregated without context (map-side partial counts collapse
+    repeats); neighbour contexts are gathered only for occurrences of candidates,
+    through a semi join with the candidate table.
     """
     keys = list(keys)
-    runs = han_runs(docs, keys, text)
+    runs = cut_lineage(han_runs(docs, keys, text))
     occ = ngrams(runs, keys)
-    contexts = cut_lineage(occ.groupBy(*keys, "gram", "len", "left", "right").agg(F.count(F.lit(1)).alias("c")))
-    counts = contexts.groupBy(*keys, "gram", "len").agg(F.sum("c").alias("cnt"))
+    counts = occ.groupBy(*keys, "gram", "len").agg(F.count(F.lit(1)).alias("cnt"))
     cands = (
         counts.where((F.col("len") >= 2) & (F.col("cnt") >= min_count))
         .join(dictionary.select(F.col("word").alias("gram")), "gram", "left_anti")
@@ -113,7 +112,13 @@ def new_word_scores(
     cohesion = pmi.groupBy(*keys, "gram", "cnt").agg(
         F.min(F.log(F.col("cnt") * F.col("H") / (F.col("ca") * F.col("cb")))).alias("cohesion")
     )
-    cand_ctx = contexts.join(cands.select(*keys, "gram"), [*keys, "gram"], "left_semi")
+    # Neighbour contexts are gathered only for candidate occurrences, once for both sides.
+    cand_ctx = cut_lineage(
+        occ.where(F.col("len") >= 2)
+        .join(cands.select(*keys, "gram"), [*keys, "gram"], "left_semi")
+        .groupBy(*keys, "gram", "left", "right")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
     freedom = _entropy(cand_ctx, keys, "left").join(_entropy(cand_ctx, keys, "right"), [*keys, "gram"])
     scored = cohesion.join(freedom, [*keys, "gram"]).select(
         *keys,
