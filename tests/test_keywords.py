@@ -21,3 +21,10 @@ def test_tfidf_keywords(spark):
     assert got[(1, "a")][0] == 1 and abs(got[(1, "a")][1] - sa / (sa + sb)) < 1e-12
     assert abs(got[(1, "b")][2] - 1 / 3) < 1e-12
     assert (1, "，") not in got
+
+
+def test_word_counts(spark):
+    toks = spark.createDataFrame([(1, "a"), (1, "a"), (1, "，"), (2, "a"), (2, "b")], "doc_id long, word string")
+    d = spark.createDataFrame([("a",)], "word string")
+    got = {r["word"]: (r["count"], r["docs"], r["in_dictionary"]) for r in K.word_counts(toks, d).collect()}
+    assert got == {"a": (3, 2, True), "，": (1, 1, False), "b": (1, 1, False)}
