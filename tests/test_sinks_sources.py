@@ -99,3 +99,23 @@ def test_recent_articles_window(spark):
         "content", F.lit("c")
     )
     assert sorted(r["id"] for r in C.recent_articles(df, "2018-07-15", 10).collect()) == [2, 3]
+
+
+def test_read_lines_and_backfill_replaces_only_its_day(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/lines")
+    with open(f"{scratch}/lines/a.txt", "w", encoding="utf-8") as fh:
+        fh.write("股市上涨\n\n　金融\n")
+    rows = FS.read_lines(spark, f"{scratch}/lines").orderBy("line_id").collect()
+    assert [r["value"] for r in rows] == ["股市上涨", "", "　金融"]
+    assert [r["value"] for r in C.line_corpus(FS.read_lines(spark, f"{scratch}/lines")).collect()] == ["股市上涨"]
+
+    out = f"{scratch}/backfill"
+    def day(d):
+        return spark.createDataFrame([(dt.date(2018, 7, d), 1)], "day date, v int")
+
+    day(1).unionByName(day(2)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out)
+    day(2).withColumn("v", F.lit(9)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out)
+    got = {(r["day"], r["v"]) for r in spark.read.parquet(out).collect()}
+    assert got == {(dt.date(2018, 7, 1), 1), (dt.date(2018, 7, 2), 9)}
