@@ -18,13 +18,15 @@ from topicgraph.operators.topics import as_date
 def distinct_articles(articles: DataFrame, partitions: int | None = None) -> DataFrame:
     """Articles with non-null content, one per id (rows equal in id are copies).
 
-    The de-duplication shuffle is hash-partitioned on id into a fixed number of
-    partitions (the session's shuffle partitions), so later per-document steps
-    reuse it without another shuffle, and adaptive execution does not merge the
-    text into a few partitions before the much larger per-document work.
+    Copies are dropped first, with partial de-duplication in every task, so an id
+    copied many times sends at most one row per task. The distinct articles are then
+    hash-partitioned on id into a fixed number of partitions (the session's shuffle
+    partitions): per-document steps reuse that partitioning, and adaptive execution
+    does not merge the text into a few partitions before the much larger
+    per-document work.
     """
     n = partitions or int(articles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return articles.where(F.col("content").isNotNull()).repartition(n, "id").dropDuplicates(["id"])
+    return articles.where(F.col("content").isNotNull()).dropDuplicates(["id"]).repartition(n, "id")
 
 
 def normalized_content(articles: DataFrame) -> DataFrame:
