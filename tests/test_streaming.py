@@ -34,4 +34,15 @@ def test_corpus_ingest_exactly_once(spark, scratch):
     ST.ingest_corpus(ST.read_table_stream(spark, f"{scratch}/in", "news_articles"), out, ck).awaitTermination()
     spark.createDataFrame(rows[1:], schema).write.parquet(f"{scratch}/in/news_articles_2.parquet")
     ST.ingest_corpus(ST.read_table_stream(spark, f"{scratch}/in", "news_articles"), out, ck).awaitTermination()
-    assert [r["id"] for r in spark.read.parquet(out).collect()] == [1]
+    assert [r["id"] for r in ST.ingested_corpus(spark, out).collect()] == [1]
+
+
+def test_replayed_batch_is_not_counted_twice(spark, scratch):
+    rows = [(1, dt.datetime(2018, 7, 15, 1), "股市"), (2, dt.datetime(2018, 7, 15, 2), "股市")]
+    later = [(3, dt.datetime(2018, 7, 15, 3), "股市"), (1, dt.datetime(2018, 7, 15, 1), "股市")]
+    handle = ST._count_handler(f"{scratch}/out", None)
+    handle(spark.createDataFrame(rows, SCHEMA), 0)
+    handle(spark.createDataFrame(later, SCHEMA), 1)
+    handle(spark.createDataFrame(later, SCHEMA), 1)  # the same batch again, as after a failure
+    got = {(r["day"], r["topic"]): r["count"] for r in ST.current_counts(spark, f"{scratch}/out").collect()}
+    assert got == {(dt.date(2018, 7, 15), "股市"): 3}

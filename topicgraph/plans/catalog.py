@@ -447,22 +447,22 @@ def streaming_corpus_ingest(spark: SparkSession, folder: str) -> DataFrame:
     base = work_path(spark, "corpus_ingest")
     q = ST.ingest_corpus(ST.read_table_stream(spark, folder, "news_articles"), f"{base}/corpus", f"{base}/checkpoint")
     q.awaitTermination()
-    return spark.read.schema("id bigint, title string, content string").parquet(f"{base}/corpus")
+    return ST.ingested_corpus(spark, f"{base}/corpus")
 
 
 def streaming_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the topic log into running per-day topic counts, then return the current counts."""
     base = work_path(spark, "topic_counts")
-    q = ST.stream_topic_counts(ST.read_table_stream(spark, folder, "news_topics"), f"{base}/counts", f"{base}/checkpoint")
+    q = ST.stream_topic_counts(ST.read_table_stream(spark, folder, "news_topics"), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
-    return ST.current_counts(spark, f"{base}/counts")
+    return ST.current_counts(spark, f"{base}/out")
 
 
 def streaming_daily_seeds(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the topic log into running per-day seed counts, then return them as weights."""
     base = work_path(spark, "daily_seeds")
     log_stream = ST.read_table_stream(spark, folder, "news_topics")
-    q = ST.stream_daily_seeds(log_stream, S.word_vectors(spark, folder), f"{base}/counts", f"{base}/checkpoint")
+    q = ST.stream_daily_seeds(log_stream, S.word_vectors(spark, folder), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
-    counts = ST.current_counts(spark, f"{base}/counts")
+    counts = ST.current_counts(spark, f"{base}/out")
     return counts.select("day", F.col("topic").alias("word"), F.col("count").cast("double").alias("weight"))
