@@ -134,3 +134,16 @@ def test_hot_topics_rank_by_weight_then_topic(spark):
     df = spark.createDataFrame(rows, "id long, create_time timestamp_ntz, name string")
     got = [(r["rank"], r["topic"], r["weight"]) for r in T.hot_topics_per_day(df, 2).orderBy("rank").collect()]
     assert got == [(1, "a", 2.0), (2, "b", 1.0)]
+
+
+def test_rising_topics_compare_with_previous_calendar_day(spark):
+    rows = [
+        (1, dt.datetime(2018, 7, 1, 1), "a"),
+        (2, dt.datetime(2018, 7, 2, 1), "a"), (3, dt.datetime(2018, 7, 2, 2), "a"), (4, dt.datetime(2018, 7, 2, 3), "b"),
+        (5, dt.datetime(2018, 7, 4, 1), "a"),  # 3 July has no rows: a grows from 0
+    ]
+    df = spark.createDataFrame(rows, "id long, create_time timestamp_ntz, name string")
+    got = {(r["day"], r["topic"]): (r["rank"], r["prev_weight"], r["growth"]) for r in T.rising_topics(df, 2).collect()}
+    assert got[(dt.date(2018, 7, 2), "a")] == (1, 1.0, 1.0)
+    assert got[(dt.date(2018, 7, 2), "b")] == (2, 0.0, 1.0)
+    assert got[(dt.date(2018, 7, 4), "a")] == (1, 0.0, 1.0)

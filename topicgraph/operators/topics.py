@@ -112,3 +112,24 @@ def topic_vocabulary_coverage(log: DataFrame, vectors: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("topics"),
         F.count(F.when(known, F.lit(1))).alias("known_topics"),
     )
+
+
+def rising_topics(log: DataFrame, k: int = 10) -> DataFrame:
+    """day, rank, topic, weight, prev_weight, growth: the ``k`` fastest-growing topics per day.
+
+    growth is a day's mentions minus the topic's mentions on the previous calendar day
+    (0 when it had none); the empty topic is left out. The previous day is found by an
+    equi-join on (topic, day - 1), not by a window over rows, so gaps count as zero.
+    """
+    counts = daily_topic_counts(log).where(F.col("topic") != "")
+    prev = counts.select(
+        "topic", F.date_add("day", 1).alias("day"), F.col("weight").alias("prev_weight")
+    )
+    joined = counts.join(prev, ["topic", "day"], "left").withColumn(
+        "prev_weight", F.coalesce("prev_weight", F.lit(0.0))
+    )
+    grown = joined.withColumn("growth", F.col("weight") - F.col("prev_weight"))
+    ranked = top_per_group(grown, ["day"], [F.desc("growth"), F.asc("topic")], k)
+    return ranked.select(
+        "day", F.col("rank").cast("int").alias("rank"), "topic", "weight", "prev_weight", "growth"
+    )

@@ -466,3 +466,8 @@ def streaming_daily_seeds(spark: SparkSession, folder: str) -> DataFrame:
     q.awaitTermination()
     counts = ST.current_counts(spark, f"{base}/out")
     return counts.select("day", F.col("topic").alias("word"), F.col("count").cast("double").alias("weight"))
+
+
+def rising_topics(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per day, the topics whose mentions grew most over the previous calendar day."""
+    return T.rising_topics(S.topic_log(spark, folder), k)
