@@ -52,8 +52,9 @@ def test_edge_line_quotes_only_when_needed(spark):
 
 
 def test_topic_line_has_one_decimal(spark):
-    df = spark.createDataFrame([("上海", 18.0)], "w string, x double")
-    assert df.select(X.topic_line("w", "x")).first()[0] == "(上海,18.0)"
+    df = spark.createDataFrame([("上海", 18.0), ("股市", 12345678.0), ("火星", 0.3)], "w string, x double")
+    got = [r[0] for r in df.select(X.topic_line("w", "x")).collect()]
+    assert got == ["(上海,18.0)", "(股市,12345678.0)", "(火星,0.3)"]
 
 
 def test_int32_check(spark):

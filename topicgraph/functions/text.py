@@ -121,8 +121,16 @@ def edge_line(src_id, src, dst_id, dst, quoted: bool = True) -> Column:
 
 
 def topic_line(word, weight) -> Column:
-    """'(' + word + ',' + weight + ')' with one decimal place for whole weights, as (上海,18.0)."""
-    return F.concat(F.lit("("), col_(word), F.lit(","), col_(weight).cast("double").cast("string"), F.lit(")"))
+    """'(' + word + ',' + weight + ')'; a whole weight has one decimal place, as (上海,18.0).
+
+    Whole counts are written as digits plus '.0' at any size (a plain double-to-string
+    cast would switch to exponent form from 10,000,000 on).
+    """
+    w = col_(weight).cast("double")
+    text = F.when(w == F.floor(w), F.concat(F.floor(w).cast("bigint").cast("string"), F.lit(".0"))).otherwise(
+        w.cast("string")
+    )
+    return F.concat(F.lit("("), col_(word), F.lit(","), text, F.lit(")"))
 
 
 def words(tokens: str | Column) -> Column:
