@@ -60,3 +60,10 @@ def test_topic_line_has_one_decimal(spark):
 def test_int32_check(spark):
     for v, ok in [("500", True), ("+5", True), ("-7", True), ("many", False), ("12.5", False), ("99999999999", False)]:
         assert one(spark, X.is_int32("s"), v) is ok, v
+
+
+def test_trim_and_fields_anchor_at_the_very_end(spark):
+    # Line terminators above U+0020 (U+0085, U+2028) at the end are kept, and a tab before one is no trailing tab.
+    assert one(spark, X.java_trim("s"), "词 \u0085") == "词 \u0085"
+    fields = spark.createDataFrame([("词\tn\t\u2028",)], "s string").select(X.tab_fields("s")).first()[0]
+    assert fields == ["词", "n", "\u2028"]  # U+2028 is a line separator, not trimmed

@@ -30,7 +30,7 @@ CHUNK_PATTERN = (
 )
 
 # Characters up to U+0020, the set that Java's String.trim removes.
-_JAVA_TRIM = "^[\\x00-\\x20]+|[\\x00-\\x20]+$"
+_JAVA_TRIM = "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
 
 
 def col_(c: str | Column) -> Column:
@@ -69,7 +69,7 @@ def tab_fields(c: str | Column, drop_trailing_empty: bool = True) -> Column:
     """
     text = col_(c)
     if drop_trailing_empty:
-        text = F.regexp_replace(text, "\\t+$", "")
+        text = F.regexp_replace(text, "\\t+\\z", "")
     parts = F.split(text, "\\t", -1)
     return F.transform(parts, lambda p: java_trim(p))
 
