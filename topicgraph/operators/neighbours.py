@@ -1,8 +1,7 @@
 """Vocabulary ids and nearest-word search over word vectors.
 
-Exact search (the reference's ``findSynonyms``) compares each query word with the
-whole vocabulary. Emitting every pair as a row would be quadratic in rows, so the
-work is split into blocks instead:
+Exact search compares each query word with the whole vocabulary. Emitting every
+pair as a row would be quadratic in rows, so the work is split into blocks instead:
 
 * vocabulary words are hashed into ``vb`` blocks and query words into ``qb`` blocks
   of at most ``block_rows`` words each;
