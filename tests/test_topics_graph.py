@@ -146,3 +146,14 @@ def test_rising_topics_compare_with_previous_calendar_day(spark):
     assert got[(dt.date(2018, 7, 2), "a")] == (1, 1.0, 1.0)
     assert got[(dt.date(2018, 7, 2), "b")] == (2, 0.0, 1.0)
     assert got[(dt.date(2018, 7, 4), "a")] == (1, 0.0, 1.0)
+
+
+def test_backfill_rerun_replaces_only_its_day(spark, scratch):
+    from topicgraph.plans import daily as DJ
+
+    DJ.backfill(log(spark), vectors(spark), f"{scratch}/bf", (2, 1))
+    before = {(r["day"], r["src"], r["rank"], r["hop"]) for r in spark.read.parquet(f"{scratch}/bf").collect()}
+    DJ.backfill(log(spark), vectors(spark), f"{scratch}/bf", (2, 1), days=["2018-07-16"])
+    after = {(r["day"], r["src"], r["rank"], r["hop"]) for r in spark.read.parquet(f"{scratch}/bf").collect()}
+    assert after == before
+    assert {d for d, *_ in after} == {dt.date(2018, 7, 15), dt.date(2018, 7, 16)}

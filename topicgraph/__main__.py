@@ -1,7 +1,7 @@
 """Command line for the scheduled jobs.
 
     python -m topicgraph daily    --topics T --model M --out O [--day D] [--fanouts 10,5] [--raw]
-    python -m topicgraph backfill --topics T --model M --out O [--fanouts 10,5]
+    python -m topicgraph backfill --topics T --model M --out O [--fanouts 10,5] [--day D ...]
     python -m topicgraph requests --requests R --model M --out O [--strict]
     python -m topicgraph train    --articles A --lexicon L --model M [--day D --topics T --out O]
 
@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from topicgraph.operators import vectors as V
 from topicgraph.plans import daily as DJ
+from topicgraph.plans.training import training_sentences
 from topicgraph.session import build_session
 
 
@@ -53,6 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--model", required=True)
     b.add_argument("--out", required=True)
     b.add_argument("--fanouts", default="10,5", type=_fanouts)
+    b.add_argument("--day", action="append", help="rerun only this day (repeatable)")
     r = sub.add_parser("requests")
     r.add_argument("--requests", required=True)
     r.add_argument("--model", required=True)
@@ -70,14 +72,12 @@ def main(argv: list[str] | None = None) -> None:
     args = p.parse_args(argv)
 
     spark = build_session(f"topicgraph-{args.cmd}")
-    from topicgraph.plans.training import training_sentences
-
     if args.cmd == "daily":
         day = args.day or DJ.today(spark)
         log = spark.read.parquet(args.topics)
         DJ.daily_graph(log, _vectors(spark, args.model), day, args.out, args.fanouts, not args.raw, args.search)
     elif args.cmd == "backfill":
-        DJ.backfill(spark.read.parquet(args.topics), _vectors(spark, args.model), args.out, args.fanouts)
+        DJ.backfill(spark.read.parquet(args.topics), _vectors(spark, args.model), args.out, args.fanouts, args.day)
     elif args.cmd == "requests":
         reqs = spark.read.parquet(args.requests)
         DJ.seed_list_graph(reqs, _vectors(spark, args.model), args.out, args.fanouts, args.strict)
