@@ -54,40 +54,49 @@ def topic_id_range(spark: SparkSession, folder: str, low: int = 2_720_000, high:
 
 
 def topic_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """id, day, topic per usable topic-log row (name and time present, one row per id)."""
     return T.parse_topics(S.topic_log(spark, folder))
 
 
 def topics_on_day(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """The usable topic-log rows of one calendar day, with their topics."""
     return T.topics_on_day(S.topic_log(spark, folder), day)
 
 
 def daily_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions (distinct ids) per day and topic, as doubles."""
     return T.daily_topic_counts(S.topic_log(spark, folder))
 
 
 def daily_seeds(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """One day's topics that the vector model knows, with mention counts: the graph's seeds."""
     return T.daily_seeds(S.topic_log(spark, folder), S.word_vectors(spark, folder), day)
 
 
 def first_topic_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The rows with the ten smallest distinct ids of the topic log, as a quick look at the source."""
     return R.first_rows(S.topic_log(spark, folder), "id", n)
 
 
 def hot_topics_per_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ten most mentioned non-empty topics of each day, ranked."""
     return T.hot_topics_per_day(S.topic_log(spark, folder), k)
 
 
 def topic_vocabulary_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, mentions and distinct topics, and how many the vector model covers."""
     return T.topic_vocabulary_coverage(S.topic_log(spark, folder), S.word_vectors(spark, folder))
 
 
 # ---------------------------------------------------------------- vectors and graph
 
 def vocabulary_index(spark: SparkSession, folder: str) -> DataFrame:
+    """A dense 0-based id for every vocabulary word, in code-point order."""
     return N.vocabulary_index(S.word_vectors(spark, folder))
 
 
 def nearest_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Every vocabulary word's ten nearest other words by cosine, ties by word."""
     return N.all_nearest_words(S.word_vectors(spark, folder), k)
 
 
@@ -97,14 +106,17 @@ def _seeds(spark: SparkSession, folder: str, day: str) -> DataFrame:
 
 
 def first_hop(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, k: int = 10) -> DataFrame:
+    """Each of the day's seeds with its ten nearest words."""
     return G.expand(_seeds(spark, folder, day), S.word_vectors(spark, folder), k)
 
 
 def frontier(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, k: int = 10) -> DataFrame:
+    """The distinct first-hop targets the second hop expands, with their in-degree."""
     return G.frontier(first_hop(spark, folder, day, k))
 
 
 def second_hop(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, fanouts=DEFAULT_FANOUTS) -> DataFrame:
+    """The five nearest words of every distinct first-hop target."""
     vectors = S.word_vectors(spark, folder)
     hop1 = cut_lineage(first_hop(spark, folder, day, fanouts[0]))
     return G.expand(G.frontier(hop1), vectors, fanouts[1])
@@ -116,10 +128,12 @@ def topic_graph(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, fanout
 
 
 def multi_hop_graph(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, fanouts=(10, 5, 3)) -> DataFrame:
+    """The day's graph through three hops (10, 5, 3), each hop expanding the previous hop's targets."""
     return G.topic_graph(_seeds(spark, folder, day), S.word_vectors(spark, folder), fanouts)
 
 
 def graph_nodes(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, fanouts=DEFAULT_FANOUTS) -> DataFrame:
+    """The words of the day's graph with ids, seed flag and edge counts."""
     seeds = _seeds(spark, folder, day)
     edges = G.topic_graph(seeds, S.word_vectors(spark, folder), fanouts)
     return G.graph_nodes(edges, seeds)
@@ -141,62 +155,76 @@ def _log_rejects(lines: DataFrame) -> None:
 
 
 def dictionary_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The dictionary lines that loading skips, with the reason, for quarantine."""
     return D.dictionary_rejects(S.lexicon_lines(spark, folder))
 
 
 def dictionary_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """One dictionary entry per word, the highest layer winning."""
     return D.merged_dictionary(S.lexicon_lines(spark, folder))
 
 
 def known_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The known new-word list: trimmed first fields of lines that have a tab."""
     return D.known_words(S.known_word_lines(spark, folder))
 
 
 def ambiguity_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Forced-split rules: the phrase and its (word, tag) parts per rule line."""
     return D.ambiguity_rules(S.ambiguity_lines(spark, folder))
 
 
 # ---------------------------------------------------------------- corpora
 
 def normalized_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Article text with ASCII whitespace and U+3000 deleted, as segmentation sees it."""
     return C.normalized_content(S.articles(spark, folder))
 
 
 def corpus_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """The training-grade articles: Han-initial content longer than five characters."""
     return C.training_articles(S.articles(spark, folder))
 
 
 def recent_articles(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, days: int = 10) -> DataFrame:
+    """The articles of a day and the ten days before it."""
     return C.recent_articles(S.articles(spark, folder), day, days)
 
 
 def article_id_range(spark: SparkSession, folder: str, low: int = 4_120_000, high: int = 4_128_693) -> DataFrame:
+    """The articles with ids in an inclusive range, with the range pushed into the scan."""
     return C.articles_in_id_range(S.articles(spark, folder), low, high)
 
 
 def article_strided_scan(
     spark: SparkSession, folder: str, lower: int = 4_120_000, upper: int = 4_128_693, strides: int = 10
 ) -> DataFrame:
+    """The whole article table, read as ten parallel id strides."""
     return J.strided_scan(S.articles(spark, folder), "id", lower, upper, strides)
 
 
 def short_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Han-initial lines of five characters or fewer, as ready-made words."""
     return C.short_lines(S.corpus_lines(spark, folder))
 
 
 def line_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The line corpus, one document per Han-initial line."""
     return C.line_corpus(S.corpus_lines(spark, folder))
 
 
 def whole_file_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawled files two levels below the corpus root, one document per Han-initial file."""
     return FS.whole_file_corpus(S.crawl_files(spark, folder))
 
 
 def corpus_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus tree listed two levels deep, top-level dot names skipped."""
     return FS.corpus_manifest(S.crawl_files(spark, folder))
 
 
 def merged_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The three Han-initial corpora (files, lines, articles) in one table with a source column."""
     files = FS.whole_file_corpus(S.crawl_files(spark, folder))
     return C.merged_corpus(files, S.corpus_lines(spark, folder), S.articles(spark, folder))
 
@@ -212,16 +240,19 @@ def _merged_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_base(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest-match segmentation of every article against the merged dictionary."""
     toks = SG.segment(_article_docs(spark, folder), _merged_dictionary(spark, folder), "base")
     return toks.select("doc_id", "pos", "word")
 
 
 def segment_precise(spark: SparkSession, folder: str) -> DataFrame:
+    """Most-probable-path segmentation of every article against the merged dictionary."""
     toks = SG.segment(_article_docs(spark, folder), _merged_dictionary(spark, folder), "precise")
     return toks.select("doc_id", "pos", "word")
 
 
 def segment_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest-match segmentation with forced splits of the rule phrases first."""
     rules = D.ambiguity_rules(S.ambiguity_lines(spark, folder))
     toks = SG.segment(_article_docs(spark, folder), _merged_dictionary(spark, folder), "base", rules=rules)
     return toks.select("doc_id", "pos", "word")
@@ -280,10 +311,12 @@ def _nlp_tokens(spark: SparkSession, folder: str, docs: DataFrame | None = None)
 
 
 def segment_nlp(spark: SparkSession, folder: str) -> DataFrame:
+    """The default segmentation: most probable path over the dictionary plus learned new words."""
     return _nlp_tokens(spark, folder).select("doc_id", "pos", "word")
 
 
 def tagged_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The default segmentation's tokens with part-of-speech tags."""
     learned = _learned_dictionary(spark, folder)
     toks = SG.segment(_article_docs(spark, folder), learned, "precise")
     return SG.token_tags(toks, learned)
@@ -303,12 +336,14 @@ def model_vocabulary(spark: SparkSession, folder: str, min_count: int = 5) -> Da
 
 
 def corpus_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences and article counts of every token of the precise segmentation."""
     merged = _merged_dictionary(spark, folder)
     toks = SG.segment(_article_docs(spark, folder), merged, "precise")
     return K.word_counts(toks, merged)
 
 
 def article_keywords(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """Each article's ten best TF-IDF terms, with score and frequency shares."""
     arts = C.distinct_articles(S.articles(spark, folder)).where(F.col("content") != "")
     docs = cut_lineage(arts.select(F.col("id").alias("doc_id"), F.col("content").alias("text")))
     toks = SG.segment(docs, _merged_dictionary(spark, folder), "precise")
@@ -316,6 +351,7 @@ def article_keywords(spark: SparkSession, folder: str, top: int = 10) -> DataFra
 
 
 def daily_keywords(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
+    """Each publication day's twenty best TF-IDF terms, a day being one document."""
     dated = cut_lineage(_dated_docs(spark, folder))
     toks = SG.segment(dated.select("doc_id", "text"), _merged_dictionary(spark, folder), "precise")
     days = dated.select("doc_id", "day")
@@ -389,19 +425,23 @@ def topic_file(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> Data
 
 
 def seed_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The seed rows (weight 0.3) of every ad-hoc request, repeats and empty entries kept."""
     return DJ.seed_list(S.seed_requests(spark, folder))
 
 
 def seed_request_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request entry marked known or unknown to the vector model."""
     return DJ.validate_seeds(S.seed_requests(spark, folder), S.word_vectors(spark, folder))
 
 
 def seed_list_graph(spark: SparkSession, folder: str, fanouts=DEFAULT_FANOUTS) -> DataFrame:
+    """The two-hop graph of every ad-hoc request, written one folder per request."""
     out = work_path(spark, "seed_list_graph")
     return DJ.seed_list_graph(S.seed_requests(spark, folder), S.word_vectors(spark, folder), out, fanouts)
 
 
 def approx_nearest_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Ten near neighbours of every vocabulary word from the k-means cell search."""
     vectors = S.word_vectors(spark, folder)
     return N.approx_nearest_words(vectors.select("word"), vectors, k)
 
