@@ -10,13 +10,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicgraph.llm import simhash
+from topicgraph.llm import decontaminate, languages, mixing, simhash, tokens
+from topicgraph.session import work_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, held_out, lang_pred and score of every document.
+
+    The model learns from the documents whose checksum of doc_id leaves 0 or 2 when divided by 3;
+    the others are held out, to measure its accuracy.
+    """
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = languages.learn(docs.where(~held_out))
+    return languages.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "languages"
+    )
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, size, source_size, target and taken: how many words of each document the mix takes."""
+    plan = mixing.plan_mix(table(spark, folder, "documents"), weights=(1, 2, 3), most=3)
+    taken = (F.col("size") * F.size("shards")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "shards")
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document how many of its words lie in benchmark passages, and a checksum of those items' ids."""
+    found = decontaminate.find_items(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
+    hit = decontaminate.covered_words()
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("hit_items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("hit_items", ",").cast("binary"), 256).alias("items_sha256"),
+        ((hit > 0) & (20 * hit >= F.col("n_words"))).alias("contaminated"),
+    )
+
+
+def token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, start, n_tokens and ids_crc32 of every document, read back from the written token files."""
+    path = work_path(spark, "tokens")
+    tokens.write_tokens(table(spark, folder, "documents"), path, tokens.default_tokenizer(), end_id=2)
+    return tokens.read_documents(spark, path)
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id of every document."""
     found = simhash.near_duplicates(table(spark, folder, "documents"))
