@@ -7,6 +7,7 @@ lineage with ``DataFrame.checkpoint`` into the folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ def build_session(app_name: str = "topicgraph", master: str | None = None, **con
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     defaults.update(conf)
     for k, v in defaults.items():
@@ -33,18 +35,30 @@ def build_session(app_name: str = "topicgraph", master: str | None = None, **con
     return builder.getOrCreate()
 
 
+def use_work_folder(spark: SparkSession, path: str) -> None:
+    """Keep checkpoints and work files below ``path`` if the session names no folder for them.
+
+    On a cluster the path must be one that all executors share.
+    """
+    if not _named_dir(spark):
+        spark.sparkContext.setCheckpointDir(path)
+
+
+def _named_dir(spark: SparkSession) -> str | None:
+    return spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder of the session's checkpoints: the one in ``spark.checkpoint.dir`` or set before.
 
-    When the session names none, a folder below the session's warehouse directory
-    (shared storage on a cluster) is used and recorded in the session.
+    A session on one machine that names none gets a new temporary folder. On a cluster that
+    would not be shared, so there the caller has to name one.
     """
-    d = spark.conf.get(CHECKPOINT_CONF, None)
-    if not d:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        d = f"{warehouse}/_topicgraph_checkpoints"
-        spark.conf.set(CHECKPOINT_CONF, d)
-    return d.rstrip("/")
+    if not _named_dir(spark):
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="topicgraph-"))
+    return _named_dir(spark).rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
