@@ -28,8 +28,9 @@ FILE_SCHEMA = """shard int, block int, doc_ids array<bigint>, n_tokens array<int
 RULES = 16_000
 LEAST_COUNT = 8
 ROUNDS = 4
-WORDS = 500_000
-SLICE_BYTES = 8 << 20
+#: Distinct words and word stems of which the ids are kept.
+WORDS, PIECES = 200_000, 400_000
+SLICE_BYTES = 4 << 20
 
 
 class Store:
@@ -85,7 +86,7 @@ class Encoder:
     def _learn(self, words: list[str]) -> None:
         if len(self.words.known) > WORDS:
             self.words = Store()
-        if len(self.pieces.known) > WORDS:
+        if len(self.pieces.known) > PIECES:
             self.pieces = Store()
         new = [w for w in words if w not in self.words.known]
         parts = [p for w in new for p in self._parts(w)]
@@ -200,7 +201,7 @@ def default_tokenizer() -> str:
 
 
 def write_tokens(
-    docs: DataFrame, path: str, tokenizer: str, end_id: int, ordered: bool = True, block_tokens: int = 4_000_000
+    docs: DataFrame, path: str, tokenizer: str, end_id: int, ordered: bool = True, block_tokens: int = 2_000_000
 ) -> None:
     """Encode every text of ``docs`` (doc_id, text) and write it below ``path``, with ``end_id`` after each.
 
