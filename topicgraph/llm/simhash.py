@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicgraph.llm.buckets import deal
 from topicgraph.llm.components import components, merge_labels
 from topicgraph.llm.words import NOT_SPACE, Words, text_slices
 from topicgraph.session import cut_lineage
@@ -138,18 +139,7 @@ def fingerprint_links(prints: DataFrame, distance: int = 4, bucket_rows: int = 1
         key = F.shiftleft("fingerprint", low).bitwiseOR(F.shiftrightunsigned("fingerprint", BITS - low)) if k else F.col("fingerprint")
         turned.append(F.struct(F.lit(k).alias("block"), key.alias("key"), F.shiftrightunsigned(key, BITS - high + low).alias("lead")))
     rows = prints.select("node", F.explode(F.array(*turned)).alias("x")).select("node", "x.*")
-    large = rows.groupBy("block", "lead").count().where(F.col("count") > bucket_rows).select(
-        "block", "lead", F.ceil(F.col("count") / bucket_rows).cast("int").alias("parts")
-    )
-    rows = rows.join(large, ["block", "lead"], "left").fillna(1, ["parts"])
-    mine = F.pmod(F.xxhash64("node"), "parts").cast("int")
-    rows = (
-        rows.withColumn("mine", mine)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("block", "lead", "node", "key", F.least("mine", "other").alias("p"), F.greatest("mine", "other").alias("q"))
-        .repartition("block", "lead", "p", "q")
-        .select("block", "p", "q", "node", "key")
-    )
+    rows = deal(rows, ["block", "lead"], "node", bucket_rows).select("block", "p", "q", "node", "key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches))
