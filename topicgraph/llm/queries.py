@@ -10,10 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicgraph.llm import decontaminate, languages, mixing, simhash, tokens
+from topicgraph.llm import decontaminate, languages, mixing, severity, simhash, surrogates, tokens, urls, vectors
 from topicgraph.session import work_path
 
 
+URL_RULES = (
+    ("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"),
+)
+#: For trials. A production run takes its key from a secret store.
+TRIAL_KEY = b"surrogates of the trial tables"
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -61,3 +68,30 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id of every document."""
     found = simhash.near_duplicates(table(spark, folder, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def surrogate_texts(spark: SparkSession, folder: str, key: bytes = TRIAL_KEY) -> DataFrame:
+    """doc_id, text with surrogates for personal data, and what was replaced where, of every document."""
+    return surrogates.replace_entities(table(spark, folder, "documents").select("doc_id", "text"), key)
+
+
+def text_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, severity (0 to 3), harmful (a chance) and toxic of every document, learned from ``labels``.
+
+    The labels only tell whether a text is toxic, so the toxic ones are first split into three grades.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    model = severity.learn(docs.join(labels, "doc_id"), levels=3)
+    return severity.grade(docs, model).select("doc_id", "severity", "harmful", (F.col("harmful") >= severity.HARMFUL).alias("toxic"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """vec_id, n_links, component_id and kept of every vector, linked at a cosine of 0.98 under equal labels."""
+    return vectors.near_duplicate_vectors(table(spark, folder, "embeddings"), least=0.98)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """page_id, host, path, rule and verdict of every page, by the rules or else by its url's template."""
+    judged = urls.judge_urls(table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "blocked_share")
