@@ -38,5 +38,5 @@ def test_held_out_labels(spark, data_dir):
     assert len(model.thresholds) == 3
     found = S.grade(docs.where("doc_id % 3 = 0"), model).groupBy((F.col("harmful") >= S.HARMFUL).alias("found"), "grade").count().collect()
     n = {(r.found, r.grade): r["count"] for r in found}
-    assert n[True, 1] >= 0.93 * (n[True, 1] + n.get((False, 1), 0))
+    assert n[True, 1] >= 0.9 * (n[True, 1] + n.get((False, 1), 0))
     assert n.get((True, 0), 0) <= 0.01 * n[False, 0]

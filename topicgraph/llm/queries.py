@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicgraph.llm import decontaminate, languages, mixing, severity, simhash, surrogates, tokens, urls, vectors
+from topicgraph.llm import decontaminate, languages, mixing, severity, simhash, substrings, surrogates, tokens, urls, vectors
 from topicgraph.session import work_path
 
 
@@ -95,3 +95,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """page_id, host, path, rule and verdict of every page, by the rules or else by its url's template."""
     judged = urls.judge_urls(table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "blocked_share")
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document the words removed as passages of 50 words or more that an earlier one has, and a checksum of the rest."""
+    cut = substrings.without_repeated_passages(table(spark, folder, "documents"), window=50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
