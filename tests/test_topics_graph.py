@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 
+from topicgraph.operators import corpus as C
 from topicgraph.operators import graph as G
 from topicgraph.operators import neighbours as N
 from topicgraph.operators import topics as T
@@ -157,3 +158,33 @@ def test_backfill_rerun_replaces_only_its_day(spark, scratch):
     after = {(r["day"], r["src"], r["rank"], r["hop"]) for r in spark.read.parquet(f"{scratch}/bf").collect()}
     assert after == before
     assert {d for d, *_ in after} == {dt.date(2018, 7, 15), dt.date(2018, 7, 16)}
+
+
+def test_backfill_rerun_of_a_day_without_seeds_leaves_no_edges(spark, scratch):
+    from topicgraph.plans import daily as DJ
+
+    DJ.backfill(log(spark), vectors(spark), f"{scratch}/bf", (2, 1))
+    DJ.backfill(log(spark).where("id < 0"), vectors(spark), f"{scratch}/bf", (2, 1), days=["2018-07-16"])
+    assert {r["day"] for r in spark.read.parquet(f"{scratch}/bf").collect()} == {dt.date(2018, 7, 15)}
+
+
+def test_days_do_not_move_with_the_session_time_zone(spark, data_dir):
+    from topicgraph.plans import catalog
+
+    folder, seen = f"{data_dir}/sf0.001", []
+    for zone in ("UTC", "Asia/Shanghai"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        jobs = (catalog.topics_on_day, catalog.daily_seeds, lambda s, f: C.recent_articles(catalog.S.articles(s, f), "2018-07-15"))
+        seen.append([sorted(job(spark, folder).drop("create_time").collect(), key=str) for job in jobs])
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert seen[0] == seen[1] and all(seen[0])
+
+
+def test_typed_seeds_equal_a_request(spark, scratch):
+    from topicgraph.plans import daily as DJ
+
+    request = spark.createDataFrame([(5, " 股市,none,股市 ")], "request_id bigint, seeds string")
+    want = DJ.seed_list_graph(request, vectors(spark), None, (2, 1)).drop("request_id").collect()
+    for _ in range(2):
+        got = DJ.typed_seed_graph(vectors(spark), " 股市,none,股市 ", scratch, (2, 1)).collect()
+        assert sorted(got, key=str) == sorted(want, key=str)

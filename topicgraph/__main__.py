@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import functions as F
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from topicgraph.operators import vectors as V
 from topicgraph.plans import daily as DJ
 from topicgraph.plans.training import training_sentences
-from topicgraph.session import build_session
+from topicgraph.session import build_session, use_work_folder
 
 
 def _vectors(spark: SparkSession, path: str) -> DataFrame:
@@ -56,7 +57,9 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--fanouts", default="10,5", type=_fanouts)
     b.add_argument("--day", action="append", help="rerun only this day (repeatable)")
     r = sub.add_parser("requests")
-    r.add_argument("--requests", required=True)
+    which = r.add_mutually_exclusive_group(required=True)
+    which.add_argument("--requests")
+    which.add_argument("--seeds", help="comma-separated seed words instead of a table")
     r.add_argument("--model", required=True)
     r.add_argument("--out", required=True)
     r.add_argument("--fanouts", default="10,5", type=_fanouts)
@@ -65,24 +68,32 @@ def main(argv: list[str] | None = None) -> None:
     t.add_argument("--articles", required=True)
     t.add_argument("--lexicon", required=True)
     t.add_argument("--model", required=True)
+    t.add_argument("--ids", nargs=2, type=int, metavar=("LOW", "HIGH"), help="train on the articles with these ids only")
     t.add_argument("--topics")
     t.add_argument("--out")
     t.add_argument("--day")
     t.add_argument("--fanouts", default="10,5", type=_fanouts)
+    for command in (d, b, r, t):
+        command.add_argument("--work", help="shared folder for checkpoints, if spark.checkpoint.dir names none; else one beside the output")
     args = p.parse_args(argv)
 
     spark = build_session(f"topicgraph-{args.cmd}")
+    use_work_folder(spark, args.work or f"{(args.out or args.model).rstrip('/')}_work")
     if args.cmd == "daily":
         day = args.day or DJ.today(spark)
         log = spark.read.parquet(args.topics)
         DJ.daily_graph(log, _vectors(spark, args.model), day, args.out, args.fanouts, not args.raw, args.search)
     elif args.cmd == "backfill":
         DJ.backfill(spark.read.parquet(args.topics), _vectors(spark, args.model), args.out, args.fanouts, args.day)
+    elif args.cmd == "requests" and args.seeds is not None:
+        DJ.typed_seed_graph(_vectors(spark, args.model), args.seeds, args.out, args.fanouts, args.strict)
     elif args.cmd == "requests":
         reqs = spark.read.parquet(args.requests)
         DJ.seed_list_graph(reqs, _vectors(spark, args.model), args.out, args.fanouts, args.strict)
     elif args.cmd == "train":
         corpus = training_sentences(spark.read.parquet(args.articles), spark.read.parquet(args.lexicon))
+        if args.ids:
+            corpus = corpus.where(F.col("doc_id").between(*args.ids))
         vectors = V.train_or_load(corpus, args.model, True)
         if args.topics and args.out:
             day = args.day or DJ.today(spark)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicgraph.functions.text import longer_than, starts_with_han, strip_whitespace
-from topicgraph.operators.topics import as_date
+from topicgraph.operators.topics import as_date, midnight
 
 
 def distinct_articles(articles: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -43,10 +43,8 @@ def training_articles(articles: DataFrame, min_len: int = 5) -> DataFrame:
 def recent_articles(articles: DataFrame, day: str | dt.date, days: int = 10) -> DataFrame:
     """Rows whose create_time falls on ``day`` or the ``days`` calendar days before it."""
     d = as_date(day)
-    start = dt.datetime.combine(d - dt.timedelta(days=days), dt.time())
-    end = dt.datetime.combine(d + dt.timedelta(days=1), dt.time())
-    window = (F.col("create_time") >= F.lit(start).cast("timestamp_ntz")) & (
-        F.col("create_time") < F.lit(end).cast("timestamp_ntz")
+    window = (F.col("create_time") >= midnight(d - dt.timedelta(days=days))) & (
+        F.col("create_time") < midnight(d + dt.timedelta(days=1))
     )
     return articles.where(window).select("id", "title", "content")
 

@@ -22,22 +22,16 @@ def as_date(day: str | dt.date) -> dt.date:
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
 
 
+def midnight(day: dt.date) -> Column:
+    """The start of ``day`` as wall-clock time, whatever the session's time zone."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
 def day_range(c: str | Column, day: str | dt.date) -> Column:
     """``c`` falls on ``day``: at or after its midnight and before the next one."""
     d = as_date(day)
-    start = dt.datetime.combine(d, dt.time())
-    end = start + dt.timedelta(days=1)
     col = F.col(c) if isinstance(c, str) else c
-    return (col >= F.lit(start).cast("timestamp_ntz")) & (col < F.lit(end).cast("timestamp_ntz"))
-
-
-def usable_topics(log: DataFrame) -> DataFrame:
-    """Rows with non-null name and create_time, one per distinct id."""
-    return (
-        log.where(F.col("name").isNotNull() & F.col("create_time").isNotNull())
-        .select("id", "create_time", "name")
-        .distinct()
-    )
+    return (col >= midnight(d)) & (col < midnight(d + dt.timedelta(days=1)))
 
 
 def parse_topics(log: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 These are the entry points a scheduler or a notebook calls. Each reads the
 tables it needs from ``folder`` (``<folder>/<table>.parquet``), applies the
 library operators with the job's default parameters, and returns the result
-without collecting it. Jobs that write files put them below the shared folder
-named by ``spark.checkpoint.dir``.
+without collecting it. Jobs that keep files or state take their ``path``: called again
+with the same one they replace, reload or resume what is there. Without it they use a new
+folder below the one named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -296,9 +297,9 @@ def _learned_dictionary(spark: SparkSession, folder: str, top: int = 1000) -> Da
     return TR.learned_dictionary(S.articles(spark, folder), _merged_dictionary(spark, folder), top)
 
 
-def incremental_learned_dictionary(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
+def incremental_learned_dictionary(spark: SparkSession, folder: str, top: int = 20, path: str | None = None) -> DataFrame:
     """Words learned day by day, each day searching only words still unknown; resumable."""
-    state = work_path(spark, "incremental_learned_dictionary")
+    state = path or work_path(spark, "incremental_learned_dictionary")
     return IL.learn_by_day(_dated_docs(spark, folder), _merged_dictionary(spark, folder), state, top, 5)
 
 
@@ -382,44 +383,44 @@ def merged_training_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily job, requests and files
 
-def saved_model_topic_graph(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, fanouts=DEFAULT_FANOUTS) -> DataFrame:
+def saved_model_topic_graph(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, fanouts=DEFAULT_FANOUTS, path: str | None = None) -> DataFrame:
     """The daily job against the saved model: edges, with the edge and topic files written."""
-    out = work_path(spark, "daily_graph")
+    out = path or work_path(spark, "daily_graph")
     return DJ.daily_graph(S.topic_log(spark, folder), S.word_vectors(spark, folder), day, out, fanouts)
 
 
-def current_day_topic_graph(spark: SparkSession, folder: str, fanouts=DEFAULT_FANOUTS) -> DataFrame:
+def current_day_topic_graph(spark: SparkSession, folder: str, fanouts=DEFAULT_FANOUTS, path: str | None = None) -> DataFrame:
     """The daily job for the current date, read once when the job starts."""
-    out = work_path(spark, "daily_graph")
+    out = path or work_path(spark, "daily_graph")
     day = DJ.today(spark)
     return DJ.daily_graph(S.topic_log(spark, folder), S.word_vectors(spark, folder), day, out, fanouts)
 
 
-def daily_graph_backfill(spark: SparkSession, folder: str, fanouts=DEFAULT_FANOUTS) -> DataFrame:
+def daily_graph_backfill(spark: SparkSession, folder: str, fanouts=DEFAULT_FANOUTS, path: str | None = None) -> DataFrame:
     """Every day's graph in one job, written partitioned by day."""
-    out = work_path(spark, "backfill")
+    out = path or work_path(spark, "backfill")
     return DJ.backfill(S.topic_log(spark, folder), S.word_vectors(spark, folder), out, fanouts)
 
 
-def _day_edges_file(spark: SparkSession, folder: str, day: str, quoted: bool) -> DataFrame:
-    out = work_path(spark, "edge_file")
+def _day_edges_file(spark: SparkSession, folder: str, day: str, quoted: bool, path: str | None) -> DataFrame:
+    out = path or work_path(spark, "edge_file")
     edges = DJ.daily_graph(S.topic_log(spark, folder), S.word_vectors(spark, folder), day, out, DEFAULT_FANOUTS, quoted)
     return FO.numbered_edge_lines(edges, quoted)
 
 
-def edge_file(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
+def edge_file(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, path: str | None = None) -> DataFrame:
     """line_no, line of the quoted edge file as written (one record per edge)."""
-    return _day_edges_file(spark, folder, day, True)
+    return _day_edges_file(spark, folder, day, True, path)
 
 
-def raw_edge_file(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
+def raw_edge_file(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, path: str | None = None) -> DataFrame:
     """line_no, line of the raw (unquoted) edge file as written."""
-    return _day_edges_file(spark, folder, day, False)
+    return _day_edges_file(spark, folder, day, False, path)
 
 
-def topic_file(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
+def topic_file(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, path: str | None = None) -> DataFrame:
     """line of the topic file written beside the edge output, read back."""
-    out = work_path(spark, "topic_file")
+    out = path or work_path(spark, "topic_file")
     DJ.daily_graph(S.topic_log(spark, folder), S.word_vectors(spark, folder), day, out, DEFAULT_FANOUTS)
     return spark.read.text(DJ.topics_path(out)).select(F.col("value").alias("line"))
 
@@ -434,12 +435,19 @@ def seed_request_validation(spark: SparkSession, folder: str) -> DataFrame:
     return DJ.validate_seeds(S.seed_requests(spark, folder), S.word_vectors(spark, folder))
 
 
-def seed_list_graph(spark: SparkSession, folder: str, fanouts=DEFAULT_FANOUTS) -> DataFrame:
+def seed_list_graph(spark: SparkSession, folder: str, fanouts=DEFAULT_FANOUTS, path: str | None = None) -> DataFrame:
     """The two-hop graph of every ad-hoc request, written one folder per request."""
-    out = work_path(spark, "seed_list_graph")
+    out = path or work_path(spark, "seed_list_graph")
     return DJ.seed_list_graph(S.seed_requests(spark, folder), S.word_vectors(spark, folder), out, fanouts)
 
 
+def typed_seed_graph(
+    spark: SparkSession, folder: str, seeds: str = "ai,5g,zentra", fanouts=DEFAULT_FANOUTS, strict: bool = False, path: str | None = None
+) -> DataFrame:
+    """The two-hop graph of one comma-separated seed string, with its seed lines written beside it."""
+    return DJ.typed_seed_graph(S.word_vectors(spark, folder), seeds, path or work_path(spark, "typed_seeds"), fanouts, strict)
+
+
 def approx_nearest_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Ten near neighbours of every vocabulary word from the k-means cell search."""
     vectors = S.word_vectors(spark, folder)
@@ -453,9 +461,9 @@ def approx_topic_graph(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,
 
 # ---------------------------------------------------------------- vectors
 
-def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+def model_round_trip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Save the vector table as a model folder, load it back and return its vocabulary."""
-    path = work_path(spark, "model")
+    path = path or work_path(spark, "model")
     V.save_vectors(S.word_vectors(spark, folder), path)
     return V.load_vectors(spark, path)
 
@@ -466,41 +474,49 @@ def train_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return V.model_vectors(model)
 
 
-def train_or_load_vectors(spark: SparkSession, folder: str, train: bool = True) -> DataFrame:
+def id_range_vectors(
+    spark: SparkSession, folder: str, low: int = 4_120_000, high: int = 4_128_693, path: str | None = None
+) -> DataFrame:
+    """Vectors trained on the sentences of the articles with low <= id <= high, saved as a model folder."""
+    corpus = training_corpus(spark, folder).where(F.col("doc_id").between(low, high))
+    return V.train_or_load(corpus, path or work_path(spark, "model"), True)
+
+
+def train_or_load_vectors(spark: SparkSession, folder: str, train: bool = True, path: str | None = None) -> DataFrame:
     """Train and save to a model folder, or load that folder when training is off."""
-    path = work_path(spark, "model")
+    path = path or work_path(spark, "model")
     corpus = training_corpus(spark, folder) if train else None
     return V.train_or_load(corpus, path, train)
 
 
-def trained_topic_graph(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, fanouts=DEFAULT_FANOUTS) -> DataFrame:
+def trained_topic_graph(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, fanouts=DEFAULT_FANOUTS, path: str | None = None) -> DataFrame:
     """The daily job with training: corpus, Word2Vec, model save, then the day's graph and files."""
-    path = work_path(spark, "trained")
+    path = path or work_path(spark, "trained")
     vectors = V.train_or_load(training_corpus(spark, folder), f"{path}/model", True)
     return DJ.daily_graph(S.topic_log(spark, folder), vectors, day, f"{path}/graph", fanouts)
 
 
 # ---------------------------------------------------------------- streaming
 
-def streaming_corpus_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_corpus_ingest(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Stream the article table into a corpus folder, then return the folder's rows."""
-    base = work_path(spark, "corpus_ingest")
+    base = path or work_path(spark, "corpus_ingest")
     q = ST.ingest_corpus(ST.read_table_stream(spark, folder, "news_articles"), f"{base}/corpus", f"{base}/checkpoint")
     q.awaitTermination()
     return ST.ingested_corpus(spark, f"{base}/corpus")
 
 
-def streaming_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_topic_counts(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Stream the topic log into running per-day topic counts, then return the current counts."""
-    base = work_path(spark, "topic_counts")
+    base = path or work_path(spark, "topic_counts")
     q = ST.stream_topic_counts(ST.read_table_stream(spark, folder, "news_topics"), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return ST.current_counts(spark, f"{base}/out")
 
 
-def streaming_daily_seeds(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_daily_seeds(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Stream the topic log into running per-day seed counts, then return them as weights."""
-    base = work_path(spark, "daily_seeds")
+    base = path or work_path(spark, "daily_seeds")
     log_stream = ST.read_table_stream(spark, folder, "news_topics")
     q = ST.stream_daily_seeds(log_stream, S.word_vectors(spark, folder), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()

@@ -50,7 +50,9 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, max_files: in
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
