@@ -35,7 +35,7 @@ def test_every_source_comes_near_its_target(docs):
     assert len(rows) == 4000
     by = {}
     for r in rows:
-        assert r["size"] == len((docs_text := "" if r.doc_id % 97 == 0 else " w\n" * (r.doc_id % 40)).split()) and docs_text is not None
+        assert r["size"] == (0 if r.doc_id % 97 == 0 else r.doc_id % 40)
         assert len(r.shards) <= 3 and all(0 <= s < 8 for s in r.shards)
         size, taken, target = by.get(r.source, (0, 0, r.target))
         assert target == r.target

@@ -26,7 +26,7 @@ def test_surrogates_keep_type_and_format():
     assert re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}", S.surrogate("phone", "+1 (017) 555-7713", KEY))
     mail = S.surrogate("email", "Jo.34@Mail7.example.com", KEY)
     assert re.fullmatch(r"[A-Z][a-z]\.\d\d@[A-Z][a-z]{3}\d\.[a-z]{7}\.com", mail)
-    assert S.surrogate("email", "JO.34@MAIL7.EXAMPLE.COM", KEY) == mail.upper().replace(".COM", ".com") or mail.lower() == S.surrogate("email", "JO.34@MAIL7.EXAMPLE.COM", KEY).lower()
+    assert S.surrogate("email", "JO.34@MAIL7.EXAMPLE.COM", KEY) == mail.upper()
     assert S.surrogate("name", "Emma", KEY) in S.GIVEN_NAMES["female", "Latin"]
     assert S.surrogate("name", "Иван", KEY) in S.GIVEN_NAMES["male", "Cyrillic"]
     assert len({S.surrogate("name", n, KEY) for n in S.NAMES}) == len(S.NAMES)
