@@ -9,9 +9,10 @@ document, so any document can be decoded by itself from its own symbols.
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,82 +29,74 @@ FILE_SCHEMA = """shard int, block int, doc_ids array<bigint>, n_tokens array<int
 RULES = 16_000
 LEAST_COUNT = 8
 ROUNDS = 4
-#: Distinct words and word stems of which the ids are kept.
-WORDS, PIECES = 200_000, 400_000
-SLICE_BYTES = 4 << 20
-
-
-class Store:
-    """Ids of strings that have been encoded before, all in one array."""
-
-    def __init__(self):
-        self.known: dict[str, int] = {}
-        self.ids, self.ends = array("I"), array("q", [0])
-
-    def keep(self, names: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
-        self.known.update(zip(names, range(len(self.known), len(self.known) + len(names)), strict=True))
-        self.ends.frombytes((np.cumsum(sizes, dtype=np.int64) + len(self.ids)).tobytes())
-        self.ids.frombytes(ids.astype(np.uint32).tobytes())
-
-    def of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the strings with these numbers, and how many each has."""
-        ends = np.frombuffer(self.ends, np.int64).copy()
-        start = ends[rows]
-        size = ends[rows + 1] - start
-        return gather(np.frombuffer(self.ids, np.uint32) if len(self.ids) else np.empty(0, np.uint32), start, size), size
+#: Distinct word stems of which the ids are kept.
+PIECES = 1_000_000
+SLICE_BYTES = 8 << 20
 
 
 class Encoder:
     """Encodes texts by their distinct words, for BPE tokenizers whose tokens never cross white space
-    and mark the end of a word."""
+    and mark the end of a word.
+
+    A word is a stem and the full stops and commas after it, which are tokens of their own. The ids
+    of stems met before are kept in flat arrays: ``names[k]`` has ``ids[ends[k]:ends[k + 1]]``.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.base = self.tokenizer.get_vocab_size()
-        self.special = tuple(str(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         suffix = self.tokenizer.model.end_of_word_suffix
         self.closes = np.array([(self.tokenizer.id_to_token(i) or "").endswith(suffix) for i in range(self.base)])
-        self.words, self.pieces = Store(), Store()
-
-    def _parts(self, word: str) -> tuple[str, str]:
-        """A word and the full stops and commas after it, which are tokens of their own."""
-        stem = word.rstrip(".,")
-        if not stem or not stem[-1].isalnum() or any(t in word for t in self.special):
-            return word, ""
-        return (stem.lower() if stem.isascii() else stem), word[len(stem):]
-
-    def _learn_pieces(self, pieces: set[str]) -> None:
+        special = [re.escape(str(t.content)) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = f"(?i){'|'.join(special)}" if special else "$^"
+        self._forget()
+
+    def _forget(self) -> None:
+        self.names, self.ids, self.ends = pa.array([], pa.string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _encode_batch(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _split(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The stems of words, in lower case where that changes no id, and what follows each."""
+        plain = pc.invert(pc.match_substring_regex(words, self.special))
+        cut = pc.and_(plain, pc.match_substring_regex(words, r"[\pL\pN][.,]+$"))
+        stems = pc.if_else(cut, pc.ascii_rtrim(words, ".,"), words)
+        tails = pc.if_else(cut, pc.replace_substring_regex(words, r"^.*[^.,]", ""), "")
+        return pc.if_else(plain, pc.ascii_lower(stems), stems), tails
+
+    def _learn(self, pieces: pa.Array) -> pa.Array:
+        """Encode and keep ``pieces``; returns them in the order in which they are kept."""
         # A string of letters is one word to the tokenizer, so many can be encoded together and told apart by their ends.
-        plain = [p for p in pieces if p.isalpha()]
-        together = [" ".join(plain[k : k + 20]) for k in range(0, len(plain), 20)]
-        ids = [x for e in self.tokenizer.encode_batch(together, add_special_tokens=False) for x in e.ids]
-        ids = np.array(ids, np.uint32)
-        self.pieces.keep(plain, ids, np.diff(np.r_[0, np.flatnonzero(self.closes[ids]) + 1]))
-        odd = [p for p in pieces if not p.isalpha()]
-        each = [e.ids for e in self.tokenizer.encode_batch(odd, add_special_tokens=False)]
-        self.pieces.keep(odd, np.array([x for e in each for x in e], np.uint32), np.array([len(e) for e in each], np.int64))
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.words.known) > WORDS:
-            self.words = Store()
-        if len(self.pieces.known) > PIECES:
-            self.pieces = Store()
-        new = [w for w in words if w not in self.words.known]
-        parts = [p for w in new for p in self._parts(w)]
-        known = self.pieces.known
-        self._learn_pieces({p for p in parts if p not in known})
-        ids, sizes = self.pieces.of(np.fromiter(map(known.__getitem__, parts), np.int64, len(parts)))
-        self.words.keep(new, ids, sizes.reshape(-1, 2).sum(axis=1))
+        letters = pc.match_substring_regex(pieces, r"^\pL+$")
+        plain, odd = pieces.filter(letters), pieces.filter(pc.invert(letters))
+        names = plain.to_pylist()
+        together = self._encode_batch([" ".join(names[k : k + 20]) for k in range(0, len(names), 20)])
+        ids = np.fromiter(chain.from_iterable(together), np.uint32)
+        each = self._encode_batch(odd.to_pylist())
+        sizes = np.r_[np.diff(np.r_[0, np.flatnonzero(self.closes[ids]) + 1]), np.fromiter(map(len, each), np.int64)]
+        kept = pa.concat_arrays([plain, odd])
+        self.names = pa.concat_arrays([self.names, kept])
+        self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum(sizes)].astype(np.int64)
+        self.ids = np.r_[self.ids, ids, np.fromiter(chain.from_iterable(each), np.uint32)]
+        return kept
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each text has. Null counts as empty."""
         words = pc.ascii_split_whitespace(texts.fill_null(""))
         flat = words.flatten().dictionary_encode()
-        distinct = flat.dictionary.to_pylist()
-        self._learn(distinct)
-        rows = np.fromiter(map(self.words.known.__getitem__, distinct), np.int64, len(distinct))
-        ids, size = self.words.of(rows[flat.indices.to_numpy()])
-        upto = np.r_[0, np.cumsum(size)]
+        parts = pa.concat_arrays(self._split(flat.dictionary)).dictionary_encode()
+        if len(self.names) > PIECES:
+            self._forget()
+        known, before = pc.index_in(parts.dictionary, self.names), len(self.names)
+        learned = self._learn(parts.dictionary.filter(known.is_null()))
+        places = pc.coalesce(known, pc.add(pc.index_in(parts.dictionary, learned), pa.scalar(before, pa.int32())))
+        rows = places.to_numpy()[parts.indices.to_numpy()].reshape(2, -1).T.ravel()
+        start, size = self.ends[rows], self.ends[rows + 1] - self.ends[rows]
+        # The ids of this batch's distinct words, then of all its words in turn.
+        own, size = gather(self.ids, start, size), size.reshape(-1, 2).sum(axis=1)
+        at = flat.indices.to_numpy()
+        ids, upto = gather(own, (np.cumsum(size) - size)[at], size[at]), np.r_[0, np.cumsum(size[at])]
         return ids, np.diff(upto[np.r_[0, np.cumsum(pc.list_value_length(words).to_numpy())]])
 
 
