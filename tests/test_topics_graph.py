@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 
 from topicgraph.operators import corpus as C
 from topicgraph.operators import graph as G
@@ -114,6 +115,16 @@ def test_block_search_matches_brute_force(spark):
     assert got == brute_force(words, vecs.astype(np.float64), 5)
 
 
+def test_each_block_emits_at_most_k_rows_per_query_when_many_words_tie():
+    n, k = 500, 5
+    words = [f"w{i:03d}" for i in range(n)]
+    vecs = [[0.0, 0.0] if i % 3 else [1.0, 2.0] for i in range(n)]
+    queries = pd.DataFrame({"qword": words, "qvector": vecs})
+    vocab = pd.DataFrame({"word": words, "vector": vecs}).sample(frac=1, random_state=1)
+    found = N._local_topk(k)(queries, vocab).sort_values(["word", "similarity", "neighbour"], ascending=[True, False, True])
+    assert found.groupby("word")["neighbour"].apply(list).to_dict() == brute_force(words, vecs, k)
+
+
 def test_approximate_search_recall(spark):
     rng = np.random.default_rng(11)
     centres = rng.normal(size=(20, 16))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicgraph.operators.neighbours import approx_nearest_words, nearest_words, vocabulary_index
+from topicgraph.operators.neighbours import BLOCK_ROWS, approx_nearest_words, nearest_words, vocabulary_index
 from topicgraph.session import cut_lineage
 
 EDGE_COLUMNS = ["hop", "src_id", "src", "dst_id", "dst", "rank", "similarity"]
@@ -23,7 +23,7 @@ SEARCHES = ("exact", "approx")
 
 
 def expand(
-    sources: DataFrame, vectors: DataFrame, k: int, block_rows: int = 2048, search: str = "exact"
+    sources: DataFrame, vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS, search: str = "exact"
 ) -> DataFrame:
     """src, rank, dst, similarity: the first ``k`` neighbours of each distinct source word.
 
@@ -63,7 +63,7 @@ def multi_hop(
     vectors: DataFrame,
     fanouts: Sequence[int] = (10, 5),
     keys: Sequence[str] = (),
-    block_rows: int = 2048,
+    block_rows: int = BLOCK_ROWS,
     search: str = "exact",
 ) -> DataFrame:
     """Edges of every hop; hop h expands the distinct targets of hop h-1 within each key group.
@@ -93,7 +93,7 @@ def topic_graph(
     vectors: DataFrame,
     fanouts: Sequence[int] = (10, 5),
     keys: Sequence[str] = (),
-    block_rows: int = 2048,
+    block_rows: int = BLOCK_ROWS,
     search: str = "exact",
 ) -> DataFrame:
     """All hops as one edge list with vocabulary ids; repeats across hops are kept."""

@@ -9,8 +9,8 @@ pair as a row would be quadratic in rows, so the work is split into blocks inste
   per query block (``explode(sequence(...))``), and the two sides are cogrouped on the
   block pair, so every task receives one bounded query block and one bounded
   vocabulary block;
-* inside the task a NumPy matrix product scores the block pair and only a local top-k
-  per query leaves the task (ties near the cut are kept, so nothing is lost);
+* inside the task a NumPy matrix product scores the block pair and only the k best
+  words per query leave the task, in the final order;
 * a window with a rank filter merges the per-block candidates into the global top-k.
 
 Shuffle volume is ``queries * vb + vocabulary * qb`` vector rows, memory per task is
@@ -34,6 +34,9 @@ from topicgraph.operators.ranking import top_per_group
 from topicgraph.session import cut_lineage
 
 NEIGHBOUR_SCHEMA = "word string, neighbour string, similarity double"
+#: Similarities that a task holds at a time, and the order of a word as its own neighbour.
+CELLS, NEVER = 4_000_000, np.iinfo(np.int64).min
+BLOCK_ROWS = 20_000
 
 
 def vocabulary_index(vectors: DataFrame, col: str = "word", partitions: int | None = None) -> DataFrame:
@@ -68,52 +71,40 @@ def _blocks(n_rows: int, block_rows: int) -> int:
 
 
 def _local_topk(k: int):
-    """Cogroup function: score one query block against one vocabulary block."""
+    """Cogroup function: the ``k`` best words of one vocabulary block for each word of one query block.
+
+    Similarities are rounded half up to 6 places, and equal ones go by word, as in the final
+    order. So no more than ``k`` rows for each query leave the task, however many words tie.
+    """
 
     def run(queries: pd.DataFrame, vocab: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or vocab.empty:
             return pd.DataFrame({"word": [], "neighbour": [], "similarity": []})
-        qw = queries["qword"].to_numpy()
-        vw = vocab["word"].to_numpy()
+        vocab = vocab.sort_values("word", ignore_index=True)
+        qw, vw = queries["qword"].to_numpy(), vocab["word"].to_numpy()
         q = np.stack(queries["qvector"].to_numpy()).astype(np.float64)
         v = np.stack(vocab["vector"].to_numpy()).astype(np.float64)
-        qn = np.sqrt((q * q).sum(axis=1))
-        vn = np.sqrt((v * v).sum(axis=1))
-        out_w, out_n, out_s = [], [], []
-        vocab_index = {w: i for i, w in enumerate(vw)}
-        step = 1024
+        qn, vn = np.sqrt((q * q).sum(axis=1)), np.sqrt((v * v).sum(axis=1))
+        own = pd.Index(vw).get_indexer(qw)
+        n, best = len(vw), min(k, len(vw))
+        found = []
+        step = max(1, CELLS // n)
         for lo in range(0, len(qw), step):
-            hi = min(lo + step, len(qw))
-            dots = q[lo:hi] @ v.T
-            denom = np.outer(qn[lo:hi], vn)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                sims = np.where(denom > 0, dots / denom, 0.0)
-            for r in range(hi - lo):
-                word = qw[lo + r]
-                row = sims[r].copy()
-                self_pos = vocab_index.get(word)
-                if self_pos is not None:
-                    row[self_pos] = -np.inf
-                m = row.size - (1 if self_pos is not None else 0)
-                if m <= 0:
-                    continue
-                if m > k:
-                    kth = np.partition(row, row.size - k)[row.size - k]
-                    # Keep every value that could round to the k-th value or above.
-                    cand = np.nonzero(row >= kth - 1e-6)[0]
-                else:
-                    cand = np.nonzero(np.isfinite(row))[0]
-                if cand.size > k:
-                    rounded = np.round(row[cand], 6)
-                    order = sorted(range(cand.size), key=lambda i: (-rounded[i], vw[cand[i]]))
-                    # Keep the first k plus anything tied with the k-th after rounding.
-                    kth_val = rounded[order[k - 1]]
-                    keep = [i for i in order if rounded[i] >= kth_val - 2e-6]
-                    cand = cand[keep]
-                out_w.extend([word] * cand.size)
-                out_n.extend(vw[cand].tolist())
-                out_s.extend(row[cand].tolist())
-        return pd.DataFrame({"word": out_w, "neighbour": out_n, "similarity": out_s})
+            denom = np.outer(qn[lo : lo + step], vn)
+            sims = np.divide(q[lo : lo + step] @ v.T, denom, out=np.zeros_like(denom), where=denom > 0)
+            millionths = (np.sign(sims) * np.floor(np.abs(sims) * 1e6 + 0.5)).astype(np.int64)
+            # One number orders by similarity, then by the word's place in the block.
+            order = millionths * n + np.arange(n - 1, -1, -1)
+            rows = np.flatnonzero(own[lo : lo + step] >= 0)
+            order[rows, own[lo + rows]] = NEVER
+            top = np.argpartition(order, n - best, axis=1)[:, n - best :]
+            row = np.repeat(np.arange(len(top)), best)
+            col = top.ravel()
+            kept = order[row, col] != NEVER
+            row, col = row[kept], col[kept]
+            found.append((lo + row, col, millionths[row, col] / 1e6))
+        row, col, sim = (np.concatenate(x) for x in zip(*found))
+        return pd.DataFrame({"word": qw[row], "neighbour": vw[col], "similarity": sim})
 
     return run
 
@@ -122,7 +113,7 @@ def nearest_words(
     queries: DataFrame,
     vectors: DataFrame,
     k: int,
-    block_rows: int = 2048,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """word, rank, neighbour, similarity: the ``k`` nearest vocabulary words of each query word.
 
@@ -139,7 +130,9 @@ def nearest_words(
         spark = vectors.sparkSession
         return spark.createDataFrame([], "word string, rank int, neighbour string, similarity double")
     vb = _blocks(n_vocab, block_rows)
-    qb = _blocks(n_query, block_rows)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    # Few queries are cut into smaller blocks, so that all cores take part.
+    qb = max(_blocks(n_query, block_rows), min(cores, _blocks(n_query, 500)))
     q = qwords.select(
         F.col("word").alias("qword"),
         F.col("vector").alias("qvector"),
@@ -152,20 +145,19 @@ def nearest_words(
         F.pmod(F.xxhash64("word"), F.lit(vb)).cast("int").alias("vb"),
         F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("qb"),
     )
-    n_groups = qb * vb
-    q = q.repartition(n_groups, "qb", "vb")
-    v = v.repartition(n_groups, "qb", "vb")
+    parts = min(qb * vb, 4 * cores)  # a task takes its block pairs one after the other
+    q = q.repartition(parts, "qb", "vb")
+    v = v.repartition(parts, "qb", "vb")
     cands = (
         q.groupBy("qb", "vb")
         .cogroup(v.groupBy("qb", "vb"))
         .applyInPandas(_local_topk(k), NEIGHBOUR_SCHEMA)
     )
-    cands = cands.withColumn("similarity", F.round("similarity", 6))
     ranked = top_per_group(cands, ["word"], [F.desc("similarity"), F.asc("neighbour")], k)
     return ranked.select("word", F.col("rank").cast("int").alias("rank"), "neighbour", "similarity")
 
 
-def all_nearest_words(vectors: DataFrame, k: int = 10, block_rows: int = 2048) -> DataFrame:
+def all_nearest_words(vectors: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Exact top-k neighbours of every vocabulary word."""
     return nearest_words(vectors.select("word"), vectors, k, block_rows)
 
@@ -254,6 +246,5 @@ def approx_nearest_words(
         .cogroup(v.repartition(parts, "blk").groupBy("blk"))
         .applyInPandas(_local_topk(k), NEIGHBOUR_SCHEMA)
     )
-    cands = cands.withColumn("similarity", F.round("similarity", 6))
     ranked = top_per_group(cands, ["word"], [F.desc("similarity"), F.asc("neighbour")], k)
     return ranked.select("word", F.col("rank").cast("int").alias("rank"), "neighbour", "similarity")
