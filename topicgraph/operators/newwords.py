@@ -76,19 +76,18 @@ def new_word_scores(
     group. Candidates are 2 to 4 Han characters, seen at least ``min_count`` times in
     the group and not words of ``dictionary``.
 
-    The Han runs are checkpointed once, so the text is read and de-duplicated once.
-    n-gram counts are aggregated without context (map-side partial counts collapse
-    repeats); neighbour contexts are gathered only for occurrences of candidates,
-    through a semi join with the candidate table.
+    The Han runs are checkpointed once, so the text is read and de-duplicated once, and
+    n-grams are generated from them twice: for their counts, and for their neighbours.
+    Every part of a candidate occurs at least as often as the candidate, so only n-grams
+    seen ``min_count`` times are kept. Neighbours are counted before they are joined to the
+    candidates, so a common n-gram is combined map-side before it moves.
     """
     keys = list(keys)
     runs = cut_lineage(han_runs(docs, keys, text))
     occ = ngrams(runs, keys)
     counts = occ.groupBy(*keys, "gram", "len").agg(F.count(F.lit(1)).alias("cnt"))
-    cands = (
-        counts.where((F.col("len") >= 2) & (F.col("cnt") >= min_count))
-        .join(dictionary.select(F.col("word").alias("gram")), "gram", "left_anti")
-    )
+    counts = cut_lineage(counts.where(F.col("cnt") >= min_count))
+    cands = counts.where(F.col("len") >= 2).join(dictionary.select(F.col("word").alias("gram")), "gram", "left_anti")
     # Cohesion: lowest PMI over the binary splits of each candidate.
     splits = cands.select(*keys, "gram", "cnt", F.explode(F.sequence(F.lit(1), F.col("len") - 1)).alias("k"))
     splits = splits.select(
@@ -102,23 +101,18 @@ def new_word_scores(
     ca = part_counts.select(*keys, F.col("gram").alias("a"), F.col("cnt").alias("ca"))
     cb = part_counts.select(*keys, F.col("gram").alias("b"), F.col("cnt").alias("cb"))
     pmi = splits.join(ca, [*keys, "a"]).join(cb, [*keys, "b"])
-    # Han characters per group: the occurrences of single characters.
-    han_chars = counts.where(F.col("len") == 1).groupBy(*keys).agg(F.sum("cnt").alias("H"))
+    han_chars = runs.groupBy(*keys).agg(F.sum(F.length("run")).alias("H"))
     if keys:
         pmi = pmi.join(han_chars, keys)
     else:
-        total = han_chars.first()  # one row: the corpus's Han character count
-        pmi = pmi.withColumn("H", F.lit(total["H"] if total else 0).cast("bigint"))
+        total = han_chars.first()["H"]  # one row: the corpus's Han character count, null if it has none
+        pmi = pmi.withColumn("H", F.lit(total or 0).cast("bigint"))
     cohesion = pmi.groupBy(*keys, "gram", "cnt").agg(
         F.min(F.log(F.col("cnt") * F.col("H") / (F.col("ca") * F.col("cb")))).alias("cohesion")
     )
-    # Neighbour contexts are gathered only for candidate occurrences, once for both sides.
-    cand_ctx = cut_lineage(
-        occ.where(F.col("len") >= 2)
-        .join(cands.select(*keys, "gram"), [*keys, "gram"], "left_semi")
-        .groupBy(*keys, "gram", "left", "right")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    # Neighbours are counted once for both sides.
+    contexts = occ.where(F.col("len") >= 2).groupBy(*keys, "gram", "left", "right").agg(F.count(F.lit(1)).alias("c"))
+    cand_ctx = cut_lineage(contexts.join(cands.select(*keys, "gram"), [*keys, "gram"], "left_semi"))
     freedom = _entropy(cand_ctx, keys, "left").join(_entropy(cand_ctx, keys, "right"), [*keys, "gram"])
     scored = cohesion.join(freedom, [*keys, "gram"]).select(
         *keys,
@@ -135,9 +129,10 @@ def top_new_words(scores: DataFrame, keys: Sequence[str], top: int) -> DataFrame
     Without group keys this is a distributed top-k (``TakeOrderedAndProject``),
     not a window over one partition.
     """
+    best_first = [F.desc("score"), F.asc("word")]
     if not keys:
-        return scores.orderBy(F.desc("score"), F.asc("word")).limit(top)
-    ranked = top_per_group(scores, list(keys), [F.desc("score"), F.asc("word")], top)
+        return scores.orderBy(*best_first).limit(top)
+    ranked = top_per_group(scores, list(keys), best_first, top)
     return ranked.drop("rank")
 
 
