@@ -16,6 +16,8 @@ from topicgraph.operators.ranking import share_of_total, top_per_group
 from topicgraph.session import cut_lineage
 
 WORD_CHAR = "[\\p{L}\\p{N}]"
+#: Parts into which the documents of each word are split when they meet its document frequency.
+WORD_PARTS = 32
 
 
 def keywords(tokens: DataFrame, doc: Sequence[str] = ("doc_id",), top: int = 10, n_docs: int | None = None) -> DataFrame:
@@ -34,7 +36,10 @@ def keywords(tokens: DataFrame, doc: Sequence[str] = ("doc_id",), top: int = 10,
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     if n_docs is None:
         n_docs = tf.select(*doc).distinct().count()
-    scored = tf.join(df, "word").withColumn(
+    # A common word has a row for nearly every document, so its rows are spread over several keys.
+    part = F.pmod(F.xxhash64(*doc), F.lit(WORD_PARTS)).cast("int")
+    df = df.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(WORD_PARTS - 1))))
+    scored = tf.withColumn("part", part).join(df, ["word", "part"]).withColumn(
         "score", F.col("tf") * F.log(F.lit(n_docs + 1.0) / (F.col("df") + 1.0))
     )
     best = top_per_group(scored, doc, [F.desc("score"), F.asc("word")], top)
