@@ -1,26 +1,27 @@
 """Dictionary segmentation of documents as Spark jobs.
 
-Plan, per document table ``(doc_id, text)``:
+Plan, per document table ``(doc_id, text)``, with one row for each doc_id:
 
 1. normalize (delete whitespace, lower-case) and cut into chunks with one regular
    expression: Han runs, digit runs, other letter runs, single symbols;
-2. non-Han chunks are tokens as they are;
-3. for Han runs, every substring up to the longest dictionary word is generated and
-   joined to the dictionary (a broadcast hash join when the dictionary is small
-   enough, a shuffle join otherwise); forced-split rules join the same way;
-4. the matches of one run are regrouped on ``(doc_id, chunk)`` and a small Arrow-batched
-   helper walks the run: longest match (``base``), or the most probable path
-   (``precise``), after fixing forced splits first when rules are given;
-5. chunk token lists are numbered within the document by a window on ``doc_id``.
-
-No task ever holds more than one run's matches, and the dictionary is never
+2. join every substring of a Han run, up to the longest entry, to the dictionary words and
+   forced-split phrases (a broadcast hash join when these are small enough, a shuffle join
+   otherwise);
+3. group the occurrences found by document and join them to its chunks, so that the text
+   travels once and other substrings not at all;
+4. a small Arrow-batched helper walks the Han runs of a document: longest match (``base``),
+   or the most probable path (``precise``), after fixing forced splits when rules are given.
+
+A task holds one document and its occurrences at a time, and the dictionary is never
 collected to the driver.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,181 +32,106 @@ from topicgraph.operators.dictionary import han_words
 
 MODES = ("base", "precise")
 
-# Marks a lattice row that is not a dictionary word (outside the 32-bit frequency range).
-NOT_A_WORD = -(2**40)
+# Han words that start at a position of a run: (length, log of the frequency).
+Words = dict[int, list[tuple[int, float]]]
 
-def chunks(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """doc_id, cpos, chunk, kind: the chunks of the normalized, lower-cased text.
 
-    kind is 'han', 'num' (digit run), 'en' (other letters) or 'w' (one symbol).
-    """
-    norm = normalize_for_segmentation(text)
-    exploded = docs.select(
-        F.col(key).alias("doc_id"),
-        F.posexplode(F.regexp_extract_all(norm, F.lit(CHUNK_PATTERN), 0)).alias("cpos", "chunk"),
+def _occurrences(chunked: DataFrame, entries: DataFrame) -> DataFrame:
+    """doc_id, found: where the words of ``entries`` (word, freq, rule) occur in the Han runs."""
+    longest = int(entries.agg(F.max(F.length("word")).alias("n")).first()["n"] or 1)
+    runs = chunked.select("doc_id", F.posexplode("chunks").alias("chunk", "run")).where(
+        F.col("run").rlike(f"^[{HAN_CHAR_CLASS}]")
     )
-    kind = (
-        F.when(F.col("chunk").rlike(f"^[{HAN_CHAR_CLASS}]"), "han")
-        .when(F.col("chunk").rlike("^[0-9\\x{FF10}-\\x{FF19}]"), "num")
-        .when(F.col("chunk").rlike("^\\p{L}"), "en")
-        .otherwise("w")
+    starts = runs.select("doc_id", "chunk", "run", F.explode(F.sequence(F.lit(0), F.length("run") - 1)).alias("start"))
+    ahead = starts.select("doc_id", "chunk", "start", F.substring("run", F.col("start") + 1, F.lit(longest)).alias("ahead"))
+    parts = ahead.select("*", F.explode(F.sequence(F.lit(1), F.length("ahead"))).alias("len")).select(
+        "doc_id", "chunk", "start", "len", F.substring("ahead", F.lit(1), F.col("len")).alias("word")
     )
-    return exploded.withColumn("kind", kind)
+    found = parts.join(entries, "word").select("doc_id", F.struct("chunk", "start", "len", "freq", "rule").alias("at"))
+    return found.groupBy("doc_id").agg(F.collect_list("at").alias("found"))
 
 
-def _max_len(words: DataFrame) -> int:
-    row = words.agg(F.max(F.length("word")).alias("m")).first()
-    return int(row["m"] or 1)
+def _longest_match(lo: int, hi: int, words: Words) -> Iterator[int]:
+    """The lengths of the pieces of run[lo:hi], taking the longest word from left to right."""
+    while lo < hi:
+        size = max((n for n, _ in words.get(lo, ()) if lo + n <= hi), default=1)
+        yield size
+        lo += size
 
 
-def _lattice(parts: DataFrame, max_len: int) -> DataFrame:
-    """doc_id, cpos, start, len, sub: substrings of Han runs up to ``max_len``; other chunks whole.
+def _most_probable(lo: int, hi: int, words: Words, log_total: float) -> Iterator[int]:
+    """The lengths of the pieces of run[lo:hi] with the highest sum of log(freq / total).
 
-    A non-Han chunk is one row with start -1, so every chunk travels the same path.
+    Sums are compared after rounding to 9 places; of equal ones, the longer first piece wins.
+    A character that is not a word counts as one of frequency 1.
     """
-    han = F.col("kind") == "han"
-    n = F.length("chunk")
-    starts = parts.select(
-        "doc_id", "cpos", "chunk", "kind",
-        F.explode(F.when(han, F.sequence(F.lit(0), n - 1)).otherwise(F.array(F.lit(-1)))).alias("start"),
-    )
-    lens = F.when(
-        F.col("start") >= 0, F.sequence(F.lit(1), F.least(F.lit(max_len), F.length("chunk") - F.col("start")))
-    ).otherwise(F.array(F.length("chunk")))
-    exploded = starts.select("doc_id", "cpos", "chunk", "start", F.explode(lens).alias("len"))
-    sub = F.when(F.col("start") >= 0, F.substring("chunk", F.col("start") + 1, F.col("len"))).otherwise(F.col("chunk"))
-    return exploded.select("doc_id", "cpos", "start", "len", sub.alias("sub"))
-
-
-def _walk(mode: str, total: float):
-    log_total = math.log(total) if total > 0 else 0.0
-
-    def piece_cost(freq) -> float:
-        f = 1 if freq is None or freq < 1 else int(freq)
-        return math.log(f) - log_total
-
-    def segment_document(cpos, starts, lens, freqs, texts, rcpos, rstarts, rlens, rparts) -> list[str]:
-        """Tokens of one document from its lattice rows (any order)."""
-        whole: dict[int, str] = {}
-        chars: dict[int, dict[int, str]] = {}
-        hits: dict[int, dict[int, list[tuple[int, int]]]] = {}
-        for c, st, ln, fq, tx in zip(cpos.tolist(), starts.tolist(), lens.tolist(), freqs.tolist(), texts.tolist()):
-            if st < 0:
-                whole[c] = tx
+    value, size = [0.0] * (hi - lo + 1), [1] * (hi - lo)
+    for i in range(hi - lo - 1, -1, -1):
+        top = value[i + 1] - log_total
+        best = (round(top, 9), 1)
+        for n, log_freq in words.get(lo + i, ()):
+            if lo + i + n > hi:
                 continue
-            if ln == 1:
-                chars.setdefault(c, {})[st] = tx
-            if fq != NOT_A_WORD:
-                hits.setdefault(c, {}).setdefault(st, []).append((ln, fq))
-        rules: dict[int, list[tuple[int, int, list[str]]]] = {}
-        if rcpos is not None:
-            for c, st, ln, ps in zip(rcpos.tolist(), rstarts.tolist(), rlens.tolist(), rparts):
-                rules.setdefault(c, []).append((st, ln, list(ps)))
-        out: list[str] = []
-        for c in sorted(set(whole) | set(chars)):
-            if c in whole:
-                out.append(whole[c])
-                continue
-            cs = chars[c]
-            run = "".join(cs[i] for i in range(len(cs)))
-            out.extend(segment_run(run, hits.get(c, {}), rules.get(c, [])))
-        return out
-
-    def segment_run(chunk: str, by_start, rules) -> list[str]:
-        n = len(chunk)
-        # Forced splits: leftmost start first, then the longest phrase, no overlaps.
-        fixed: dict[int, tuple[int, list[str]]] = {}
-        if rules:
-            rules.sort(key=lambda r: (r[0], -r[1]))
-            end = 0
-            for s, ln, parts in rules:
-                if s >= end:
-                    fixed[s] = (ln, parts)
-                    end = s + ln
+            v = log_freq - log_total + value[i + n]
+            # A one-character word has at least the frequency of an unknown character.
+            if (key := (round(v, 9), n)) > best:
+                best, top = key, v
+        value[i], size[i] = top, best[1]
+    at = 0
+    while at < hi - lo:
+        yield size[at]
+        at += size[at]
+
+
+def _cut_run(run: str, words: Words, forced: Iterable[tuple[int, int, list[str]]], pieces: Callable) -> Iterator[str]:
+    """The tokens of a Han run; ``forced`` are (start, length, tokens) of the phrases that occur in it."""
+    done = 0
+    # Leftmost start first, then the longest phrase, without overlaps; the end of the run closes the last stretch.
+    for start, size, tokens in [*sorted(forced, key=lambda f: (f[0], -f[1])), (len(run), 0, [])]:
+        if start < done:
+            continue
+        for n in pieces(done, start, words):
+            yield run[done : done + n]
+            done += n
+        yield from tokens
+        done = start + size
+
+
+def _cut_documents(mode: str, total: float):
+    log_total = math.log(total) if total > 0 else 0.0
+    pieces = _longest_match if mode == "base" else lambda lo, hi, words: _most_probable(lo, hi, words, log_total)
+
+    def cut(chunks, han, chunk, start, size, freq, rule) -> list[str]:
+        words: dict[int, Words] = {}
+        forced: dict[int, list] = {}
+        if chunk is not None:
+            # Frequency 0 marks a phrase that is no word.
+            logs = np.log(np.maximum(freq, 1)).tolist()
+            for c, s, n, f, log_freq, tokens in zip(chunk.tolist(), start.tolist(), size.tolist(), freq.tolist(), logs, rule):
+                if f > 0:
+                    words.setdefault(c, {}).setdefault(s, []).append((n, log_freq))
+                if tokens is not None:
+                    forced.setdefault(c, []).append((s, n, list(tokens)))
         out: list[str] = []
-        pos = 0
-        while pos < n:
-            if pos in fixed:
-                ln, parts = fixed[pos]
-                out.extend(parts)
-                pos += ln
-                continue
-            stop = n
-            for s in sorted(fixed):
-                if s > pos:
-                    stop = s
-                    break
-            out.extend(_segment_span(chunk, pos, stop, by_start))
-            pos = stop
+        for c, text in enumerate(chunks):
+            if han[c]:
+                out.extend(_cut_run(text, words.get(c, {}), forced.get(c, ()), pieces))
+            else:
+                out.append(text)
         return out
 
-    def _segment_span(chunk: str, lo: int, hi: int, by_start) -> list[str]:
-        if mode == "base":
-            toks, p = [], lo
-            while p < hi:
-                best = 1
-                for ln, _ in by_start.get(p, ()):
-                    if p + ln <= hi and ln > best:
-                        best = ln
-                toks.append(chunk[p : p + best])
-                p += best
-            return toks
-        # precise: best[i] = max over pieces starting at i of cost + best[i + len];
-        # sums compared after rounding to 9 places, ties prefer the longer first piece.
-        best_val = [0.0] * (hi - lo + 1)
-        best_len = [0] * (hi - lo + 1)
-        for i in range(hi - 1, lo - 1, -1):
-            single = False
-            options = []
-            for ln, freq in by_start.get(i, ()):
-                if i + ln <= hi:
-                    options.append((ln, piece_cost(freq)))
-                    if ln == 1:
-                        single = True
-            if not single:
-                options.append((1, piece_cost(None)))
-            top_key, top_len, top_val = None, 0, 0.0
-            for ln, cost in options:
-                v = cost + best_val[i + ln - lo]
-                key = (round(v, 9), ln)
-                if top_key is None or key > top_key:
-                    top_key, top_len, top_val = key, ln, v
-            best_val[i - lo] = top_val
-            best_len[i - lo] = top_len
-        toks, p = [], lo
-        while p < hi:
-            ln = best_len[p - lo]
-            toks.append(chunk[p : p + ln])
-            p += ln
-        return toks
-
-    return segment_document
-
-
-def _segment_documents(mode: str, total: float):
-    walk = _walk(mode, total)
-
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def run(
-        cpos: pd.Series,
-        starts: pd.Series,
-        lens: pd.Series,
-        freqs: pd.Series,
-        texts: pd.Series,
-        rcpos: pd.Series,
-        rstarts: pd.Series,
-        rlens: pd.Series,
-        rparts: pd.Series,
+        chunks: pd.Series, han: pd.Series, chunk: pd.Series, start: pd.Series, size: pd.Series, freq: pd.Series, rule: pd.Series
     ) -> pd.Series:
-        rows = zip(cpos, starts, lens, freqs, texts, rcpos, rstarts, rlens, rparts)
-        return pd.Series([walk(*row) for row in rows])
+        return pd.Series([cut(*row) for row in zip(chunks, han, chunk, start, size, freq, rule)], dtype=object)
 
     # Marked non-deterministic only so the optimizer evaluates it once: otherwise the
-    # filter it infers for the following explode would call it a second time.
+    # filter it infers for a following explode would call it a second time.
     return run.asNondeterministic()
 
 
-def segment(
+def token_lists(
     docs: DataFrame,
     dictionary: DataFrame,
     mode: str = "base",
@@ -213,68 +139,59 @@ def segment(
     text: str = "text",
     key: str = "doc_id",
 ) -> DataFrame:
-    """doc_id, pos, word, kind: tokens in order; they concatenate to the normalized text.
+    """doc_id, tokens: the tokens of each document in order; they concatenate to the normalized text.
 
     ``dictionary`` has word and freq. ``mode`` is 'base' (longest match) or 'precise'
     (most probable path with probabilities freq / sum of freq). ``rules`` (phrase,
-    parts, line_no) are forced splits applied before either walk.
+    parts, line_no) are forced splits applied before either walk; a token from one is
+    followed by a tab and the rule's tag for it.
     """
     if mode not in MODES:
         raise ValueError(f"unknown segmentation mode {mode!r}; expected one of {MODES}")
-    parts = chunks(docs, text, key)
-    words = han_words(dictionary).select("word", "freq")
     total = 0.0
     if mode == "precise":
         total = float(dictionary.agg(F.sum("freq").alias("s")).first()["s"] or 0.0)
-    max_len = _max_len(words)
-    rule_table = None
-    if rules is not None:
+    entries = han_words(dictionary).select("word", F.greatest("freq", F.lit(1)).cast("bigint").alias("freq"))
+    if rules is None:
+        entries = entries.withColumn("rule", F.lit(None).cast("array<string>"))
+    else:
         # When two rules share a phrase, the later line wins.
-        rule_table = rules.groupBy("phrase").agg(F.max_by("parts", "line_no").alias("parts")).select(
-            F.col("phrase").alias("sub"), F.transform("parts", lambda p: p["word"]).alias("rule")
-        )
-        max_len = max(max_len, _max_len(rule_table.select(F.col("sub").alias("word"))))
-    subs = _lattice(parts, max_len)
-    hits = subs.join(words.withColumnRenamed("word", "sub"), "sub", "left").where(
-        (F.col("start") < 0) | (F.col("len") == 1) | F.col("freq").isNotNull()
-    )
-    text = F.when((F.col("start") < 0) | (F.col("len") == 1), F.col("sub")).otherwise(F.lit(""))
-    cand = F.struct(
-        "cpos", "start", "len", F.coalesce("freq", F.lit(NOT_A_WORD)).alias("freq"), text.alias("text"),
-        F.lit(None).cast("array<string>").alias("rule"),
-    )
-    cands = hits.select("doc_id", cand.alias("c"))
-    if rule_table is not None:
-        rule_hits = subs.where(F.col("start") >= 0).join(rule_table, "sub").select(
-            "doc_id",
-            F.struct(
-                "cpos", "start", "len", F.lit(NOT_A_WORD).alias("freq"), F.lit("").alias("text"), "rule"
-            ).alias("c"),
+        phrases = rules.groupBy(F.col("phrase").alias("word")).agg(F.max_by("parts", "line_no").alias("parts")).select(
+            "word", F.transform("parts", lambda p: F.concat_ws("\t", p["word"], p["tag"])).alias("rule")
         )
-        cands = cands.unionByName(rule_hits)
-    # One group per document: its lattice rows; flat primitive arrays cross into Python.
-    grouped = cands.groupBy("doc_id").agg(F.collect_list("c").alias("cs"))
-    lattice = F.filter("cs", lambda c: c["rule"].isNull())
-    forced = F.filter("cs", lambda c: c["rule"].isNotNull())
-    toks = grouped.select(
-        "doc_id",
-        _segment_documents(mode, total)(
-            _field(lattice, "cpos"), _field(lattice, "start"), _field(lattice, "len"), _field(lattice, "freq"),
-            _field(lattice, "text"), _field(forced, "cpos"), _field(forced, "start"), _field(forced, "len"),
-            _field(forced, "rule"),
-        ).alias("toks"),
+        entries = entries.join(han_words(phrases), "word", "full").select("word", F.coalesce("freq", F.lit(0)).alias("freq"), "rule")
+    chunked = docs.select(
+        F.col(key).alias("doc_id"),
+        F.regexp_extract_all(normalize_for_segmentation(text), F.lit(CHUNK_PATTERN), 0).alias("chunks"),
     )
-    return toks.select("doc_id", F.posexplode("toks").alias("pos", "word")).select(
-        "doc_id", F.col("pos").cast("int").alias("pos"), "word", token_kind("word").alias("kind")
+    cut = _cut_documents(mode, total)
+    han = F.transform("chunks", lambda c: c.rlike(f"^[{HAN_CHAR_CLASS}]"))
+    return chunked.join(_occurrences(chunked, entries), "doc_id", "left").select(
+        "doc_id", cut("chunks", han, *(F.col(f"found.{c}") for c in ("chunk", "start", "len", "freq", "rule"))).alias("tokens")
     )
 
 
-def _field(arr, name: str):
-    return F.transform(arr, lambda c: c[name])
+def segment(
+    docs: DataFrame,
+    dictionary: DataFrame,
+    mode: str = "base",
+    rules: DataFrame | None = None,
+    text: str = "text",
+    key: str = "doc_id",
+) -> DataFrame:
+    """doc_id, pos, word, kind: the tokens of ``token_lists``, one row each.
+
+    With ``rules`` there is also ``rule_tag``, the tag that a forced split gives to its token, else null.
+    """
+    tokens = token_lists(docs, dictionary, mode, rules, text, key).select("doc_id", F.posexplode("tokens").alias("pos", "word"))
+    if rules is not None:
+        fields = F.split("word", "\t")
+        tokens = tokens.select("doc_id", "pos", F.get(fields, 0).alias("word"), F.get(fields, 1).alias("rule_tag"))
+    return tokens.withColumn("kind", token_kind("word"))
 
 
 def token_kind(c: str):
-    """'han', 'num', 'en' or 'w' from a token's first character, as chunks are classified."""
+    """'han', 'num' (digit run), 'en' (other letters) or 'w' (one symbol) from a token's first character."""
     w = F.col(c)
     return (
         F.when(w.rlike(f"^[{HAN_CHAR_CLASS}]"), "han")
@@ -288,8 +205,9 @@ def token_tags(tokens: DataFrame, dictionary: DataFrame) -> DataFrame:
     """doc_id, pos, word, tag: the dictionary tag of a token, else one from its kind.
 
     'm' for a digit run, 'en' for other letters, 'w' for a symbol, 'x' for a Han
-    character that is not a dictionary word. Words and tags are trimmed of
-    characters up to U+0020; tokens that trim to nothing are dropped.
+    character that is not a dictionary word. The tag that a forced split gives goes
+    before all of these. Words and tags are trimmed of characters up to U+0020; tokens
+    that trim to nothing are dropped.
     """
     tags = dictionary.select("word", java_trim("tag").alias("dtag"))
     joined = tokens.join(tags, "word", "left")
@@ -300,5 +218,7 @@ def token_tags(tokens: DataFrame, dictionary: DataFrame) -> DataFrame:
         .otherwise("x")
     )
     tag = F.when(F.coalesce(F.col("dtag"), F.lit("")) != "", F.col("dtag")).otherwise(fallback)
+    if "rule_tag" in tokens.columns:
+        tag = F.coalesce(java_trim("rule_tag"), tag)
     out = joined.select("doc_id", "pos", java_trim("word").alias("word"), tag.alias("tag"))
     return out.where(F.col("word") != "")

@@ -305,15 +305,10 @@ def incremental_learned_dictionary(spark: SparkSession, folder: str, top: int =
 
 # ---------------------------------------------------------------- learning segmentation and corpora
 
-def _nlp_tokens(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
-    """Precise segmentation over the learned dictionary (the default segmentation)."""
-    docs = _article_docs(spark, folder) if docs is None else docs
-    return SG.segment(docs, _learned_dictionary(spark, folder), "precise")
-
-
 def segment_nlp(spark: SparkSession, folder: str) -> DataFrame:
     """The default segmentation: most probable path over the dictionary plus learned new words."""
-    return _nlp_tokens(spark, folder).select("doc_id", "pos", "word")
+    toks = SG.segment(_article_docs(spark, folder), _learned_dictionary(spark, folder), "precise")
+    return toks.select("doc_id", "pos", "word")
 
 
 def tagged_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,25 +355,25 @@ def daily_keywords(spark: SparkSession, folder: str, top: int = 20) -> DataFrame
     return K.keywords(toks.join(days, "doc_id"), ["day"], top, n_docs=n_days)
 
 
+def _corpus_sentences(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """source, doc_key, tokens of every text of ``files``, the line corpus and the articles that is worth training on."""
+    merged = C.merged_corpus(FS.whole_file_corpus(files), S.corpus_lines(spark, folder), S.articles(spark, folder))
+    docs = merged.where(longer_than("text", 5)).select(F.struct("source", "doc_key").alias("doc_id"), "text")
+    tokens = SG.token_lists(docs, _learned_dictionary(spark, folder), "precise")
+    return tokens.select("doc_id.source", "doc_id.doc_key", "tokens")
+
+
+def _word_sentences(words: DataFrame, *by: str) -> DataFrame:
+    """One sentence of the ready-made words (line_id, word) for each value of ``by``, in line order."""
+    ordered = F.array_sort(F.collect_list(F.struct("line_id", "word")))
+    return words.groupBy(*by).agg(F.transform(ordered, lambda t: t["word"]).alias("tokens")).where(F.size("tokens") > 0)
+
+
 def merged_training_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """source, doc_key, tokens: training sentences of all three corpora plus the short-line sentence."""
-    files = FS.whole_file_corpus(S.crawl_files(spark, folder))
-    lines = S.corpus_lines(spark, folder)
-    merged = C.merged_corpus(files, lines, S.articles(spark, folder)).where(longer_than("text", 5))
-    docs = merged.select(F.concat_ws("\u0001", "source", "doc_key").alias("doc_id"), "text")
-    toks = TR.token_lists(_nlp_tokens(spark, folder, docs))
-    sentences = toks.select(
-        F.substring_index("doc_id", "\u0001", 1).alias("source"),
-        F.substring_index("doc_id", "\u0001", -1).alias("doc_key"),
-        "tokens",
-    )
-    short = C.short_lines(lines).groupBy().agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("line_id", "word"))), lambda t: t["word"]).alias("tokens")
-    )
-    extra = short.where(F.size("tokens") > 0).select(
-        F.lit("short_lines").alias("source"), F.lit("0").alias("doc_key"), "tokens"
-    )
-    return sentences.unionByName(extra)
+    short = _word_sentences(C.short_lines(S.corpus_lines(spark, folder)))
+    extra = short.select(F.lit("short_lines").alias("source"), F.lit("0").alias("doc_key"), "tokens")
+    return _corpus_sentences(spark, folder, S.crawl_files(spark, folder)).unionByName(extra)
 
 
 # ---------------------------------------------------------------- daily job, requests and files

@@ -35,17 +35,10 @@ def learned_dictionary(articles: DataFrame, dictionary: DataFrame, top: int = LE
     return cut_lineage(D.add_learned_words(dictionary, learned))
 
 
-def token_lists(tokens: DataFrame, key: str = "doc_id") -> DataFrame:
-    """key, tokens: ordered token arrays, one sort per document."""
-    return tokens.groupBy(key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "word"))), lambda t: t["word"]).alias("tokens")
-    )
-
-
 def training_sentences(articles: DataFrame, lexicon_lines: DataFrame, learned: DataFrame | None = None) -> DataFrame:
     """doc_id, tokens for every training-grade article (Han-initial, longer than 5)."""
     if learned is None:
         learned = learned_dictionary(articles, merged_dictionary(lexicon_lines))
     kept = C.training_articles(articles)
     docs = kept.select(F.col("id").alias("doc_id"), F.col("content").alias("text"))
-    return token_lists(SG.segment(docs, learned, "precise"))
+    return SG.token_lists(docs, learned, "precise")
