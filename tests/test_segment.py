@@ -48,3 +48,15 @@ def test_tags(spark):
     toks = SG.segment(docs, d, "precise")
     got = [(r["word"], r["tag"]) for r in sorted(SG.token_tags(toks, d).collect(), key=lambda r: r["pos"])]
     assert got == [("研究", "vn"), ("生命", "n"), ("12", "m"), ("ab", "en"), (",", "w"), ("不", "x")]
+
+
+def test_forced_splits_keep_their_own_tags(spark):
+    docs = spark.createDataFrame([(1, "生命研究生命起源"), (2, "")], "doc_id long, text string")
+    d = spark.createDataFrame([("研究", 100, "vn"), ("生命", 80, "n"), ("起源", 50, "n")], "word string, freq long, tag string")
+    rules = spark.createDataFrame(
+        [(1, "研究生命", [("研究", "x")]), (2, "研究生命", [("研", "a "), ("究生", "b"), ("命", "c")]), (3, "生命起", [("生命起", "z")])],
+        "line_no long, phrase string, parts array<struct<word:string,tag:string>>",
+    )
+    toks = SG.segment(docs, d, "precise", rules=rules)
+    got = [(r["word"], r["tag"]) for r in sorted(SG.token_tags(toks, d).collect(), key=lambda r: r["pos"])]
+    assert got == [("生命", "n"), ("研", "a"), ("究生", "b"), ("命", "c"), ("起源", "n")]

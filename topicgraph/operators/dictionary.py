@@ -8,7 +8,7 @@ in every task before the shuffle on the word.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicgraph.functions.text import HAN_CHAR_CLASS, is_int32, java_trim, tab_fields
@@ -103,6 +103,35 @@ def known_words(lines: DataFrame) -> DataFrame:
     )
 
 
+def dictionary_files(lines: DataFrame, known_file: str = "newwords.dic") -> DataFrame:
+    """file, word, tag, freq of dictionary files given as lines (dict_name, line_no, line).
+
+    ``known_file`` is a list of known new words, which have neither tag nor frequency. It may be missing.
+    """
+    known = F.col("dict_name") == known_file
+    entries = load_dictionary(lines.where(~known).withColumn("layer", F.lit(0)))
+    words = known_words(lines.where(known)).select(
+        F.lit(known_file).alias("dict_name"), "word", F.lit(None).cast("string").alias("tag"), F.lit(None).cast("bigint").alias("freq")
+    )
+    return entries.select("dict_name", "word", "tag", "freq").unionByName(words).withColumnRenamed("dict_name", "file")
+
+
+def extended_known_words(lines: DataFrame, learned: DataFrame) -> DataFrame:
+    """line_no, line, added: the lines of the known new-word list, then one for each word of ``learned`` that is not in it.
+
+    ``learned`` has word and freq and is a short list (the best new words of a corpus), so its lines are
+    numbered in one task. A new line is the word, the tag 'nw' and the frequency, separated by tabs.
+    """
+    new = learned.join(known_words(lines), "word", "left_anti")
+    last = lines.agg(F.max("line_no")).first()[0] or 0
+    added = new.select(
+        (F.lit(last) + F.row_number().over(Window.orderBy("word"))).cast("bigint").alias("line_no"),
+        F.concat_ws("\t", "word", F.lit("nw"), F.col("freq").cast("string")).alias("line"),
+        F.lit(True).alias("added"),
+    )
+    return lines.select("line_no", "line", F.lit(False).alias("added")).unionByName(added)
+
+
 def ambiguity_rules(lines: DataFrame) -> DataFrame:
     """line_no, phrase, parts: alternating word and tag fields; the phrase joins the words.
 

@@ -120,3 +120,34 @@ def graph_nodes(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         F.coalesce("out_edges", F.lit(0)).cast("bigint").alias("out_edges"),
         F.coalesce("in_edges", F.lit(0)).cast("bigint").alias("in_edges"),
     )
+
+
+def rank_words(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-5, rounds: int = 10) -> DataFrame:
+    """word_id, word, is_seed, score: the words of a graph by the weight that reaches them from the seeds.
+
+    A walker starts at a seed, chosen by its ``weight``, and follows a random edge with
+    probability ``damping``, else starts again, as it does at a word without edges. The score is
+    the share of its time that it spends at a word. Up to a factor these shares are
+    ``x = w + damping * A x``, which is summed up step by step until no word's score grows by
+    more than ``tolerance`` of itself in a step. Every ``rounds`` steps are one job.
+    """
+    nodes = cut_lineage(graph_nodes(edges, seeds))
+    degrees = nodes.select(F.col("word").alias("src"), "out_edges")
+    steps = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")).join(degrees, "src").select(
+        F.col("src").alias("word"), "dst", (F.lit(damping) * F.col("n") / F.col("out_edges")).alias("share")
+    )
+    steps = cut_lineage(steps)
+    start = seeds.groupBy("word").agg(F.sum("weight").cast("double").alias("x"))
+    start = cut_lineage(nodes.select("word").join(start, "word", "left").select("word", F.coalesce("x", F.lit(0.0)).alias("x")))
+    x, growth = start, None
+    while growth is None or growth > tolerance:
+        for _ in range(rounds):
+            before = x
+            passed = x.join(steps, "word").select(F.col("dst").alias("word"), (F.col("x") * F.col("share")).alias("x"))
+            x = start.unionByName(passed).groupBy("word").agg(F.sum("x").alias("x"))
+        both = cut_lineage(x.join(before.withColumnRenamed("x", "y"), "word"))
+        # A word that no seed reaches yet has no score to compare with.
+        growth = both.agg(F.max(F.when(F.col("x") > 0, 1 - F.col("y") / F.col("x")))).first()[0] or 0.0
+        x = both.select("word", "x")
+    total = x.agg(F.sum("x")).first()[0]
+    return nodes.join(x, "word").select("word_id", "word", "is_seed", (F.col("x") / F.lit(total)).alias("score"))

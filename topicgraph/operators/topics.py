@@ -127,3 +127,15 @@ def rising_topics(log: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(
         "day", F.col("rank").cast("int").alias("rank"), "topic", "weight", "prev_weight", "growth"
     )
+
+
+def topic_articles(log: DataFrame, tokens: DataFrame, dated: DataFrame) -> DataFrame:
+    """day, topic, doc_id, mentions: the articles of a day that have one of the day's topics among their tokens.
+
+    ``tokens`` has the token list of each doc_id and ``dated`` its day. Tokens are counted per
+    article before they meet the topics.
+    """
+    words = tokens.join(dated.select("doc_id", "day"), "doc_id").select("day", "doc_id", F.explode("tokens").alias("topic"))
+    counts = words.groupBy("day", "doc_id", "topic").agg(F.count(F.lit(1)).alias("mentions"))
+    topics = parse_topics(log).select("day", "topic").distinct()
+    return counts.join(topics, ["day", "topic"]).select("day", "topic", "doc_id", "mentions")

@@ -24,6 +24,7 @@ from topicgraph.operators import keywords as K
 from topicgraph.operators import neighbours as N
 from topicgraph.operators import newwords as NW
 from topicgraph.operators import ranking as R
+from topicgraph.operators import related as RA
 from topicgraph.operators import segment as SG
 from topicgraph.operators import topics as T
 from topicgraph.operators import vectors as V
@@ -140,6 +141,14 @@ def graph_nodes(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, fanout
     return G.graph_nodes(edges, seeds)
 
 
+def topic_word_ranking(
+    spark: SparkSession, folder: str, day: str = DEFAULT_DAY, damping: float = 0.85, fanouts=DEFAULT_FANOUTS
+) -> DataFrame:
+    """The words of the day's graph by the weight that its often mentioned topics pass along the edges."""
+    seeds = _seeds(spark, folder, day)
+    return G.rank_words(G.topic_graph(seeds, S.word_vectors(spark, folder), fanouts), seeds, damping)
+
+
 # ---------------------------------------------------------------- dictionaries
 
 def dictionary_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,6 +179,21 @@ def known_words(spark: SparkSession, folder: str) -> DataFrame:
     return D.known_words(S.known_word_lines(spark, folder))
 
 
+def dictionary_files(spark: SparkSession, files: str) -> DataFrame:
+    """The entries of all dictionary files below the folder ``files``; skipped lines are counted per file and logged."""
+    lines = FS.read_dictionary_files(spark, files)
+    _log_rejects(lines.where(F.col("dict_name") != "newwords.dic").withColumn("layer", F.lit(0)))
+    return D.dictionary_files(lines)
+
+
+def known_word_update(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The next known new-word list, with the words learned from the articles, also written as a text file."""
+    learned = _learned_dictionary(spark, folder).where(F.col("origin") == "learned")
+    lines = cut_lineage(D.extended_known_words(S.known_word_lines(spark, folder), learned))
+    FO.write_lines(lines, path or work_path(spark, "known_words"))
+    return lines
+
+
 def ambiguity_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Forced-split rules: the phrase and its (word, tag) parts per rule line."""
     return D.ambiguity_rules(S.ambiguity_lines(spark, folder))
@@ -318,6 +342,36 @@ def tagged_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return SG.token_tags(toks, learned)
 
 
+def _default_segmentation_with_rules(spark: SparkSession, folder: str, learned: DataFrame) -> DataFrame:
+    rules = D.ambiguity_rules(S.split_rule_lines(spark, folder))
+    return SG.segment(_article_docs(spark, folder), learned, "precise", rules=rules)
+
+
+def segment_rules_precise(spark: SparkSession, folder: str) -> DataFrame:
+    """The default segmentation with listed phrases cut into their rule parts first."""
+    toks = _default_segmentation_with_rules(spark, folder, _learned_dictionary(spark, folder))
+    return toks.select("doc_id", "pos", "word")
+
+
+def tagged_rule_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens with part-of-speech tags under forced splits, whose own tags go before the dictionary's."""
+    learned = _learned_dictionary(spark, folder)
+    return SG.token_tags(_default_segmentation_with_rules(spark, folder, learned), learned)
+
+
+def topic_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and topic, the articles of the day that mention the topic, with how often."""
+    dated = _dated_docs(spark, folder)
+    tokens = SG.token_lists(dated, _learned_dictionary(spark, folder), "precise")
+    return T.topic_articles(S.topic_log(spark, folder), tokens, dated)
+
+
+def related_articles(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The five most similar other articles of every article, by the mean of its words' vectors."""
+    tokens = SG.token_lists(_article_docs(spark, folder), _learned_dictionary(spark, folder), "precise")
+    return RA.related_documents(tokens, S.word_vectors(spark, folder), k)
+
+
 def training_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, tokens: one sentence per training-grade article."""
     return TR.training_sentences(S.articles(spark, folder), S.lexicon_lines(spark, folder),
@@ -469,6 +523,15 @@ def train_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return V.model_vectors(model)
 
 
+def full_corpus_vectors(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Vectors trained on all crawled files, the line corpus with its ready-made words, and the articles; saved as a model."""
+    files = S.crawl_files(spark, folder).unionByName(S.crawl_texts(spark, folder))
+    # Word2Vec cuts sentences at 1,000 words anyway, so the ready-made words need not be one row.
+    words = C.short_lines(S.corpus_lines(spark, folder)).withColumn("part", F.floor(F.col("line_id") / 1000))
+    corpus = _corpus_sentences(spark, folder, files).select("tokens").unionByName(_word_sentences(words, "part").select("tokens"))
+    return V.train_or_load(corpus, path or work_path(spark, "model"), True)
+
+
 def id_range_vectors(
     spark: SparkSession, folder: str, low: int = 4_120_000, high: int = 4_128_693, path: str | None = None
 ) -> DataFrame:

@@ -19,6 +19,8 @@ SCHEMAS = {
     "lexicon_lines": "dict_name string, layer int, line_no bigint, line string",
     "known_word_lines": "line_no bigint, line string",
     "ambiguity_lines": "line_no bigint, line string",
+    "split_rule_lines": "line_no bigint, line string",
+    "crawl_texts": "path string, modified_time timestamp_ntz, content string",
     "word_vectors": "word string, vector array<float>",
 }
 
@@ -64,10 +66,13 @@ def ambiguity_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ambiguity_lines")
 
 
-def word_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "word_vectors")
+def split_rule_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "split_rule_lines")
+
 
+def crawl_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "crawl_texts")
 
-def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
-    """Rows equal in ``key`` are copies: keep one per key (a shuffle on the key only)."""
-    return df.dropDuplicates([key])
+
+def word_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "word_vectors")
