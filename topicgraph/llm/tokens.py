@@ -9,7 +9,6 @@ document, so any document can be decoded by itself from its own symbols.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -21,8 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from topicgraph.llm.words import text_slices
+from topicgraph.llm.words import text_slices, utf8
 
 FILE_SCHEMA = """shard int, block int, doc_ids array<bigint>, n_tokens array<int>, n_symbols array<int>,
     base int, rules binary, lengths binary, symbols binary"""
@@ -32,13 +32,15 @@ ROUNDS = 4
 #: Distinct word stems of which the ids are kept.
 PIECES = 1_000_000
 SLICE_BYTES = 8 << 20
+#: ASCII punctuation that is a token of its own after a letter or digit: all but the apostrophe.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class Encoder:
     """Encodes texts by their distinct words, for BPE tokenizers whose tokens never cross white space
-    and mark the end of a word.
+    and mark the end of a word, and that merge the lower-case ASCII letters of a word as they are.
 
-    A word is a stem and the full stops and commas after it, which are tokens of their own. The ids
+    A word is a stem and the punctuation after it, which never shares a token with it. The ids
     of stems met before are kept in flat arrays: ``names[k]`` has ``ids[ends[k]:ends[k + 1]]``.
     """
 
@@ -47,35 +49,47 @@ class Encoder:
         self.base = self.tokenizer.get_vocab_size()
         suffix = self.tokenizer.model.end_of_word_suffix
         self.closes = np.array([(self.tokenizer.id_to_token(i) or "").endswith(suffix) for i in range(self.base)])
-        special = [re.escape(str(t.content)) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = f"(?i){'|'.join(special)}" if special else "$^"
+        self.special = [str(t.content).lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # For words of ASCII letters, which need no normalization.
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = WhitespaceSplit()
         self._forget()
 
     def _forget(self) -> None:
         self.names, self.ids, self.ends = pa.array([], pa.string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
 
-    def _encode_batch(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    @staticmethod
+    def _encode_words(tokenizer: Tokenizer, words: pa.Array, together: int = 1) -> Iterator[list[int]]:
+        names = words.to_pylist()
+        texts = [" ".join(names[k : k + together]) for k in range(0, len(names), together)]
+        return (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
     def _split(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
         """The stems of words, in lower case where that changes no id, and what follows each."""
-        plain = pc.invert(pc.match_substring_regex(words, self.special))
-        cut = pc.and_(plain, pc.match_substring_regex(words, r"[\pL\pN][.,]+$"))
-        stems = pc.if_else(cut, pc.ascii_rtrim(words, ".,"), words)
-        tails = pc.if_else(cut, pc.replace_substring_regex(words, r"^.*[^.,]", ""), "")
-        return pc.if_else(plain, pc.ascii_lower(stems), stems), tails
+        lower = pc.ascii_lower(words)
+        plain = pa.array(np.ones(len(words), bool))
+        for token in self.special:
+            plain = pc.and_(plain, pc.invert(pc.match_substring(lower, token)))
+        stems = pc.ascii_rtrim(lower, MARKS)
+        cut = pc.and_(pc.and_(plain, pc.not_equal(stems, lower)), pc.match_substring_regex(stems, r"[\pL\pN]$"))
+        raw, at = utf8(lower)
+        length = pc.binary_length(stems).to_numpy()
+        size = np.where(cut.to_numpy(zero_copy_only=False), np.diff(at) - length, 0)
+        places = np.r_[0, np.cumsum(size)].astype(np.int32)
+        tails = pa.StringArray.from_buffers(len(words), pa.py_buffer(places), pa.py_buffer(gather(raw, at[:-1] + length, size)))
+        return pc.if_else(cut, stems, pc.if_else(plain, lower, words)), tails
 
     def _learn(self, pieces: pa.Array) -> pa.Array:
         """Encode and keep ``pieces``; returns them in the order in which they are kept."""
         # A string of letters is one word to the tokenizer, so many can be encoded together and told apart by their ends.
-        letters = pc.match_substring_regex(pieces, r"^\pL+$")
-        plain, odd = pieces.filter(letters), pieces.filter(pc.invert(letters))
-        names = plain.to_pylist()
-        together = self._encode_batch([" ".join(names[k : k + 20]) for k in range(0, len(names), 20)])
+        ascii_, letters = pc.ascii_is_alpha(pieces), pc.utf8_is_alpha(pieces)
+        easy, plain = pieces.filter(ascii_), pieces.filter(pc.and_not(letters, ascii_))
+        odd = pieces.filter(pc.invert(letters))
+        together = chain(self._encode_words(self.merges, easy, 50), self._encode_words(self.tokenizer, plain, 20))
         ids = np.fromiter(chain.from_iterable(together), np.uint32)
-        each = self._encode_batch(odd.to_pylist())
+        each = list(self._encode_words(self.tokenizer, odd))
         sizes = np.r_[np.diff(np.r_[0, np.flatnonzero(self.closes[ids]) + 1]), np.fromiter(map(len, each), np.int64)]
-        kept = pa.concat_arrays([plain, odd])
+        kept = pa.concat_arrays([easy, plain, odd])
         self.names = pa.concat_arrays([self.names, kept])
         self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum(sizes)].astype(np.int64)
         self.ids = np.r_[self.ids, ids, np.fromiter(chain.from_iterable(each), np.uint32)]
@@ -122,8 +136,10 @@ def compress(ids: np.ndarray, last: np.ndarray, base: int, rules: int = RULES) -
     symbols, last, made = ids.astype(np.uint32), last.copy(), []
     count = 0
     while count < rules and len(symbols) > 1:
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        pairs = (symbols[:-1] << np.uint32(16) | symbols[1:]) if base + rules <= 1 << 16 else pairs
+        if base + rules <= 1 << 16:
+            pairs = symbols[:-1] << np.uint32(16) | symbols[1:]
+        else:
+            pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         inside = ~last[:-1]
         ordered = np.sort(pairs[inside])
         new = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(ordered) else np.empty(0, np.int64)
@@ -135,9 +151,11 @@ def compress(ids: np.ndarray, last: np.ndarray, base: int, rules: int = RULES) -
         chosen = ordered[new[good]]
         rank = _ranks(pairs, chosen)
         rank[~inside] = 0
-        take = (rank > np.r_[0, rank[:-1]]) & (rank >= np.r_[rank[1:], 0])
+        take = rank > 0
+        take[1:] &= rank[1:] > rank[:-1]
+        take[:-1] &= rank[:-1] >= rank[1:]
         at = np.flatnonzero(take)
-        symbols[at] = base + count + len(chosen) - rank[at]
+        symbols[at] = base + count + len(chosen) - rank[at].astype(np.int64)
         last[at] = last[at + 1]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
@@ -152,11 +170,13 @@ def compress(ids: np.ndarray, last: np.ndarray, base: int, rules: int = RULES) -
 
 def _ranks(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """len(chosen) for the first chosen pair, 1 for the last, 0 for every other pair."""
-    bits = 20
-    mixed = lambda x: (x.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int32)
-    slot = np.zeros(1 << bits, np.int32)
+    bits = 18
+    width = 8 * pairs.itemsize
+    factor = pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - width) | 1)
+    mixed = lambda x: x * factor >> pairs.dtype.type(width - bits)
+    slot = np.zeros(1 << bits, np.min_scalar_type(len(chosen)))
     places = mixed(chosen)
-    slot[places[::-1]] = np.arange(1, len(chosen) + 1, dtype=np.int32)
+    slot[places[::-1]] = np.arange(1, len(chosen) + 1)
     found = slot[mixed(pairs)]
     value = np.r_[chosen[:1], chosen[::-1]]
     found[value[found] != pairs] = 0
