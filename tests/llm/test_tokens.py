@@ -28,7 +28,7 @@ def test_compressed_ids_decode_whole_and_by_document(base):
 
 
 ODD = [None, "", " ", "a", "Hello, World... it's 'Sat' x'S 42,000.5 (é). naïve Ünï, ΑΣ. ΑΣ", "A<|endoftext|>b, <|startoftext|>",
-       "<|STARTOFTEXT|>.", "...,", "漢字，文。 ok.", "é. ́x a b c.", "x" * 50_000, "word " * 50_000, ").", "\x00 \x1f\x0b\x0c q"]
+       "<|STARTOFTEXT|>.", "...,", "漢字，文。 ok.", "é. ́x a b c.", "x" * 50_000, "word " * 50_000, ").", "rest*** a$$b$$ dogs'. it's!! naïve?! x=\u0338 y!\u0338. 漢字!! 5% …. a…. <|x", "\x00 \x1f\x0b\x0c q"]
 
 
 def test_words_encode_as_in_their_text():
