@@ -16,7 +16,7 @@ from topicgraph.session import work_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of which one language makes up half of the words or more."""
+    """Documents for which a language is found."""
     return languages.documents_in_a_language(docs, languages.learn(docs))
 
 

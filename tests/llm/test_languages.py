@@ -37,6 +37,14 @@ def test_shares_of_mixed_texts(spark, model, top):
     assert L.identify(docs.limit(0), model).count() == 0
 
 
+def test_texts_in_balanced_languages_stay(spark, model):
+    rng = random.Random(3)
+    text = "\n".join(made_up(rng, lang, 100) for lang in SYLLABLES)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert L.identify(docs, model).first().score < 0.5
+    assert L.documents_in_a_language(docs, model).count() == 1
+
+
 def test_no_labelled_rows(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert L.identify(docs, L.learn(docs)).first().lang_pred == "und"

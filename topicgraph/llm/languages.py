@@ -185,7 +185,7 @@ def _with_letters(texts: pa.Array, words: Words) -> list[bool]:
     return [s and (bool(a) or letter.search(texts[k].as_py()) is not None) for k, (s, a) in enumerate(zip(some, ascii_, strict=True))]
 
 
-def documents_in_a_language(docs: DataFrame, model: tuple[list[str], np.ndarray], least: float = 0.5) -> DataFrame:
-    """``docs`` without texts that have no letter or of which no language makes up ``least`` of the words."""
+def documents_in_a_language(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
+    """``docs`` without the texts for which no language is found. A text in several languages stays."""
     found = identify(docs.withColumn("_kept", F.struct("*")), model)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("_kept.*")
+    return found.where(F.col("lang_pred") != UNKNOWN).select("_kept.*")
