@@ -59,6 +59,14 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, texts):
     assert set(kept[0].asDict()) == {"doc_id", "text", "fingerprint"}
 
 
+def test_every_group_keeps_a_document(spark):
+    """Of unrelated texts none is lost, whether they share a doc_id or have none."""
+    unrelated = [" ".join(f"{letter}{i}" for i in range(60)) for letter in "abcd"]
+    rows = [(None, unrelated[0]), (None, unrelated[0]), (None, unrelated[1]), (5, unrelated[1]), (7, unrelated[2]), (7, unrelated[3]), (7, unrelated[3])]
+    kept = simhash.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == list(zip(unrelated, [None, 5, 7, 7], strict=True))
+
+
 def test_dense_fingerprints_and_split_buckets(spark):
     rng = np.random.default_rng(1)
     keys = set()

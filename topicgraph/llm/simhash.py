@@ -53,8 +53,8 @@ def fingerprint_column(texts: pa.Array, shingle: int) -> np.ndarray:
     return out
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """(doc_id, fingerprint as a signed 64-bit number) of every row.
+def fingerprints(docs: DataFrame, shingle: int = 4, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """(doc_id, fingerprint as a signed 64-bit number) of every row; ``keep`` names the whole-number columns kept.
 
     Words are split at ASCII white space after A-Z are lower-cased; a text of fewer words
     than a shingle is one shingle, and one without words has fingerprint 0.
@@ -63,9 +63,9 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             marks = fingerprint_column(part.column("text"), shingle).view(np.int64)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(marks)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*map(part.column, keep), pa.array(marks)], [*keep, "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, fingerprint bigint")
+    return docs.select(*keep, "text").mapInArrow(run, ", ".join(f"{name} bigint" for name in [*keep, "fingerprint"]))
 
 
 def close_pairs(keys: np.ndarray, shared: int, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -182,7 +182,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 def distinct_documents(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one with the smallest doc_id.
 
-    Of rows with the same doc_id one stays; rows without doc_id are left out.
+    Documents without doc_id come last in that order, and those with the same doc_id are ordered
+    by a hash of their text. So every group keeps one, and repeated rows count once.
     """
-    kept = near_duplicates(docs, shingle, distance).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    docs = docs.withColumn("_text_hash", F.xxhash64("text"))
+    prints = cut_lineage(fingerprints(docs, shingle, ("doc_id", "_text_hash")))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_text_hash")
+    nodes = cut_lineage(prints.groupBy("fingerprint").agg(F.min(place).alias("first")).withColumn("node", F.col("fingerprint")))
+    named = components(fingerprint_links(nodes.select("node", "fingerprint"), distance))
+    group = F.coalesce("component", "node").alias("group")
+    kept = nodes.join(named, "node", "left").groupBy(group).agg(F.min("first").alias("first")).select("first.*").alias("kept")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("docs._text_hash") == F.col("kept._text_hash"))
+    return docs.alias("docs").join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
