@@ -45,6 +45,16 @@ def test_texts_in_balanced_languages_stay(spark, model):
     assert L.documents_in_a_language(docs, model).count() == 1
 
 
+@pytest.mark.parametrize("top", [1, 2])
+def test_a_small_part_in_another_language_is_found(spark, model, top):
+    rng = random.Random(4)
+    text = " ".join(made_up(rng, lang, words) for lang, words in (("aa", 200), ("cc", 150), ("bb", 50)))
+    docs = spark.createDataFrame([(1, text), (2, made_up(rng, "bb", 40)), (3, "")], "doc_id long, text string")
+    few, every = ([r.languages for r in L.identify(docs, model, top=n).orderBy("doc_id").collect()] for n in (top, 8))
+    assert set(few[0]) == {"aa", "bb", "cc"} and few[0]["bb"] == pytest.approx(0.125, abs=0.04)
+    assert few[0] == pytest.approx(every[0]) and set(few[1]) == {"bb"} and few[2] == {}
+
+
 def test_no_labelled_rows(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert L.identify(docs, L.learn(docs)).first().lang_pred == "und"

@@ -132,8 +132,8 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], penalty: floa
 
     Only ``text`` is looked at. A null text and one without any letter are ``und`` with score 0,
     as is every text if the model knows no language. A text is first compared with all languages;
-    the ``top`` most likely ones go into the mixture. Columns of ``docs`` with the new names are
-    replaced.
+    the ``top`` most likely ones go into the mixture, and with them each one that is the most likely
+    for any of its words. Columns of ``docs`` with the new names are replaced.
     """
     names, table = model
     shared = docs.sparkSession.sparkContext.broadcast(table)
@@ -167,11 +167,25 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], penalty: floa
 
 
 def _in_groups(scores: np.ndarray, first: np.ndarray, penalty: float, top: int) -> np.ndarray:
-    """Mixtures of the ``top`` languages of each text that explain it best alone."""
-    out = np.zeros((len(first) - 1, scores.shape[1]))
-    alone = np.argsort(-_sums(scores, first), axis=1)[:, :top]
-    row = np.repeat(np.arange(len(out)), np.diff(first))
-    out[np.arange(len(out))[:, None], alone] = mixtures(np.take_along_axis(scores, alone[row], axis=1), first, penalty)
+    """Mixtures of the ``top`` languages of each text that explain it best alone and of every language
+    that explains one of its words best.
+
+    Texts with about as many candidates are worked on together, filled up with their next best languages.
+    """
+    texts, languages = len(first) - 1, scores.shape[1]
+    n = np.diff(first)
+    row = np.repeat(np.arange(texts), n)
+    rank = np.argsort(np.argsort(-_sums(scores, first), axis=1), axis=1)
+    wanted = rank < top
+    wanted[row, scores.argmax(axis=1)] = True
+    order = np.argsort(np.where(wanted, rank, rank + languages), axis=1)
+    width = np.minimum(languages, 1 << np.ceil(np.log2(wanted.sum(axis=1))).astype(np.int64))
+    out = np.zeros((texts, languages))
+    for size in np.unique(width):
+        mine = np.flatnonzero(width == size)
+        chosen = order[mine, :size]
+        picked = np.take_along_axis(scores[width[row] == size], np.repeat(chosen, n[mine], axis=0), axis=1)
+        out[mine[:, None], chosen] = mixtures(picked, np.r_[0, np.cumsum(n[mine])], penalty)
     return out
 
 
