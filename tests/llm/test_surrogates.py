@@ -39,6 +39,15 @@ def test_distinct_entities_stay_distinct():
     assert len({S.surrogate("phone", p, KEY) for p in phones}) == len(phones)
 
 
+def test_a_phone_number_has_one_surrogate_in_all_formats():
+    digits = lambda number: re.sub(r"\D", "", S.surrogate("phone", number, KEY))
+    assert len({digits(n) for n in ("+1 (017) 555-7713", "+10175557713", "+1 017.555.7713", "+1-017-555-7713")}) == 1
+    german = {digits(n).removeprefix("00").removeprefix("49").lstrip("0") for n in ("+49 30 1234567", "+49 (0)30 1234567", "0049301234567", "030/1234567")}
+    assert len(german) == 1 and S.surrogate("phone", "+49 30 1234567", KEY).startswith("+49 ")
+    numbers = [f"+{code}{n}" for code in (1, 49, 353) for n in range(10_000, 10_900)]
+    assert len({digits(n) for n in numbers}) == len(numbers)
+
+
 def test_texts(spark):
     text = 'Write to the.9@mail1.example.com or 10.0.0.7, call +1 (017) 555-7713!! token = "' + "a9" * 20 + '" 9807915762804490 Emma Stone 4.0.'
     texts = [text, "é " + text.upper(), None, "", "nothing 42 here, 3.5 or 1.2.3", "w " * 200_000 + "1.2.3.4."]

@@ -38,6 +38,8 @@ PATTERNS = {
     "name": r"\b(?:" + "|".join(NAMES) + r")\b(?= [^\W\d_a-z])",
 }
 FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()).replace(r"([ -]?)", "(?P<gap>[ -]?)").replace(r"\1", "(?P=gap)"))
+#: The calling codes of one and two digits; all others have three. None begins with another one.
+CALLING_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 DIGITS, HEX, LETTERS = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -90,6 +92,27 @@ def _spelled(text: str, alphabets: list[str], key: bytes, like: Callable[[str],
             return found
 
 
+def _phone(text: str, key: bytes) -> str:
+    """The surrogate of a phone number: the digits after its country code and leading zeros are permuted.
+
+    Signs play no part in it, nor does a country code or zero before the number, so all ways to
+    write a number get the same new digits.
+    """
+    digits = re.sub(r"\D", "", text)
+    fixed = 0
+    if text.startswith(("+", "00")):
+        fixed = CALLING_CODE.match(digits, 0 if text[0] == "+" else 2).end()
+    elif re.match(r"1[ .(-]", text):
+        fixed = 1
+    number = digits[fixed:].lstrip("0")
+    if not number:
+        return text
+    least = 10 ** (len(number) - 1)
+    new = str(least + next_in_cycle(int(number) - least, 9 * least, key))
+    out = iter(digits[: len(digits) - len(number)] + new)
+    return "".join(next(out) if c in DIGITS else c for c in text)
+
+
 def surrogate(kind: str, entity: str, key: bytes) -> str:
     """What ``entity`` is replaced by. It depends on nothing but the arguments.
 
@@ -112,10 +135,10 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
     if kind == "secret":
         out = _spelled(low, [HEX] * len(low), key)
         return out.upper() if entity.upper() == entity else out
-    if kind in ("card", "phone"):
-        fixed = re.match(r"\+\d{1,3}", low).end() if kind == "phone" else 0
-        kinds = [DIGITS if c.isdigit() and i >= fixed else "" for i, c in enumerate(low)]
-        return _spelled(low, kinds, key, lambda s: kind == "card" and _luhn(re.sub(r"\D", "", s)))
+    if kind == "phone":
+        return _phone(low, key)
+    if kind == "card":
+        return _spelled(low, [DIGITS if c in DIGITS else "" for c in low], key, lambda s: _luhn(re.sub(r"\D", "", s)))
     end = low.rindex(".")
     kinds = [DIGITS if c in DIGITS else LETTERS if c in LETTERS else _alphabet(c) for c in low[:end]]
     out = _spelled(low, kinds + [""] * (len(low) - end), key)
