@@ -1,5 +1,6 @@
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,26 @@ def test_compressed_ids_decode_whole_and_by_document(base):
     assert (third == ids[bounds[2] : bounds[3]]).all()
 
 
+def test_pairs_are_replaced_until_none_is_frequent():
+    """Long copies end up as few symbols, and no two symbols of a document follow each other 8 times."""
+    rng = np.random.default_rng(5)
+    passage = rng.integers(0, 1000, 900)
+    parts = [np.r_[rng.integers(0, 1000, int(rng.integers(1, 60))), passage, 7] for _ in range(40)]
+    ids, last = np.concatenate(parts).astype(np.uint32), np.zeros(sum(map(len, parts)), bool)
+    last[np.cumsum([len(p) for p in parts]) - 1] = True
+    rules, symbols, ends = T.compress(ids, last, 1000)
+    lengths = T.expansion_lengths(rules, 1000)
+    assert lengths.max() >= 450 and (T.decode(symbols, rules, lengths, 1000) == ids).all()
+    pairs = Counter()
+    for part in np.split(symbols, ends[:-1]):
+        pairs.update(zip(part[:-1].tolist(), part[1:].tolist(), strict=True))
+    assert max(pairs.values()) < 8
+    # A run of one id: a symbol can't overlap itself.
+    run = np.full(1001, 3, np.uint32)
+    rules, symbols, _ = T.compress(run, np.arange(1001) == 1000, 10)
+    assert len(symbols) < 40 and (T.decode(symbols, rules, T.expansion_lengths(rules, 10), 10) == run).all()
+
+
 ODD = [None, "", " ", "a", "Hello, World... it's 'Sat' x'S 42,000.5 (é). naïve Ünï, ΑΣ. ΑΣ", "A<|endoftext|>b, <|startoftext|>",
        "<|STARTOFTEXT|>.", "...,", "漢字，文。 ok.", "é. ́x a b c.", "x" * 50_000, "word " * 50_000, ").", "rest*** a$$b$$ dogs'. it's!! naïve?! x=\u0338 y!\u0338. 漢字!! 5% …. a…. <|x", "\x00 \x1f\x0b\x0c q"]
 

@@ -26,11 +26,10 @@ from topicgraph.llm.words import text_slices, utf8
 
 FILE_SCHEMA = """shard int, block int, doc_ids array<bigint>, n_tokens array<int>, n_symbols array<int>,
     base int, rules binary, lengths binary, symbols binary"""
-RULES = 16_000
+#: A pair of symbols is frequent if a block has it so many times.
 LEAST_COUNT = 8
-ROUNDS = 4
-#: Distinct word stems of which the ids are kept.
-PIECES = 1_000_000
+#: Distinct word stems of which the ids are kept, about 40 bytes each.
+PIECES = 500_000
 SLICE_BYTES = 8 << 20
 #: ASCII punctuation that is a token of its own after a letter or digit: all but the apostrophe.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -53,10 +52,12 @@ class Encoder:
         # For words of ASCII letters, which need no normalization.
         self.merges = Tokenizer(self.tokenizer.model)
         self.merges.pre_tokenizer = WhitespaceSplit()
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the stems kept and give their memory back to the system."""
         self.names, self.ids, self.ends = pa.array([], pa.string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+        pa.default_memory_pool().release_unused()
 
     @staticmethod
     def _encode_words(tokenizer: Tokenizer, words: pa.Array, together: int = 1) -> Iterator[list[int]]:
@@ -101,7 +102,7 @@ class Encoder:
         flat = words.flatten().dictionary_encode()
         parts = pa.concat_arrays(self._split(flat.dictionary)).dictionary_encode()
         if len(self.names) > PIECES:
-            self._forget()
+            self.forget()
         known, before = pc.index_in(parts.dictionary, self.names), len(self.names)
         learned = self._learn(parts.dictionary.filter(known.is_null()))
         places = pc.coalesce(known, pc.add(pc.index_in(parts.dictionary, learned), pa.scalar(before, pa.int32())))
@@ -126,82 +127,105 @@ def gather(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarra
     return values[np.cumsum(at)]
 
 
-def compress(ids: np.ndarray, last: np.ndarray, base: int, rules: int = RULES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, last: np.ndarray, base: int, least: int = LEAST_COUNT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: (rules, symbols, ends). Rule k stands for symbol ``base + k``; ``last`` marks each document's
     last id and ``ends`` are the ends of the documents in the symbols.
 
-    A round replaces the most frequent pairs together, a share of the rules at a time. Where two
-    of them overlap, the more frequent one is taken.
+    Goes on until no pair occurs ``least`` times. All pairs that reach a limit are replaced together,
+    and the limit is halved when there are none left; where two of them overlap, the more frequent one
+    is taken. The symbols are a linked list. A pair only loses occurrences after the round in which
+    its newer symbol was made, so it is counted again only once the limit has come down to its last count.
     """
-    symbols, last, made = ids.astype(np.uint32), last.copy(), []
-    count = 0
-    while count < rules and len(symbols) > 1:
-        if base + rules <= 1 << 16:
-            pairs = symbols[:-1] << np.uint32(16) | symbols[1:]
-        else:
-            pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        inside = ~last[:-1]
-        ordered = np.sort(pairs[inside])
-        new = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(ordered) else np.empty(0, np.int64)
-        many = np.diff(np.r_[new, len(ordered)])
-        good = np.flatnonzero(many >= LEAST_COUNT)
-        if not len(good):
-            break
-        good = good[np.argsort(-many[good], kind="stable")][: min(rules - count, rules // ROUNDS)]
-        chosen = ordered[new[good]]
-        rank = _ranks(pairs, chosen)
-        rank[~inside] = 0
-        take = rank > 0
-        take[1:] &= rank[1:] > rank[:-1]
-        take[:-1] &= rank[:-1] >= rank[1:]
-        at = np.flatnonzero(take)
-        symbols[at] = base + count + len(chosen) - rank[at].astype(np.int64)
-        last[at] = last[at + 1]
-        keep = np.ones(len(symbols), bool)
-        keep[at + 1] = False
-        symbols, last = symbols[keep], last[keep]
-        shift = np.uint64(16 if chosen.dtype == np.uint32 else 32)
-        chosen = chosen.astype(np.uint64)
-        made.append(np.stack([chosen >> shift, chosen & np.uint64((1 << int(shift)) - 1)], axis=1))
+    n = len(ids)
+    symbol, after, before = np.r_[ids, 0].astype(np.uint32), np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
+    after[:n][last] = n
+    before[0], before[1:n][last[:-1]] = n, n
+    new = np.iinfo(np.int32).max
+    alive, bound = np.ones(n, bool), np.where(after[:n] < n, new, 0).astype(np.int32)
+    rank, made, count, limit = np.zeros(n + 1, np.uint64), [], 0, new
+    while True:
+        at = np.flatnonzero(bound >= limit)
+        if len(at):
+            pairs = symbol[at].astype(np.uint64) << np.uint64(32) | symbol[after[at]]
+            bits = max(int(len(at)).bit_length() + 1, 8)
+            slot = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
+            # A slot may hold several pairs, so its count is an upper bound.
+            bound[at] = many = np.bincount(slot, minlength=1 << bits)[slot]
+        some = many >= limit if len(at) else np.zeros(0, bool)
+        if not some.any():
+            highest = int(bound.max(initial=0))
+            if highest < least:
+                break
+            limit = max(min(limit, highest + 1) // 2, least)
+            continue
+        at = at[some]
+        chosen, inverse, times = np.unique(pairs[some], return_inverse=True, return_counts=True)
+        bound[at] = times[inverse]
+        good = times >= limit
+        if not good.any():
+            continue
+        order = np.cumsum(good) - 1
+        at, which = at[good[inverse]], order[inverse[good[inverse]]]
+        chosen, times = chosen[good], times[good]
+        place = np.empty(len(chosen), np.int64)
+        place[np.argsort(-times, kind="stable")] = np.arange(len(chosen), 0, -1)
+        # Equal pairs that overlap, as in a run of one id, are told apart by a hash of their position.
+        spread = at.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+        weight, taken = place[which].astype(np.uint64) << np.uint64(32) | spread | np.uint64(1), []
+        while len(at):
+            rank[at] = weight
+            best = (weight > rank[before[at]]) & (weight > rank[after[at]])
+            first, second = at[best], after[at[best]]
+            taken.append((first, which[best]))
+            rank[at] = 0
+            rank[first] = rank[second] = 1
+            free = (rank[at] == 0) & (rank[after[at]] == 0)
+            rank[first] = rank[second] = 0
+            at, which, weight = at[free], which[free], weight[free]
+        first, which = (np.concatenate(x) for x in zip(*taken, strict=True))
+        second = after[first]
+        alive[second], bound[second] = False, 0
+        symbol[first] = base + count + which
+        after[first] = after[second]
+        before[after[first]] = first
+        before[n] = n
+        prior = before[first]
+        bound[prior[prior < n]] = new
+        bound[first] = np.where(after[first] < n, new, 0)
+        made.append(np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1))
         count += len(chosen)
     grammar = np.concatenate(made).astype(np.uint32) if made else np.empty((0, 2), np.uint32)
-    return grammar, symbols, np.flatnonzero(last) + 1
+    return grammar, symbol[:n][alive], np.flatnonzero(after[:n][alive] == n) + 1
 
 
-def _ranks(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """len(chosen) for the first chosen pair, 1 for the last, 0 for every other pair."""
-    bits = 18
-    width = 8 * pairs.itemsize
-    factor = pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - width) | 1)
-    mixed = lambda x: x * factor >> pairs.dtype.type(width - bits)
-    slot = np.zeros(1 << bits, np.min_scalar_type(len(chosen)))
-    places = mixed(chosen)
-    slot[places[::-1]] = np.arange(1, len(chosen) + 1)
-    found = slot[mixed(pairs)]
-    value = np.r_[chosen[:1], chosen[::-1]]
-    found[value[found] != pairs] = 0
-    return found
+def _rounds(rules: np.ndarray, base: int) -> Iterator[slice]:
+    """Runs of rules that only use symbols from before the run."""
+    newest, start = rules.max(axis=1, initial=0).astype(np.int64) - base, 0
+    while start < len(rules):
+        later = newest[start:] >= start
+        end = start + int(np.argmax(later)) if later.any() else len(rules)
+        yield slice(start, end)
+        start = end
 
 
 def expansion_lengths(rules: np.ndarray, base: int) -> np.ndarray:
     """How many ids each rule's symbol stands for."""
-    out = np.ones(len(rules), np.int64)
-    for k, (a, b) in enumerate(rules.tolist()):
-        out[k] = (out[a - base] if a >= base else 1) + (out[b - base] if b >= base else 1)
-    return out
+    size = np.ones(base + len(rules), np.int64)
+    for part in _rounds(rules, base):
+        size[base + part.start : base + part.stop] = size[rules[part]].sum(axis=1)
+    return size[base:]
 
 
 def decode(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, base: int) -> np.ndarray:
     """The ids that ``symbols`` stand for: of a block, a document or any part of one."""
-    whole = np.cumsum(lengths)
+    start = np.r_[np.arange(base), base + np.cumsum(lengths) - lengths]
+    size = np.r_[np.ones(base, np.int64), lengths]
     flat = np.zeros(base + int(lengths.sum()), np.uint32)
     flat[:base] = np.arange(base)
-    start = np.r_[np.arange(base), base + whole - lengths].astype(np.int64)
-    size = np.r_[np.ones(base, np.int64), lengths]
-    for k, (a, b) in enumerate(rules.tolist()):
-        at, half, end = start[base + k], size[a], size[base + k]
-        flat[at : at + half] = flat[start[a] : start[a] + half]
-        flat[at + half : at + end] = flat[start[b] : start[b] + size[b]]
+    for part in _rounds(rules, base):
+        halves = rules[part].ravel()
+        text = gather(flat, start[halves], size[halves])
+        flat[start[base + part.start] :][: len(text)] = text
     return gather(flat, start[symbols], size[symbols])
 
 
@@ -238,6 +262,9 @@ def write_tokens(
                 block, held, size = block + 1, [], 0
         if held:
             yield _block(shard, block, held, encoder.base)
+        # Spark keeps its Python processes for other stages, which need the memory.
+        held.clear()
+        encoder.forget()
 
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     if ordered:
@@ -246,13 +273,18 @@ def write_tokens(
     docs.mapInArrow(run, FILE_SCHEMA).write.mode("overwrite").parquet(path)
 
 
+def _kind(symbols: int) -> type:
+    """The number type that a block with so many different symbols is stored in."""
+    return np.uint16 if symbols <= 1 << 16 else np.uint32
+
+
 def _block(shard: int, block: int, held: list, base: int) -> pa.RecordBatch:
     ids, counts = np.concatenate([x[1] for x in held]), np.concatenate([x[2] for x in held])
     doc_ids = pa.concat_arrays([x[0] for x in held])
     last = np.zeros(len(ids), bool)
     last[np.cumsum(counts) - 1] = True
     rules, symbols, ends = compress(ids, last, base)
-    kind = np.uint16 if base + RULES <= 1 << 16 else np.uint32
+    kind = _kind(base + len(rules))
     one = lambda x, t: pa.array([x], t)
     numbers = lambda x, t: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x, t))
     return pa.RecordBatch.from_arrays([
@@ -268,11 +300,9 @@ def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.nd
     for batch in batches:
         for k in range(batch.num_rows):
             row = batch.slice(k, 1).to_pylist()[0]
-            kind = np.uint16 if row["base"] + RULES <= 1 << 16 else np.uint32
-            yield (
-                row, np.frombuffer(row["rules"], kind).reshape(-1, 2),
-                np.frombuffer(row["lengths"], np.uint32).astype(np.int64), np.frombuffer(row["symbols"], kind),
-            )
+            lengths = np.frombuffer(row["lengths"], np.uint32).astype(np.int64)
+            kind = _kind(row["base"] + len(lengths))
+            yield row, np.frombuffer(row["rules"], kind).reshape(-1, 2), lengths, np.frombuffer(row["symbols"], kind)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
