@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from topicgraph.llm import mixing as M
 
@@ -55,3 +56,30 @@ def test_mix_returns_each_copy(docs, spark):
     assert got == {k: n for k, n in planned.items() if n}
     assert M.mix(docs.limit(0)).count() == 0
     assert M.mix(spark.createDataFrame([(1, None, None)], docs.select("doc_id", "text", "source").schema)).count() == 0
+
+
+def test_columns_may_have_any_name(docs):
+    names = ["name", "blocks", "block", "source_no", "shard", "copy", "row", "place", "a.b"]
+    wide = docs.withColumns({n: F.lit(n) for n in names})
+    assert {tuple(r)[4:] for r in M.plan_mix(wide, blocks=64).select("doc_id", "text", "source", "size", *(f"`{n}`" for n in names)).collect()} == {tuple(names)}
+    mixed = M.mix(wide, blocks=64)
+    assert mixed.columns == wide.columns and {tuple(r)[4:] for r in mixed.collect()} == {tuple(names)}
+
+
+def test_shards_are_cut_into_pieces_in_the_same_order(docs, spark):
+    """More shuffle partitions give more tasks but the same order."""
+    whole = [r.doc_id for r in M.mix(docs, shards=4, blocks=64).collect()]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    try:
+        cut = M.mix(docs, shards=4, blocks=64)
+        assert cut.rdd.getNumPartitions() == 32
+        assert [r.doc_id for r in cut.collect()] == whole
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_very_long_text_is_never_taken_more_than_allowed(spark):
+    rows = [(0, "w " * 300_000, "a")] + [(i, "w w", "b") for i in range(1, 200)]
+    rows = {r.doc_id: r for r in M.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert rows[0]["size"] == 300_000 and max(len(r.shards) for r in rows.values()) <= 3

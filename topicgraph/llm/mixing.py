@@ -61,15 +61,17 @@ def plan_mix(
     ``weights`` in turn. Size is in words (runs without ASCII white space; null has none).
     Together the sources give as many words as there are, but none gives over ``most`` times
     its own, rounded down to whole copies for a single document. The same input, parameters and
-    seed give the same mix. Columns of ``docs`` with the new names are replaced.
+    seed give the same mix; rows with equal doc_id and source are taken together. Columns of ``docs``
+    with the new names are replaced, any others may have any name.
 
     One row for each block reaches Spark's driver: at most ``blocks`` and one more for each source.
     """
-    docs = docs.drop("size", "source_size", "target", "shards").withColumn(
-        "size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    )
-    place = F.xxhash64(F.lit(seed), "doc_id")
-    narrow = cut_lineage(docs.select("source", "size", place.alias("place")))
+    new = ["size", "source_size", "target", "shards"]
+    kept = [c for c in docs.columns if c.lower() not in new]
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+    # The row travels in one column, so that its own columns can't clash with those used here.
+    docs = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), "source", size.alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("place"))
+    narrow = cut_lineage(docs.select("source", "size", "place"))
     sizes = {r.source: r.size for r in narrow.groupBy("source").agg(F.sum("size").alias("size")).toLocalIterator()}
     names = sorted(sizes, key=lambda s: (s is None, s))
     total = sum(sizes.values())
@@ -82,11 +84,11 @@ def plan_mix(
     small = len(names) <= BROADCAST_BLOCKS
     source = F.broadcast(source) if small else source
 
-    def placed(rows: DataFrame, at: F.Column) -> DataFrame:
+    def placed(rows: DataFrame) -> DataFrame:
         rows = rows.join(source, F.col("source").eqNullSafe(F.col("name")), "inner").drop("name")
-        return rows.withColumn("block", F.pmod(at, F.col("blocks")).cast("int")).drop("blocks")
+        return rows.withColumn("block", F.pmod("place", "blocks").cast("int")).drop("blocks")
 
-    held = placed(narrow, F.col("place"))
+    held = placed(narrow)
     rows = held.groupBy("source_no", "block").agg(F.sum("size")).orderBy("source_no", "block").collect()
     plan, edges = _draws(np.array([tuple(r) for r in rows], np.int64).reshape(-1, 3), [sizes[s] for s in names], targets, shards, seed)
 
@@ -103,12 +105,10 @@ def plan_mix(
     drawn = spark.createDataFrame(plan, "source_no int, block int, shards array<int>, edge_shard int").join(last, ["source_no", "block"], "left")
     drawn = cut_lineage(drawn)
     drawn = F.broadcast(drawn) if len(plan) <= BROADCAST_BLOCKS else drawn
-    partly = F.col("edge_shard").isNotNull() & (place <= F.col("last_place"))
-    return (
-        placed(docs, place)
-        .join(drawn, ["source_no", "block"])
-        .withColumn("shards", F.when(partly, F.concat("shards", F.array("edge_shard"))).otherwise(F.col("shards")))
-        .drop("source_no", "block", "edge_shard", "last_place")
+    partly = F.col("edge_shard").isNotNull() & (F.col("place") <= F.col("last_place"))
+    return placed(docs).join(drawn, ["source_no", "block"]).select(
+        *(F.col(f"row.`{c}`") for c in kept), "size", "source_size", "target",
+        F.when(partly, F.concat("shards", F.array("edge_shard"))).otherwise(F.col("shards")).alias("shards"),
     )
 
 
@@ -139,10 +139,16 @@ def _draws(held: np.ndarray, sizes: list[int], targets: list[float], shards: int
 def mix(docs: DataFrame, shards: int = 64, seed: int = 7, **options) -> DataFrame:
     """The mixed documents, a row for each copy, in shuffled order within each shard.
 
-    A shard is one partition or shares one with others; the columns are those of ``docs``.
-    Options are those of :func:`plan_mix`.
+    A shard is a run of partitions: one, or more if the session's shuffles have more partitions than
+    there are shards. The columns are those of ``docs``, whatever their names. Options are those of
+    :func:`plan_mix`.
     """
-    taken = plan_mix(docs, shards=shards, seed=seed, **options)
-    taken = taken.select(*docs.columns, F.posexplode("shards").alias("copy", "shard"))
-    order = F.xxhash64(F.lit(seed), "shard", "copy", "doc_id")
-    return taken.repartition("shard").sortWithinPartitions("shard", order).select(docs.columns)
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    taken = plan_mix(docs.select("doc_id", "text", "source", row), shards=shards, seed=seed, **options)
+    taken = taken.select("row", "doc_id", F.posexplode("shards").alias("copy", "shard"))
+    # 63 bits of a hash give the order; equal ranges of it are the pieces of a shard.
+    taken = taken.withColumn("place", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "shard", "copy", "doc_id"), 1))
+    pieces = -(-int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards)
+    piece = F.shiftright(F.shiftright("place", 32) * pieces, 31)
+    taken = taken.repartitionById(shards * pieces, (F.col("shard") * pieces + piece).cast("int"))
+    return taken.sortWithinPartitions("shard", "place").select(*(F.col(f"row.`{c}`") for c in docs.columns))
