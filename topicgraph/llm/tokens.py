@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from topicgraph.llm.words import text_slices, utf8
+from topicgraph.llm.words import gather, text_slices, utf8
 
 FILE_SCHEMA = """shard int, block int, doc_ids array<bigint>, n_tokens array<int>, n_symbols array<int>,
     base int, rules binary, lengths binary, symbols binary"""
@@ -115,18 +115,6 @@ class Encoder:
         return ids, np.diff(upto[np.r_[0, np.cumsum(pc.list_value_length(words).to_numpy())]])
 
 
-def gather(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """values[start:start + size] of every range, one after the other."""
-    full = size > 0
-    start, size = start[full], size[full]
-    at = np.ones(int(size.sum()), np.int64)
-    if len(size):
-        ends = np.cumsum(size)
-        at[0] = start[0]
-        at[ends[:-1]] = start[1:] - start[:-1] - size[:-1] + 1
-    return values[np.cumsum(at)]
-
-
 def compress(ids: np.ndarray, last: np.ndarray, base: int, least: int = LEAST_COUNT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: (rules, symbols, ends). Rule k stands for symbol ``base + k``; ``last`` marks each document's
     last id and ``ends`` are the ends of the documents in the symbols.

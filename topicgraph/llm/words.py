@@ -56,6 +56,18 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def gather(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """values[start:start + size] of every range, one after the other."""
+    full = size > 0
+    start, size = start[full], size[full]
+    at = np.ones(int(size.sum()), np.int64)
+    if len(size):
+        ends = np.cumsum(size)
+        at[0] = start[0]
+        at[ends[:-1]] = start[1:] - start[:-1] - size[:-1] + 1
+    return values[np.cumsum(at)]
+
+
 def powers(n: int, base: np.uint64) -> np.ndarray:
     """1, base, base squared and so on, modulo 2**64."""
     out = np.full(n, base, np.uint64)
