@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicgraph.llm import decontaminate, languages, mixing, severity, simhash, substrings, surrogates, tokens, urls, vectors
+from topicgraph.llm import decontaminate, languages, mixing, pages, phrases, search, severity, simhash, substrings, surrogates, tokens, urls, vectors
 from topicgraph.session import work_path
 
 
@@ -101,3 +101,19 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """For each document the words removed as passages of 50 words or more that an earlier one has, and a checksum of the rest."""
     cut = substrings.without_repeated_passages(table(spark, folder, "documents"), window=50)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """lang, rank, phrase, a, l, r, n and score of the 2,000 fixed phrases with the highest scores of each language."""
+    return phrases.fixed_phrases(table(spark, folder, "documents"), longest=4, least=30, covered=80, top=2000)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """item_id, rank, doc_id and score of the 20 documents that fit each benchmark item best."""
+    return search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=20)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """page_id, url, text and n_chars: the main text of every page."""
+    found = pages.main_texts(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
