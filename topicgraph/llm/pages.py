@@ -329,12 +329,15 @@ def learn_wrappers(pages: DataFrame, constant: float = 0.8, least_pages: int = 1
     many = trees.groupBy("host").agg(F.sum("pages").alias("pages"))
     placed = trees.join(templates, "host").mapInArrow(place, "host string, tree string, slots array<int>")
     each = found.select("host", "tree", F.explode("texts").alias("x")).join(placed, ["host", "tree"])
-    each = each.groupBy("host", F.get("slots", F.col("x.node")).alias("slot"), F.col("x.hash").alias("hash")).agg(
+    each = cut_lineage(each.groupBy("host", F.get("slots", F.col("x.node")).alias("slot"), F.col("x.hash").alias("hash")).agg(
         F.count("*").alias("n"), F.sum("x.size").alias("size")
-    )
-    always = F.when((F.col("n") >= constant * F.col("pages")) & (F.col("pages") >= least_pages), F.col("hash"))
-    slot = each.join(many, "host").groupBy("host", "slot").agg(F.sum("size").alias("size"), F.collect_list(always).alias("constant"))
-    slot = slot.groupBy("host").agg(F.collect_list(F.struct("slot", "size", "constant")).alias("slots"))
+    ))
+    # Few texts recur on so many pages, so a host with very many pages brings few rows to the join.
+    many = many.where(F.col("pages") >= least_pages)
+    always = each.where(F.col("n") >= constant * least_pages).join(many, "host").where(F.col("n") >= constant * F.col("pages"))
+    always = always.groupBy("host", "slot").agg(F.collect_list("hash").alias("constant"))
+    slot = each.groupBy("host", "slot").agg(F.sum("size").alias("size")).join(always, ["host", "slot"], "left")
+    slot = slot.withColumn("constant", F.coalesce("constant", F.array().cast("array<bigint>"))).groupBy("host").agg(F.collect_list(F.struct("slot", "size", "constant")).alias("slots"))
     return templates.join(slot, "host", "left").select("host", "template", F.to_json("slots").alias("slots"))
 
 
