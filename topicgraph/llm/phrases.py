@@ -32,7 +32,16 @@ NONE = np.int64(1) << np.int64(62)
 TILE_BITS, TILES = 10, 16
 #: Words and phrases that are numbered, and so known to every task: 16 MB each. The others go by their hash.
 NUMBERED = 1_000_000
-BATCH = 2_000_000
+BATCH = 1_000_000
+#: Rows that Spark takes over at a time.
+ROWS = 50_000
+
+
+def _rows(columns: dict) -> Iterator[pa.RecordBatch]:
+    """The columns in batches of bounded size."""
+    batch = pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x, pa.int64()) for x in columns.values()], list(columns))
+    for at in range(0, batch.num_rows, ROWS):
+        yield batch.slice(at, ROWS)
 
 
 class Numbers:
@@ -66,7 +75,8 @@ def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def count_pairs(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(left, right, times) of all distinct pairs, a tile at a time."""
     near = (left >= 0) & (right >= 0) & (left < TILES << TILE_BITS) & (right < TILES << TILE_BITS)
-    tile = np.where(near, left >> TILE_BITS << 4 | right >> TILE_BITS, TILES * TILES)
+    tile = np.full(len(left), TILES * TILES, np.int16)
+    tile[near] = left[near] >> TILE_BITS << 4 | right[near] >> TILE_BITS
     many = np.bincount(tile, minlength=TILES * TILES + 1)
     low = (1 << TILE_BITS) - 1
     for k in np.flatnonzero(many[:-1] > 1 << 2 * TILE_BITS - 4):
@@ -102,14 +112,14 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     """lang, phrase, key, f of every word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, limit=8 << 20):
+        for part in text_slices(batches, limit=4 << 20):
             words, row, keys, langs = _words(part)
             keys, first, times = np.unique(keys, return_index=True, return_counts=True)
             start, size = words.start[first], words.end[first] - words.start[first]
             places = pa.py_buffer(np.r_[0, np.cumsum(size)].astype(np.int32))
             text = pa.StringArray.from_buffers(len(first), places, pa.py_buffer(gather(words.data, start, size)))
             lang = langs.take(pa.array(row[first])).dictionary_decode()
-            yield pa.RecordBatch.from_arrays([lang, text, pa.array(keys), pa.array(times)], ["lang", "phrase", "key", "f"])
+            yield from _rows({"lang": lang, "phrase": text, "key": keys, "f": times})
 
     found = docs.mapInArrow(run, "lang string, phrase string, key bigint, f bigint")
     return found.groupBy("lang", "phrase", "key").agg(F.sum("f").alias("f"))
@@ -162,7 +172,7 @@ def _longer(texts: DataFrame, shorter: list[Numbers]) -> DataFrame:
 
         def counted() -> Iterator[pa.RecordBatch]:
             for columns in count_pairs(*pairs(np.concatenate(held))):
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["first", "last", "f"])
+                yield from _rows(dict(zip(("first", "last", "f"), columns, strict=True)))
 
         for batch in batches:
             for row in range(batch.num_rows):
