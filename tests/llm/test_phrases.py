@@ -44,6 +44,12 @@ def test_pairs_are_counted_in_tiles_and_by_sorting():
     for a, b, n in P.count_pairs(left, right):
         got.update(dict(zip(zip(a.tolist(), b.tolist(), strict=True), n.tolist(), strict=True)))
     assert got == Counter(zip(left.tolist(), right.tolist(), strict=True))
+    for some in (slice(None), left >= 0, slice(0, 0)):
+        sums = P.add_up(left[some], right[some], right[some] + 1)
+        want = Counter()
+        for a, b in zip(left[some].tolist(), right[some].tolist(), strict=True):
+            want[a, b] += b + 1
+        assert {(a, b): n for a, b, n in zip(*(x.tolist() for x in sums), strict=True)} == want
 
 
 @pytest.mark.parametrize("numbered", [5, 1_000_000])

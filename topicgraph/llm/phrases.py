@@ -33,6 +33,8 @@ TILE_BITS, TILES = 10, 16
 #: Words and phrases that are numbered, and so known to every task: 16 MB each. The others go by their hash.
 NUMBERED = 1_000_000
 BATCH = 1_000_000
+#: Words of the corpus for each part in which pairs are added up.
+PART = 4_000_000
 #: Rows that Spark takes over at a time.
 ROWS = 50_000
 
@@ -151,8 +153,20 @@ def _numbered_texts(docs: DataFrame, words: Numbers) -> DataFrame:
     return docs.mapInArrow(run, "numbers array<bigint>")
 
 
-def _longer(texts: DataFrame, shorter: list[Numbers]) -> DataFrame:
-    """first, last, f: how often each frequent phrase of len(shorter) + 1 words goes on with each word."""
+def add_up(first: np.ndarray, last: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair once, with the sum of its ``times``."""
+    ranked = len(first) and first.min() >= 0 and last.min() >= 0
+    order = np.argsort(first << 32 | last) if ranked else np.lexsort((last, first))
+    first, last, times = first[order], last[order], times[order]
+    new = np.flatnonzero(np.r_[len(first) > 0, (first[1:] != first[:-1]) | (last[1:] != last[:-1])])
+    return first[new], last[new], np.add.reduceat(times, new) if len(new) else times
+
+
+def _longer(texts: DataFrame, shorter: list[Numbers], least: int, parts: int) -> DataFrame:
+    """first, last, f, key of each phrase that occurs ``least`` times: one of len(shorter) + 1 words and the word that follows.
+
+    A batch's pairs are dealt by a hash into ``parts``, each a single row, and every part is added up in one task.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(shorter)
 
     def pairs(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,32 +181,44 @@ def _longer(texts: DataFrame, shorter: list[Numbers]) -> DataFrame:
         whole = (held[:-1] != NONE) & (held[1:] != NONE)
         return held[:-1][whole], numbers[len(numbers) - len(held) + 1 :][whole]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            for columns in count_pairs(*pairs(np.concatenate(held))):
-                yield from _rows(dict(zip(("first", "last", "f"), columns, strict=True)))
+    def dealt(held: list[np.ndarray]) -> pa.RecordBatch:
+        counted = [np.concatenate(x) for x in zip(*count_pairs(*pairs(np.concatenate(held))), strict=True)]
+        part = (pair_keys(*counted[:2]).view(np.uint64) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        some, start = np.unique(part[order], return_index=True)
+        upto = pa.array(np.r_[start, len(order)], pa.int32())
+        lists = [pa.ListArray.from_arrays(upto, pa.array(x[order], pa.int64())) for x in counted]
+        return pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *lists], ["part", "first", "last", "f"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for row in range(batch.num_rows):
                 held.append(batch.column("numbers").slice(row, 1).flatten().to_numpy())
                 size += len(held[-1])
                 if size >= BATCH:
-                    yield from counted()
+                    yield dealt(held)
                     held, size = [], 0
         if size:
-            yield from counted()
-
-    return texts.mapInArrow(run, "first bigint, last bigint, f bigint").groupBy("first", "last").agg(F.sum("f").alias("f"))
+            yield dealt(held)
 
-
-def _with_keys(pairs: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, most = [], 0, BATCH
         for batch in batches:
-            yield batch.append_column("key", pa.array(pair_keys(*(batch.column(c).to_numpy() for c in ("first", "last")))))
+            held.append([batch.column(c).flatten().to_numpy() for c in ("first", "last", "f")])
+            size += len(held[-1][0])
+            if size > most:
+                held = [add_up(*map(np.concatenate, zip(*held, strict=True)))]
+                size = len(held[0][0])
+                most = max(BATCH, 2 * size)
+        if size:
+            first, last, times = add_up(*map(np.concatenate, zip(*held, strict=True)))
+            many = times >= least
+            first, last = first[many], last[many]
+            yield from _rows({"first": first, "last": last, "f": times[many], "key": pair_keys(first, last)})
 
-    return pairs.mapInArrow(run, "first bigint, last bigint, f bigint, key bigint")
+    lists = texts.mapInArrow(count, "part int, first array<bigint>, last array<bigint>, f array<bigint>")
+    return lists.repartitionById(parts, "part").mapInArrow(add, "first bigint, last bigint, f bigint, key bigint")
 
 
 def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30, numbered: int = NUMBERED) -> tuple[DataFrame, DataFrame]:
@@ -207,9 +233,11 @@ def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30, numbered:
     _numbered_texts(docs, find).write.parquet(path)
     texts = spark.read.schema("numbers array<bigint>").parquet(path)
     found, shorter = words.withColumn("size", F.lit(1)), []
+    total = counted.agg(F.sum("f")).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // PART)
     phrases = found
     for size in range(2, longest + 1):
-        pairs = cut_lineage(_with_keys(_longer(texts, shorter).where(F.col("f") >= least)))
+        pairs = cut_lineage(_longer(texts, shorter, least, parts))
         pairs, find = _number(pairs, numbered)
         shorter.append(find)
         begin = found.select(F.col("no").alias("first"), "lang", F.col("phrase").alias("begin"))
