@@ -59,3 +59,21 @@ def test_random_runs(spark):
             got.setdefault(r["doc_id"], []).append((r["pos"], r["word"]))
         for i, t in enumerate(texts):
             assert [w for _, w in sorted(got[i])] == walk(t), (mode, t)
+
+
+def test_a_dictionary_in_several_blocks_gives_the_same(spark, monkeypatch):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice(ALPHABET) for _ in range(rng.randint(1, 4)))
+    words = {word(): rng.choice([1, 10, 200]) for _ in range(40)}
+    docs = spark.createDataFrame([(i, ",".join("".join(word() for _ in range(9)) for _ in range(i % 4))) for i in range(40)], "doc_id long, text string")
+    d = spark.createDataFrame(list(words.items()), "word string, freq long")
+    rules = spark.createDataFrame(
+        [(i, p, [(p[0], "a"), (p[1:], "b")]) for i, p in enumerate({word() + word() for _ in range(12)})],
+        "line_no long, phrase string, parts array<struct<word:string,tag:string>>",
+    )
+    for mode in SG.MODES:
+        whole = sorted(map(tuple, SG.token_lists(docs, d, mode, rules).collect()))
+        with monkeypatch.context() as m:
+            m.setattr(SG, "BLOCK_CHARACTERS", 40)
+            m.setattr(SG, "BATCH_CHARACTERS", 50)
+            assert sorted(map(tuple, SG.token_lists(docs, d, mode, rules).collect())) == whole

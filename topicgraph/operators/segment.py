@@ -1,25 +1,22 @@
 """Dictionary segmentation of documents as Spark jobs.
 
-Plan, per document table ``(doc_id, text)``, with one row for each doc_id:
+Plan, per document table ``(doc_id, text)``:
 
 1. normalize (delete whitespace, lower-case) and cut into chunks with one regular
    expression: Han runs, digit runs, other letter runs, single symbols;
-2. join every substring of a Han run, up to the longest entry, to the dictionary words and
-   forced-split phrases (a broadcast hash join when these are small enough, a shuffle join
-   otherwise);
-3. group the occurrences found by document and join them to its chunks, so that the text
-   travels once and other substrings not at all;
-4. a small Arrow-batched helper walks the Han runs of a document: longest match (``base``),
-   or the most probable path (``precise``), after fixing forced splits when rules are given.
-
-A task holds one document and its occurrences at a time, and the dictionary is never
-collected to the driver.
+2. find all dictionary words and forced-split phrases in the Han runs with a trie that
+   every task gets. A dictionary beyond ``BLOCK_CHARACTERS`` is dealt into several tries,
+   and the texts pass through them one after the other;
+3. walk the Han runs: longest match (``base``), or the most probable path (``precise``),
+   after fixing forced splits when rules are given.
+
+Texts are read once and never shuffled, and a task holds one batch of them and one trie.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -29,108 +26,179 @@ from pyspark.sql import types as T
 
 from topicgraph.functions.text import CHUNK_PATTERN, HAN_CHAR_CLASS, java_trim, normalize_for_segmentation
 from topicgraph.operators.dictionary import han_words
+from topicgraph.operators.trie import Trie, characters
+from topicgraph.session import cut_lineage
 
 MODES = ("base", "precise")
+#: Characters of dictionary words in one trie, about 20 bytes each.
+BLOCK_CHARACTERS = 5_000_000
+#: Characters of Han runs that are searched at a time.
+BATCH_CHARACTERS = 300_000
 
-# Han words that start at a position of a run: (length, log of the frequency).
-Words = dict[int, list[tuple[int, float]]]
+FOUND = "array<struct<start:int,size:int,freq:bigint,rule:array<string>>>"
 
 
-def _occurrences(chunked: DataFrame, entries: DataFrame) -> DataFrame:
-    """doc_id, found: where the words of ``entries`` (word, freq, rule) occur in the Han runs."""
-    longest = int(entries.agg(F.max(F.length("word")).alias("n")).first()["n"] or 1)
-    runs = chunked.select("doc_id", F.posexplode("chunks").alias("chunk", "run")).where(
-        F.col("run").rlike(f"^[{HAN_CHAR_CLASS}]")
-    )
-    starts = runs.select("doc_id", "chunk", "run", F.explode(F.sequence(F.lit(0), F.length("run") - 1)).alias("start"))
-    ahead = starts.select("doc_id", "chunk", "start", F.substring("run", F.col("start") + 1, F.lit(longest)).alias("ahead"))
-    parts = ahead.select("*", F.explode(F.sequence(F.lit(1), F.length("ahead"))).alias("len")).select(
-        "doc_id", "chunk", "start", "len", F.substring("ahead", F.lit(1), F.col("len")).alias("word")
-    )
-    found = parts.join(entries, "word").select("doc_id", F.struct("chunk", "start", "len", "freq", "rule").alias("at"))
-    return found.groupBy("doc_id").agg(F.collect_list("at").alias("found"))
+class Entries:
+    """A block of dictionary words and forced-split phrases, with what is known of each."""
+
+    def __init__(self, words: list[str], freq: list[int], rule: list[list[str] | None]):
+        self.trie, self.freq = Trie(words), np.array(freq, np.int64)
+        self.rule = {k: r for k, r in enumerate(rule) if r is not None}
+
+
+def _blocks(entries: DataFrame) -> Iterator[Entries]:
+    """``entries`` (word, freq, rule) in blocks of bounded size, at least one."""
+    size = entries.agg(F.sum(F.length("word"))).first()[0] or 0
+    blocks = max(1, math.ceil(size / BLOCK_CHARACTERS))
+    for block in range(blocks):
+        rows = entries.where(F.pmod(F.xxhash64("word"), F.lit(blocks)) == block).toArrow()
+        yield Entries(*(rows.column(c).to_pylist() for c in ("word", "freq", "rule")))
+
+
+def _is_han(chunk: str) -> bool:
+    return "\u4e00" <= chunk[0] <= "\u9fff"
+
+
+def _batches(texts: Sequence[Sequence[str]]) -> Iterator[tuple[int, int]]:
+    """Ranges of texts, given as chunks, with about BATCH_CHARACTERS, or one text if that has more."""
+    start, size = 0, 0
+    for k, chunks in enumerate(texts):
+        size += sum(map(len, chunks))
+        if size >= BATCH_CHARACTERS:
+            yield start, k + 1
+            start, size = k + 1, 0
+    if start < len(texts):
+        yield start, len(texts)
+
+
+def _join_runs(texts: Sequence[Sequence[str]]) -> tuple[str, list[int]]:
+    """The Han runs of several texts, a zero character after each, and where each text's begin."""
+    parts, begins, at = [], [], 0
+    for chunks in texts:
+        begins.append(at)
+        for chunk in chunks:
+            if _is_han(chunk):
+                parts += [chunk, "\0"]
+                at += len(chunk) + 1
+    return "".join(parts), begins
 
 
-def _longest_match(lo: int, hi: int, words: Words) -> Iterator[int]:
-    """The lengths of the pieces of run[lo:hi], taking the longest word from left to right."""
-    while lo < hi:
-        size = max((n for n, _ in words.get(lo, ()) if lo + n <= hi), default=1)
-        yield size
-        lo += size
+def _longest(start: np.ndarray, size: np.ndarray, n: int) -> list[int]:
+    """For each position the length of the longest word there."""
+    out = np.ones(n, np.int64)
+    np.maximum.at(out, start, size)
+    return out.tolist()
 
 
-def _most_probable(lo: int, hi: int, words: Words, log_total: float) -> Iterator[int]:
-    """The lengths of the pieces of run[lo:hi] with the highest sum of log(freq / total).
+def _most_probable(
+    stretches: list[tuple[int, int]], start: np.ndarray, size: np.ndarray, n: int, freq: np.ndarray, log_total: float
+) -> list[int]:
+    """For each position the length of the first piece of the path to its stretch's end with the highest sum of log(freq / total).
 
     Sums are compared after rounding to 9 places; of equal ones, the longer first piece wins.
     A character that is not a word counts as one of frequency 1.
     """
-    value, size = [0.0] * (hi - lo + 1), [1] * (hi - lo)
-    for i in range(hi - lo - 1, -1, -1):
-        top = value[i + 1] - log_total
-        best = (round(top, 9), 1)
-        for n, log_freq in words.get(lo + i, ()):
-            if lo + i + n > hi:
-                continue
-            v = log_freq - log_total + value[i + n]
-            # A one-character word has at least the frequency of an unknown character.
-            if (key := (round(v, 9), n)) > best:
-                best, top = key, v
-        value[i], size[i] = top, best[1]
+    first = np.searchsorted(start, np.arange(n + 1)).tolist()
+    sizes, logs = size.tolist(), (np.log(np.maximum(freq, 1)) - log_total).tolist()
+    value, out = [0.0] * (n + 1), [1] * n
+    for lo, hi in stretches:
+        value[hi] = 0.0
+        for i in range(hi - 1, lo - 1, -1):
+            best, length = value[i + 1] - log_total, 1
+            for k in range(first[i], first[i + 1]):
+                v = logs[k] + value[i + sizes[k]]
+                # Rounding can only matter if the sums are close; words come by length, so a tie goes to the longer one.
+                if v > best + 2e-9 or (v > best - 2e-9 and round(v, 9) >= round(best, 9)):
+                    best, length = v, sizes[k]
+            value[i], out[i] = best, length
+    return out
+
+
+def _cut(texts: Sequence[Sequence[str]], found: Sequence | None, entries: Entries, mode: str, log_total: float) -> Iterator[list[str]]:
+    """The tokens of each text. ``found`` has what earlier blocks of the dictionary found in it."""
+    runs, begins = _join_runs(texts)
+    start, size, word = entries.trie.find(characters(runs))
+    freq = entries.freq[word]
+    rules = [(a, n, entries.rule[w]) for a, n, w in zip(start.tolist(), size.tolist(), word.tolist(), strict=True) if w in entries.rule] if entries.rule else []
+    if found is not None:
+        more = [(begin + f["start"], f["size"], f["freq"], f["rule"]) for begin, row in zip(begins, found, strict=True) for f in row]
+        rules += [(a, n, list(r)) for a, n, _, r in more if r is not None]
+        old = np.array([m[:3] for m in more], np.int64).reshape(-1, 3).T
+        start, size, freq = np.r_[start, old[0]], np.r_[size, old[1]], np.r_[freq, old[2]]
+        order = np.lexsort((size, start))
+        start, size, freq = start[order], size[order], freq[order]
+
+    # Forced splits: leftmost start first, then the longest phrase, without overlaps.
+    forced, done = {}, 0
+    for a, n, tokens in sorted(rules, key=lambda r: (r[0], -r[1])):
+        if a >= done:
+            forced[a], done = (n, tokens), a + n
+    bounds, stop = [], np.zeros(len(runs), np.int64)
     at = 0
-    while at < hi - lo:
-        yield size[at]
-        at += size[at]
-
-
-def _cut_run(run: str, words: Words, forced: Iterable[tuple[int, int, list[str]]], pieces: Callable) -> Iterator[str]:
-    """The tokens of a Han run; ``forced`` are (start, length, tokens) of the phrases that occur in it."""
-    done = 0
-    # Leftmost start first, then the longest phrase, without overlaps; the end of the run closes the last stretch.
-    for start, size, tokens in [*sorted(forced, key=lambda f: (f[0], -f[1])), (len(run), 0, [])]:
-        if start < done:
-            continue
-        for n in pieces(done, start, words):
-            yield run[done : done + n]
-            done += n
-        yield from tokens
-        done = start + size
-
-
-def _cut_documents(mode: str, total: float):
-    log_total = math.log(total) if total > 0 else 0.0
-    pieces = _longest_match if mode == "base" else lambda lo, hi, words: _most_probable(lo, hi, words, log_total)
-
-    def cut(chunks, han, chunk, start, size, freq, rule) -> list[str]:
-        words: dict[int, Words] = {}
-        forced: dict[int, list] = {}
-        if chunk is not None:
-            # Frequency 0 marks a phrase that is no word.
-            logs = np.log(np.maximum(freq, 1)).tolist()
-            for c, s, n, f, log_freq, tokens in zip(chunk.tolist(), start.tolist(), size.tolist(), freq.tolist(), logs, rule):
-                if f > 0:
-                    words.setdefault(c, {}).setdefault(s, []).append((n, log_freq))
-                if tokens is not None:
-                    forced.setdefault(c, []).append((s, n, list(tokens)))
+    for end in [*sorted([*forced, *np.flatnonzero(characters(runs) == 0).tolist()])]:
+        if end > at:
+            bounds.append((at, end))
+            stop[at:end] = end
+        at = end + (forced[end][0] if end in forced else 1)
+    # Frequency 0 marks a phrase that is no word, and a word can't cross the end of a stretch.
+    good = (freq > 0) & (start + size <= stop[start])
+    start, size, freq = start[good], size[good], freq[good]
+    length = _longest(start, size, len(runs)) if mode == "base" else _most_probable(bounds, start, size, len(runs), freq, log_total)
+
+    at = 0
+    for chunks in texts:
         out: list[str] = []
-        for c, text in enumerate(chunks):
-            if han[c]:
-                out.extend(_cut_run(text, words.get(c, {}), forced.get(c, ()), pieces))
-            else:
-                out.append(text)
-        return out
+        for chunk in chunks:
+            if not _is_han(chunk):
+                out.append(chunk)
+                continue
+            end = at + len(chunk)
+            while at < end:
+                if at in forced:
+                    n, tokens = forced[at]
+                    out += tokens
+                else:
+                    n = length[at]
+                    out.append(runs[at : at + n])
+                at += n
+            at += 1
+        yield out
+
+
+def _cutter(shared, mode: str, total: float):
+    log_total = math.log(total) if total > 0 else 0.0
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
-    def run(
-        chunks: pd.Series, han: pd.Series, chunk: pd.Series, start: pd.Series, size: pd.Series, freq: pd.Series, rule: pd.Series
-    ) -> pd.Series:
-        return pd.Series([cut(*row) for row in zip(chunks, han, chunk, start, size, freq, rule)], dtype=object)
+    def run(chunks: pd.Series, found: pd.Series) -> pd.Series:
+        out: list[list[str]] = []
+        for a, b in _batches(chunks):
+            known = None if found.iloc[a:b].isna().all() else found.iloc[a:b].tolist()
+            out += _cut(chunks.iloc[a:b].tolist(), known, shared.value, mode, log_total)
+        return pd.Series(out, index=chunks.index, dtype=object)
 
     # Marked non-deterministic only so the optimizer evaluates it once: otherwise the
     # filter it infers for a following explode would call it a second time.
     return run.asNondeterministic()
 
 
+def _finder(shared):
+    """What a block of the dictionary finds in each text, with starts counted over its Han runs."""
+
+    @F.pandas_udf(FOUND)
+    def run(chunks: pd.Series) -> pd.Series:
+        out = []
+        for row in chunks:
+            entries = shared.value
+            start, size, word = entries.trie.find(characters(_join_runs([row])[0]))
+            out.append([
+                {"start": a, "size": n, "freq": f, "rule": entries.rule.get(w)}
+                for a, n, w, f in zip(start.tolist(), size.tolist(), word.tolist(), entries.freq[word].tolist(), strict=True)
+            ])
+        return pd.Series(out, index=chunks.index, dtype=object)
+
+    return run.asNondeterministic()
+
+
 def token_lists(
     docs: DataFrame,
     dictionary: DataFrame,
@@ -141,7 +209,7 @@ def token_lists(
 ) -> DataFrame:
     """doc_id, tokens: the tokens of each document in order; they concatenate to the normalized text.
 
-    ``dictionary`` has word and freq. ``mode`` is 'base' (longest match) or 'precise'
+    ``dictionary`` has word and freq, each word once. ``mode`` is 'base' (longest match) or 'precise'
     (most probable path with probabilities freq / sum of freq). ``rules`` (phrase,
     parts, line_no) are forced splits applied before either walk; a token from one is
     followed by a tab and the rule's tag for it.
@@ -160,15 +228,19 @@ def token_lists(
             "word", F.transform("parts", lambda p: F.concat_ws("\t", p["word"], p["tag"])).alias("rule")
         )
         entries = entries.join(han_words(phrases), "word", "full").select("word", F.coalesce("freq", F.lit(0)).alias("freq"), "rule")
-    chunked = docs.select(
+    rows = docs.select(
         F.col(key).alias("doc_id"),
-        F.regexp_extract_all(normalize_for_segmentation(text), F.lit(CHUNK_PATTERN), 0).alias("chunks"),
-    )
-    cut = _cut_documents(mode, total)
-    han = F.transform("chunks", lambda c: c.rlike(f"^[{HAN_CHAR_CLASS}]"))
-    return chunked.join(_occurrences(chunked, entries), "doc_id", "left").select(
-        "doc_id", cut("chunks", han, *(F.col(f"found.{c}") for c in ("chunk", "start", "len", "freq", "rule"))).alias("tokens")
+        F.regexp_extract_all(F.coalesce(normalize_for_segmentation(text), F.lit("")), F.lit(CHUNK_PATTERN), 0).alias("chunks"),
+        F.lit(None).cast(FOUND).alias("found"),
     )
+    share = docs.sparkSession.sparkContext.broadcast
+    held = None
+    for block in _blocks(entries):
+        if held is not None:
+            more = F.concat(F.coalesce("found", F.array().cast(FOUND)), _finder(share(held))("chunks"))
+            rows = cut_lineage(rows.withColumn("found", more))
+        held = block
+    return rows.select("doc_id", _cutter(share(held), mode, total)("chunks", "found").alias("tokens"))
 
 
 def segment(
