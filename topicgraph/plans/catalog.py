@@ -26,6 +26,8 @@ from topicgraph.operators import newwords as NW
 from topicgraph.operators import ranking as R
 from topicgraph.operators import related as RA
 from topicgraph.operators import segment as SG
+from topicgraph.operators import tagging as CT
+from topicgraph.operators import unlisted as UW
 from topicgraph.operators import topics as T
 from topicgraph.operators import vectors as V
 from topicgraph.plans import daily as DJ
@@ -342,6 +344,19 @@ def tagged_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return SG.token_tags(toks, learned)
 
 
+def segment_unlisted(spark: SparkSession, folder: str) -> DataFrame:
+    """The default segmentation with words that no dictionary lists kept whole, even if they occur once."""
+    docs, learned = _article_docs(spark, folder), _learned_dictionary(spark, folder)
+    return UW.segment_unlisted(docs, learned, cut_lineage(SG.token_lists(docs, learned, "precise")))
+
+
+def context_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The default segmentation's tokens, each with the one of its possible tags that fits its neighbours best."""
+    learned = _learned_dictionary(spark, folder)
+    tokens = SG.segment(_article_docs(spark, folder), learned, "precise")
+    return CT.tags_by_context(CT.with_possible_tags(tokens, learned, D.parse_lexicon_lines(S.lexicon_lines(spark, folder))))
+
+
 def _default_segmentation_with_rules(spark: SparkSession, folder: str, learned: DataFrame) -> DataFrame:
     rules = D.ambiguity_rules(S.split_rule_lines(spark, folder))
     return SG.segment(_article_docs(spark, folder), learned, "precise", rules=rules)
