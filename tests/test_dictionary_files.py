@@ -2,6 +2,7 @@ from pathlib import Path
 
 from topicgraph.operators import dictionary as D
 from topicgraph.plans import catalog
+from topicgraph.plans import training as TR
 
 
 def test_dictionary_folder(spark, scratch):
@@ -29,3 +30,17 @@ def test_known_word_list_grows_once(spark):
     assert again.where("added").count() == 0 and again.count() == 4
     empty = D.extended_known_words(lines.limit(0), learned)
     assert sorted(r["line_no"] for r in empty.collect()) == [1, 2, 3]
+
+
+def test_training_from_a_dictionary_folder(spark, scratch):
+    # Made-up dictionary files; the forced split cuts a word of the dictionary.
+    Path(scratch, "user").mkdir()
+    Path(scratch, "core.dic").write_text("研究\tv\t50\n生命\tn\t40\n起源\tn\t9\n")
+    Path(scratch, "user", "more.dic").write_text("生命起源\tn\t90\n")
+    articles = spark.createDataFrame([(i, None, "研究生命起源。", None) for i in range(6)], "id bigint, title string, content string, create_time timestamp_ntz")
+    rows = TR.train_from_folder(articles, scratch, f"{scratch}/model", vectorSize=4).collect()
+    assert {(r["word"], r["count"]) for r in rows} == {("研究", 6), ("生命起源", 6), ("。", 6)}
+    Path(scratch, "ambiguity.dic").write_text("生\tx\t命起源\ty\n")
+    rows = TR.train_from_folder(articles, scratch, f"{scratch}/model", vectorSize=4).collect()
+    assert {(r["word"], r["count"]) for r in rows} == {("研究", 6), ("生", 6), ("命起源", 6), ("。", 6)}
+    assert {len(r["vector"]) for r in rows} == {4}

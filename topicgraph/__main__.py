@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from topicgraph.operators import vectors as V
 from topicgraph.plans import daily as DJ
-from topicgraph.plans.training import training_sentences
+from topicgraph.plans.training import sentences_from_folder, training_sentences
 from topicgraph.session import build_session, use_work_folder
 
 
@@ -66,7 +66,9 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--strict", action="store_true")
     t = sub.add_parser("train")
     t.add_argument("--articles", required=True)
-    t.add_argument("--lexicon", required=True)
+    words = t.add_mutually_exclusive_group(required=True)
+    words.add_argument("--lexicon", help="a table of dictionary lines")
+    words.add_argument("--dictionaries", help="a folder of .dic files, with forced splits in ambiguity.dic")
     t.add_argument("--model", required=True)
     t.add_argument("--ids", nargs=2, type=int, metavar=("LOW", "HIGH"), help="train on the articles with these ids only")
     t.add_argument("--topics")
@@ -91,7 +93,11 @@ def main(argv: list[str] | None = None) -> None:
         reqs = spark.read.parquet(args.requests)
         DJ.seed_list_graph(reqs, _vectors(spark, args.model), args.out, args.fanouts, args.strict)
     elif args.cmd == "train":
-        corpus = training_sentences(spark.read.parquet(args.articles), spark.read.parquet(args.lexicon))
+        articles = spark.read.parquet(args.articles)
+        if args.dictionaries:
+            corpus = sentences_from_folder(articles, args.dictionaries)
+        else:
+            corpus = training_sentences(articles, spark.read.parquet(args.lexicon))
         if args.ids:
             corpus = corpus.where(F.col("doc_id").between(*args.ids))
         vectors = V.train_or_load(corpus, args.model, True)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicgraph.operators.neighbours import BLOCK_ROWS, approx_nearest_words, nearest_words, vocabulary_index
+from topicgraph.operators.neighbours import BLOCK_ROWS, indexed_nearest_words, nearest_words, neighbour_index, vocabulary_index
 from topicgraph.session import cut_lineage
 
 EDGE_COLUMNS = ["hop", "src_id", "src", "dst_id", "dst", "rank", "similarity"]
@@ -28,14 +28,16 @@ def expand(
     """src, rank, dst, similarity: the first ``k`` neighbours of each distinct source word.
 
     ``sources`` has a ``word`` column. Source words outside the vocabulary give no edges.
-    ``search`` is 'exact' (whole vocabulary) or 'approx' (nearest k-means cells only).
+    ``search`` is 'exact' (whole vocabulary) or 'approx' (nearest k-means cells only), for which
+    ``vectors`` may be a neighbour index.
     """
     if search not in SEARCHES:
         raise ValueError(f"unknown search {search!r}; expected one of {SEARCHES}")
     if search == "exact":
         nn = nearest_words(sources.select("word"), vectors, k, block_rows)
     else:
-        nn = approx_nearest_words(sources.select("word"), vectors, k, block_rows=block_rows)
+        index = vectors if "probes" in vectors.columns else neighbour_index(vectors)
+        nn = indexed_nearest_words(sources.select("word"), index, k)
     return nn.select(
         F.col("word").alias("src"), "rank", F.col("neighbour").alias("dst"), "similarity"
     )
@@ -72,6 +74,8 @@ def multi_hop(
     is read twice: as output and as the next hop's sources.
     """
     keys = list(keys)
+    if search == "approx" and "probes" not in vectors.columns:
+        vectors = neighbour_index(vectors)  # once for all hops
     sources = seeds.select(*keys, "word").distinct()
     hops = []
     for h, k in enumerate(fanouts, start=1):

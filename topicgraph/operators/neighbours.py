@@ -188,34 +188,20 @@ def _probe_clusters(centres: np.ndarray, probes: int):
     return run
 
 
-def approx_nearest_words(
-    queries: DataFrame,
-    vectors: DataFrame,
-    k: int = 10,
-    clusters: int | None = None,
-    probes: int | None = None,
-    block_rows: int = 2048,
-    seed: int = 42,
-) -> DataFrame:
-    """word, rank, neighbour, similarity from an inverted-list search (k-means cells).
-
-    The vocabulary's unit vectors are clustered with Spark ML's KMeans into about
-    sqrt(V) cells. Each vocabulary word lives in its nearest cell; each query is sent
-    to its ``probes`` nearest cells, and only those cells are scored, with the exact
-    cosine and the exact order. Large cells are split into blocks of ``block_rows``.
-    The centre table (cells x dimensions) is the only broadcast; it grows with the
-    square root of the vocabulary.
+def neighbour_index(vectors: DataFrame, clusters: int | None = None, probes: int | None = None, seed: int = 42) -> DataFrame:
+    """word, vector, home, probes: each vocabulary word with its k-means cell and the cells to search for its neighbours.
+
+    The vocabulary's unit vectors are clustered with Spark ML's KMeans into about sqrt(V) cells. One index
+    serves any number of searches, and can be written as a table beside its model. The centre table (cells
+    x dimensions) is the only broadcast; it grows with the square root of the vocabulary.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    spark = vectors.sparkSession
     vocab = vectors.select("word", "vector")
-    n_vocab = vocab.count()
-    n_cells = clusters or max(1, int(math.sqrt(n_vocab)))
+    n_cells = clusters or max(1, int(math.sqrt(vocab.count())))
     # About sqrt(cells) probes: work per query grows with V ** 0.75 instead of V.
-    n_probe = probes or max(8, math.ceil(math.sqrt(n_cells)))
-    n_probe = min(n_probe, n_cells)
+    n_probe = min(probes or max(8, math.ceil(math.sqrt(n_cells))), n_cells)
     sq = F.aggregate(F.transform("vector", lambda x: x.cast("double") * x.cast("double")), F.lit(0.0), lambda a, b: a + b)
     unit = vocab.where(sq > 0).select(
         array_to_vector(F.transform("vector", lambda x: x.cast("double") / F.sqrt(sq))).alias("features")
@@ -224,27 +210,49 @@ def approx_nearest_words(
     centres = np.array([c for c in model.clusterCenters()], dtype=np.float64)
     cn = np.sqrt((centres * centres).sum(axis=1, keepdims=True))
     centres = np.where(cn > 0, centres / np.where(cn > 0, cn, 1.0), 0.0)
-    schema = "word string, vector array<float>, home int, probes array<int>"
-    placed = cut_lineage(vocab.mapInPandas(_probe_clusters(centres, n_probe), schema))
-    biggest = placed.groupBy("home").count().agg(F.max("count").alias("m")).first()["m"] or 1
-    sub = max(1, math.ceil(biggest / block_rows))
-    v = placed.select(
-        "word", "vector", (F.col("home") * sub + F.pmod(F.xxhash64("word"), F.lit(sub))).cast("int").alias("blk")
-    )
-    q = (
+    kind = vocab.schema["vector"].dataType.simpleString()
+    return cut_lineage(vocab.mapInPandas(_probe_clusters(centres, n_probe), f"word string, vector {kind}, home int, probes array<int>"))
+
+
+def indexed_nearest_words(queries: DataFrame, index: DataFrame, k: int = 10, block_rows: int = 2048) -> DataFrame:
+    """word, rank, neighbour, similarity of each distinct query word, from the cells that ``index`` has for it.
+
+    Only those cells are scored, with the exact cosine and the exact order. A cell with more than
+    ``block_rows`` words or queries is cut into blocks of both, and every pair of blocks is a group of its own.
+    """
+    asked = (
         queries.select("word").distinct()
-        .join(placed.select(F.col("word"), F.col("vector").alias("qvector"), "probes"), "word")
+        .join(index.select("word", F.col("vector").alias("qvector"), "probes"), "word")
         .select(F.col("word").alias("qword"), "qvector", F.explode("probes").alias("cell"))
-        .select("qword", "qvector", F.explode(
-            F.transform(F.sequence(F.lit(0), F.lit(sub - 1)), lambda s: F.col("cell") * sub + s)
-        ).alias("blk"))
     )
-    n_groups = max(1, n_cells * sub)
-    parts = min(n_groups, max(1, spark.sparkContext.defaultParallelism * 4))
+    blocks = lambda n: F.greatest(F.ceil(F.col(n) / block_rows), F.lit(1)).cast("int").alias(n)
+    cells = index.groupBy(F.col("home").alias("cell")).agg(F.count("*").alias("vb")).join(
+        asked.groupBy("cell").agg(F.count("*").alias("qb")), "cell"
+    ).select("cell", blocks("vb"), blocks("qb"))
+    cells = F.broadcast(cut_lineage(cells))  # a row for each cell
+    part = lambda word, n: F.pmod(F.xxhash64(word), n).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    q = asked.join(cells, "cell").select("qword", "qvector", "cell", part("qword", "qb").alias("q"), each("vb").alias("v"))
+    v = index.withColumnRenamed("home", "cell").join(cells, "cell").select("word", "vector", "cell", part("word", "vb").alias("v"), each("qb").alias("q"))
+    parts = max(1, index.sparkSession.sparkContext.defaultParallelism * 4)
+    keys = ["cell", "q", "v"]
     cands = (
-        q.repartition(parts, "blk").groupBy("blk")
-        .cogroup(v.repartition(parts, "blk").groupBy("blk"))
+        q.repartition(parts, *keys).groupBy(*keys)
+        .cogroup(v.repartition(parts, *keys).groupBy(*keys))
         .applyInPandas(_local_topk(k), NEIGHBOUR_SCHEMA)
     )
     ranked = top_per_group(cands, ["word"], [F.desc("similarity"), F.asc("neighbour")], k)
     return ranked.select("word", F.col("rank").cast("int").alias("rank"), "neighbour", "similarity")
+
+
+def approx_nearest_words(
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int = 10,
+    clusters: int | None = None,
+    probes: int | None = None,
+    block_rows: int = 2048,
+    seed: int = 42,
+) -> DataFrame:
+    """word, rank, neighbour, similarity from a search in the nearest k-means cells of each query word."""
+    return indexed_nearest_words(queries, neighbour_index(vectors, clusters, probes, seed), k, block_rows)

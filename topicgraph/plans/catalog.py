@@ -447,10 +447,16 @@ def merged_training_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily job, requests and files
 
-def saved_model_topic_graph(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, fanouts=DEFAULT_FANOUTS, path: str | None = None) -> DataFrame:
-    """The daily job against the saved model: edges, with the edge and topic files written."""
+def saved_model_topic_graph(
+    spark: SparkSession, folder: str, day: str = DEFAULT_DAY, fanouts=DEFAULT_FANOUTS, path: str | None = None, model: str | None = None
+) -> DataFrame:
+    """The daily job against a saved model: edges, with the edge and topic files written.
+
+    The model is the one at the path ``model``, or else the folder's vector table.
+    """
     out = path or work_path(spark, "daily_graph")
-    return DJ.daily_graph(S.topic_log(spark, folder), S.word_vectors(spark, folder), day, out, fanouts)
+    vectors = V.load_vectors(spark, model) if model else S.word_vectors(spark, folder)
+    return DJ.daily_graph(S.topic_log(spark, folder), vectors, day, out, fanouts)
 
 
 def current_day_topic_graph(spark: SparkSession, folder: str, fanouts=DEFAULT_FANOUTS, path: str | None = None) -> DataFrame:
@@ -494,15 +500,17 @@ def seed_list(spark: SparkSession, folder: str) -> DataFrame:
     return DJ.seed_list(S.seed_requests(spark, folder))
 
 
-def seed_request_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Every request entry marked known or unknown to the vector model."""
-    return DJ.validate_seeds(S.seed_requests(spark, folder), S.word_vectors(spark, folder))
+def seed_request_validation(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Every request entry marked known or unknown to the vector model; with ``strict`` an unknown one is an error."""
+    return DJ.validate_seeds(S.seed_requests(spark, folder), S.word_vectors(spark, folder), strict)
 
 
-def seed_list_graph(spark: SparkSession, folder: str, fanouts=DEFAULT_FANOUTS, path: str | None = None) -> DataFrame:
+def seed_list_graph(
+    spark: SparkSession, folder: str, fanouts=DEFAULT_FANOUTS, strict: bool = False, path: str | None = None
+) -> DataFrame:
     """The two-hop graph of every ad-hoc request, written one folder per request."""
     out = path or work_path(spark, "seed_list_graph")
-    return DJ.seed_list_graph(S.seed_requests(spark, folder), S.word_vectors(spark, folder), out, fanouts)
+    return DJ.seed_list_graph(S.seed_requests(spark, folder), S.word_vectors(spark, folder), out, fanouts, strict)
 
 
 def typed_seed_graph(
