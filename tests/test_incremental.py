@@ -1,6 +1,10 @@
 import datetime as dt
+import random
+
+from pyspark.sql import functions as F
 
 from topicgraph.operators import incremental as IL
+from topicgraph.operators import newwords as NW
 
 D1, D2, D3 = dt.date(2018, 7, 1), dt.date(2018, 7, 2), dt.date(2018, 7, 3)
 SCORES = [
@@ -29,3 +33,20 @@ def test_restart_resumes_after_finished_days(spark, scratch):
     # A second run sees day 1 as finished and continues with the later days only.
     got = {r["word"]: r["first_day"] for r in IL.choose_by_day(scores(spark), scratch, 2).collect()}
     assert got == {"甲乙": D1, "丙丁": D1, "庚辛": D2, "壬癸": D2, "子丑": D3}
+
+
+def test_evidence_adds_up_over_days_and_runs(spark, scratch):
+    """Invented texts; each day's words equal a search over all texts so far, however the days are split over runs."""
+    rng = random.Random(9)
+    rows = [(dt.date(2018, 7, 1 + i % 4), "，".join(rng.choice(["甲乙", "丙丁戊", "己庚", "辛", "壬"]) + rng.choice("子丑寅卯") for _ in range(20))) for i in range(24)]
+    docs = spark.createDataFrame(rows, "day date, text string")
+    dictionary = spark.createDataFrame([("甲乙",)], "word string")
+    key = lambda rows: sorted((r["day"], r["word"], round(r["score"], 9), r["count"]) for r in rows)
+    first = IL.learn_cumulatively(docs.where("day <= date'2018-07-02'"), dictionary, f"{scratch}/s", 10)
+    assert {r["day"].day for r in first.collect()} == {1, 2}
+    found = key(IL.learn_cumulatively(docs, dictionary, f"{scratch}/s", 10).collect())
+    assert found == key(IL.learn_cumulatively(docs, dictionary, f"{scratch}/t", 10).collect())
+    for day in {d for d, _ in rows}:
+        sofar = NW.new_words(docs.where(F.col("day") <= F.lit(day)), dictionary, [], 10, 5).withColumn("day", F.lit(day))
+        assert [x for x in found if x[0] == day] == key(sofar.collect())
+    assert IL.learn_cumulatively(docs.limit(0), dictionary, f"{scratch}/u").count() == 0

@@ -87,6 +87,18 @@ def new_word_scores(
     occ = ngrams(runs, keys)
     counts = occ.groupBy(*keys, "gram", "len").agg(F.count(F.lit(1)).alias("cnt"))
     counts = cut_lineage(counts.where(F.col("cnt") >= min_count))
+    # Neighbours are counted once for both sides.
+    contexts = occ.where(F.col("len") >= 2).groupBy(*keys, "gram", "left", "right").agg(F.count(F.lit(1)).alias("c"))
+    return score_counts(counts, contexts, runs.groupBy(*keys).agg(F.sum(F.length("run")).alias("H")), dictionary, keys)
+
+
+def score_counts(counts: DataFrame, contexts: DataFrame, han_chars: DataFrame, dictionary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """keys..., word, score, count from counted n-grams.
+
+    ``counts`` (keys..., gram, len, cnt) has the frequent n-grams, ``contexts`` (keys..., gram, left, right, c) how often
+    an n-gram stands between two characters, and ``han_chars`` (keys..., H) the Han characters of each group.
+    """
+    keys = list(keys)
     cands = counts.where(F.col("len") >= 2).join(dictionary.select(F.col("word").alias("gram")), "gram", "left_anti")
     # Cohesion: lowest PMI over the binary splits of each candidate.
     splits = cands.select(*keys, "gram", "cnt", F.explode(F.sequence(F.lit(1), F.col("len") - 1)).alias("k"))
@@ -101,7 +113,6 @@ def new_word_scores(
     ca = part_counts.select(*keys, F.col("gram").alias("a"), F.col("cnt").alias("ca"))
     cb = part_counts.select(*keys, F.col("gram").alias("b"), F.col("cnt").alias("cb"))
     pmi = splits.join(ca, [*keys, "a"]).join(cb, [*keys, "b"])
-    han_chars = runs.groupBy(*keys).agg(F.sum(F.length("run")).alias("H"))
     if keys:
         pmi = pmi.join(han_chars, keys)
     else:
@@ -110,8 +121,6 @@ def new_word_scores(
     cohesion = pmi.groupBy(*keys, "gram", "cnt").agg(
         F.min(F.log(F.col("cnt") * F.col("H") / (F.col("ca") * F.col("cb")))).alias("cohesion")
     )
-    # Neighbours are counted once for both sides.
-    contexts = occ.where(F.col("len") >= 2).groupBy(*keys, "gram", "left", "right").agg(F.count(F.lit(1)).alias("c"))
     cand_ctx = cut_lineage(contexts.join(cands.select(*keys, "gram"), [*keys, "gram"], "left_semi"))
     freedom = _entropy(cand_ctx, keys, "left").join(_entropy(cand_ctx, keys, "right"), [*keys, "gram"])
     scored = cohesion.join(freedom, [*keys, "gram"]).select(

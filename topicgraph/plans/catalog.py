@@ -329,6 +329,12 @@ def incremental_learned_dictionary(spark: SparkSession, folder: str, top: int =
     return IL.learn_by_day(_dated_docs(spark, folder), _merged_dictionary(spark, folder), state, top, 5)
 
 
+def cumulative_new_words(spark: SparkSession, folder: str, top: int = 100, path: str | None = None) -> DataFrame:
+    """For each day the best new words of all articles up to that day; a further run reads only new days."""
+    state = path or work_path(spark, "cumulative_new_words")
+    return IL.learn_cumulatively(_dated_docs(spark, folder), _merged_dictionary(spark, folder), state, top, 5)
+
+
 # ---------------------------------------------------------------- learning segmentation and corpora
 
 def segment_nlp(spark: SparkSession, folder: str) -> DataFrame:
