@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicgraph.operators.ranking import top_per_group
+from topicgraph.operators.ranking import numbered, top_per_group
 from topicgraph.session import cut_lineage
 
 NEIGHBOUR_SCHEMA = "word string, neighbour string, similarity double"
@@ -42,28 +42,10 @@ BLOCK_ROWS = 20_000
 def vocabulary_index(vectors: DataFrame, col: str = "word", partitions: int | None = None) -> DataFrame:
     """word, word_id: the number of vocabulary words that sort before each word.
 
-    Range partitioning on the word, then a position inside each sorted partition plus
-    that partition's offset. Only the P partition sizes reach the driver (as in
-    ``zipWithIndex``); the words themselves never leave the executors.
+    The words never leave the executors.
     """
     words = vectors.select(F.col(col).alias("word")).distinct()
-    n = partitions or max(1, words.sparkSession.sparkContext.defaultParallelism)
-    ranged = cut_lineage(
-        words.repartitionByRange(n, "word")
-        .sortWithinPartitions("word")
-        .select("word", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
-    )
-    sizes = {r["_part"]: r["n"] for r in ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, total = [], 0
-    for part in range(max(sizes, default=-1) + 1):
-        offsets.append(total)
-        total += sizes.get(part, 0)
-    if not offsets:
-        return ranged.select("word", F.lit(0).cast("bigint").alias("word_id"))
-    # Ids inside a partition are consecutive from part << 33.
-    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_part") + 1)
-    return ranged.select("word", (offset + local).cast("bigint").alias("word_id"))
+    return numbered(words, [F.asc("word")], "word_id", partitions)
 
 
 def _blocks(n_rows: int, block_rows: int) -> int:

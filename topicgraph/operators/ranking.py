@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicgraph.session import cut_lineage
+
 
 def top_per_group(
     df: DataFrame,
@@ -40,3 +42,26 @@ def first_rows(df: DataFrame, key: str, n: int) -> DataFrame:
     """
     keys = df.select(key).distinct().orderBy(F.col(key)).limit(n)
     return df.join(F.broadcast(keys), key, "left_semi").dropDuplicates([key])
+
+
+def numbered(rows: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None) -> DataFrame:
+    """``rows`` with their place in ``order``, counted from 0, in the column ``name``.
+
+    Range partitioning, then a position inside each sorted partition plus that partition's
+    offset. Only the sizes of the partitions reach the driver (as in ``zipWithIndex``).
+    """
+    n = partitions or max(1, rows.sparkSession.sparkContext.defaultParallelism)
+    ranged = cut_lineage(
+        rows.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
+    )
+    sizes = {r["_part"]: r["n"] for r in ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets, total = [0], 0
+    for part in range(max(sizes, default=-1) + 1):
+        total += sizes.get(part, 0)
+        offsets.append(total)
+    # Ids inside a partition are consecutive from part << 33.
+    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_part") + 1)
+    return ranged.withColumn(name, (offset + local).cast("bigint")).drop("_part", "_mid")
