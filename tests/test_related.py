@@ -24,6 +24,25 @@ def test_related_documents_match_brute_force(spark):
         assert [found[a][k][0] for k in (1, 2, 3)] == want
 
 
+def test_request_documents_match_brute_force(spark):
+    rng = np.random.default_rng(6)
+    words = {f"w{k}": rng.normal(size=4).astype(np.float32).tolist() for k in range(20)}
+    docs = {k: [f"w{j}" for j in rng.integers(0, 20, 4)] for k in range(3, 40)}
+    docs[100] = docs[9]  # an exact copy
+    requests = {3: ["w1", "w1", "w2"], 4: ["w2", "w1", "w1", "none"], 5: ["none"], 6: ["w7"]}
+    vectors = spark.createDataFrame(list(words.items()), "word string, vector array<float>")
+    tokens = spark.createDataFrame([*docs.items(), (60, ["unknown"])], "doc_id bigint, tokens array<string>")
+    asked = spark.createDataFrame([(k, w) for k, v in requests.items() for w in v], "request_id bigint, word string")
+    rows = R.request_documents(asked, tokens, vectors, 5).collect()
+    mean = lambda v: np.mean([words[w] for w in v if w in words], axis=0, dtype=np.float64)
+    found = {(r["request_id"], r["rank"]): r["doc_id"] for r in rows}
+    assert {k for k, _ in found} == {3, 4, 6}
+    for q in (3, 4, 6):
+        a = mean(requests[q])
+        sims = {d: round(float(a @ mean(v) / np.linalg.norm(a) / np.linalg.norm(mean(v))), 6) for d, v in docs.items()}
+        assert [found[q, k] for k in range(1, 6)] == sorted(sims, key=lambda d: (-sims[d], d))[:5]
+
+
 def test_topic_articles(spark):
     day = dt.datetime(2018, 7, 15, 8)
     log = spark.createDataFrame(

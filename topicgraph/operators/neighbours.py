@@ -106,8 +106,16 @@ def nearest_words(
     qwords = queries.select("word").distinct().join(
         vocab.select(F.col("word").alias("w"), F.col("vector").alias("qv")), F.col("word") == F.col("w")
     ).select("word", F.col("qv").alias("vector"))
-    n_vocab = vocab.count()
-    n_query = qwords.count()
+    return nearest_vectors(qwords, vocab, k, block_rows)
+
+
+def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """word, rank, neighbour, similarity: the ``k`` rows of ``vectors`` nearest to each row of ``queries``.
+
+    Both have a word, once, and a vector. A word is never its own neighbour.
+    """
+    n_vocab = vectors.count()
+    n_query = queries.count()
     if n_query == 0 or n_vocab == 0:
         spark = vectors.sparkSession
         return spark.createDataFrame([], "word string, rank int, neighbour string, similarity double")
@@ -115,13 +123,13 @@ def nearest_words(
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     # Few queries are cut into smaller blocks, so that all cores take part.
     qb = max(_blocks(n_query, block_rows), min(cores, _blocks(n_query, 500)))
-    q = qwords.select(
+    q = queries.select(
         F.col("word").alias("qword"),
         F.col("vector").alias("qvector"),
         F.pmod(F.xxhash64("word"), F.lit(qb)).cast("int").alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(vb - 1))).alias("vb"),
     )
-    v = vocab.select(
+    v = vectors.select(
         "word",
         "vector",
         F.pmod(F.xxhash64("word"), F.lit(vb)).cast("int").alias("vb"),

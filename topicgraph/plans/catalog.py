@@ -24,8 +24,10 @@ from topicgraph.operators import keywords as K
 from topicgraph.operators import neighbours as N
 from topicgraph.operators import newwords as NW
 from topicgraph.operators import ranking as R
+from topicgraph.operators import recurring as RT
 from topicgraph.operators import related as RA
 from topicgraph.operators import segment as SG
+from topicgraph.operators import stories as SR
 from topicgraph.operators import tagging as CT
 from topicgraph.operators import unlisted as UW
 from topicgraph.operators import topics as T
@@ -304,6 +306,11 @@ def corpus_new_words(spark: SparkSession, folder: str, top: int = 100) -> DataFr
     return NW.new_words(_article_docs(spark, folder), _merged_dictionary(spark, folder), [], top, 5)
 
 
+def recurring_terms(spark: SparkSession, folder: str, min_count: int = 5) -> DataFrame:
+    """Terms of any length that recur in the articles and no dictionary lists, such as long names and set phrases."""
+    return RT.recurring_terms(_article_docs(spark, folder), _merged_dictionary(spark, folder), min_count)
+
+
 def _dated_docs(spark: SparkSession, folder: str) -> DataFrame:
     arts = C.distinct_articles(S.articles(spark, folder)).where(F.col("create_time").isNotNull())
     return arts.select(F.col("id").alias("doc_id"), F.to_date("create_time").alias("day"), F.col("content").alias("text"))
@@ -393,6 +400,12 @@ def related_articles(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     return RA.related_documents(tokens, S.word_vectors(spark, folder), k)
 
 
+def request_articles(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ten articles closest in meaning to the seed words of each ad-hoc request, whether they have the words or not."""
+    tokens = SG.token_lists(_article_docs(spark, folder), _learned_dictionary(spark, folder), "precise")
+    return RA.request_documents(DJ.seed_list(S.seed_requests(spark, folder)), tokens, S.word_vectors(spark, folder), k)
+
+
 def training_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, tokens: one sentence per training-grade article."""
     return TR.training_sentences(S.articles(spark, folder), S.lexicon_lines(spark, folder),
@@ -583,6 +596,15 @@ def trained_topic_graph(spark: SparkSession, folder: str, day: str = DEFAULT_DAY
     return DJ.daily_graph(S.topic_log(spark, folder), vectors, day, f"{path}/graph", fanouts)
 
 
+def model_comparison(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Words gained and lost, and nearest words that stay, if a newly trained model replaced the saved one.
+
+    The new model is saved in a folder of its own, and the saved one stays as it is.
+    """
+    new = V.train_or_load(training_corpus(spark, folder), path or work_path(spark, "new_model"), True)
+    return V.compare_models(S.word_vectors(spark, folder), new)
+
+
 # ---------------------------------------------------------------- streaming
 
 def streaming_corpus_ingest(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -614,3 +636,9 @@ def streaming_daily_seeds(spark: SparkSession, folder: str, path: str | None = N
 def rising_topics(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Per day, the topics whose mentions grew most over the previous calendar day."""
     return T.rising_topics(S.topic_log(spark, folder), k)
+
+
+def daily_stories(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Each day's seeds grouped into stories of related words, with the mentions of each story."""
+    vectors = S.word_vectors(spark, folder)
+    return SR.daily_stories(T.all_daily_seeds(S.topic_log(spark, folder), vectors), vectors, k)
