@@ -15,6 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicgraph.operators import associations as AV
 from topicgraph.operators import corpus as C
 from topicgraph.operators import dictionary as D
 from topicgraph.operators import graph as G
@@ -596,6 +597,13 @@ def trained_topic_graph(spark: SparkSession, folder: str, day: str = DEFAULT_DAY
     return DJ.daily_graph(S.topic_log(spark, folder), vectors, day, f"{path}/graph", fanouts)
 
 
+def word_association_vectors(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Vectors from the co-occurrences in the training corpus, saved as a model; runs on the same corpus agree on a word's neighbours."""
+    path = path or work_path(spark, "model")
+    V.save_vectors(AV.association_vectors(training_corpus(spark, folder)), path)
+    return V.load_vectors(spark, path)
+
+
 def model_comparison(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Words gained and lost, and nearest words that stay, if a newly trained model replaced the saved one.
 
