@@ -40,6 +40,7 @@ from topicgraph.sinks import files as FO
 from topicgraph.sources import files as FS
 from topicgraph.sources import jdbc as J
 from topicgraph.sources import tables as S
+from topicgraph.sources import updates as FU
 from topicgraph.streaming import jobs as ST
 
 log = logging.getLogger(__name__)
@@ -248,6 +249,13 @@ def whole_file_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return FS.whole_file_corpus(S.crawl_files(spark, folder))
 
 
+def updated_file_corpus(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The documents of a file corpus after adding what is new; a further run with the same path stores only new and changed files."""
+    corpus = path or work_path(spark, "file_corpus")
+    FU.store_new_files(S.crawl_files(spark, folder), corpus)
+    return FS.whole_file_corpus(FU.stored_files(spark, corpus))
+
+
 def corpus_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus tree listed two levels deep, top-level dot names skipped."""
     return FS.corpus_manifest(S.crawl_files(spark, folder))
