@@ -134,5 +134,5 @@ def topic_line(word, weight) -> Column:
 
 
 def words(tokens: str | Column) -> Column:
-    """Drop the tags from an array of (word, tag) structs."""
+    """The words of an array of structs that have one, such as (word, tag)."""
     return F.transform(col_(tokens), lambda t: t["word"])

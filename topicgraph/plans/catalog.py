@@ -19,7 +19,7 @@ from topicgraph.operators import associations as AV
 from topicgraph.operators import corpus as C
 from topicgraph.operators import dictionary as D
 from topicgraph.operators import graph as G
-from topicgraph.functions.text import longer_than
+from topicgraph.functions.text import longer_than, words as words_of
 from topicgraph.operators import incremental as IL
 from topicgraph.operators import keywords as K
 from topicgraph.operators import neighbours as N
@@ -463,7 +463,7 @@ def _corpus_sentences(spark: SparkSession, folder: str, files: DataFrame) -> Dat
 def _word_sentences(words: DataFrame, *by: str) -> DataFrame:
     """One sentence of the ready-made words (line_id, word) for each value of ``by``, in line order."""
     ordered = F.array_sort(F.collect_list(F.struct("line_id", "word")))
-    return words.groupBy(*by).agg(F.transform(ordered, lambda t: t["word"]).alias("tokens")).where(F.size("tokens") > 0)
+    return words.groupBy(*by).agg(words_of(ordered).alias("tokens")).where(F.size("tokens") > 0)
 
 
 def merged_training_corpus(spark: SparkSession, folder: str) -> DataFrame:
