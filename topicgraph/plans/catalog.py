@@ -252,7 +252,7 @@ def whole_file_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def updated_file_corpus(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """The documents of a file corpus after adding what is new; a further run with the same path stores only new and changed files."""
     corpus = path or work_path(spark, "file_corpus")
-    FU.store_new_files(S.crawl_files(spark, folder), corpus)
+    FU.store_new_files(S.crawl_files(spark, folder).unionByName(S.crawl_texts(spark, folder)), corpus)
     return FS.whole_file_corpus(FU.stored_files(spark, corpus))
 
 
