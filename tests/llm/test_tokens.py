@@ -62,6 +62,15 @@ def test_words_encode_as_in_their_text():
             assert got.tolist() == plain.encode(text or "", add_special_tokens=False).ids, text
 
 
+def test_letters_that_change_their_number_encode_as_in_their_text():
+    """Made-up words: a capital I with a dot becomes two characters, and a small j with a caron becomes one."""
+    texts = ["İstanbul żółw über", "J\u030c. H\u0331 T\u0308x", "\u0958\u0915. żółw", "Dİ. Ünï"]
+    plain = Tokenizer.from_file(FILE)
+    ids, counts = T.Encoder(FILE).encode(pa.array(texts))
+    for text, got in zip(texts, np.split(ids, np.cumsum(counts)[:-1]), strict=True):
+        assert got.tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_documents_read_back(spark, data_dir, scratch):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text")
     docs = docs.union(spark.createDataFrame([(-9 - i, t) for i, t in enumerate(ODD)] + [(-9, None), (None, "no id")], docs.schema))
