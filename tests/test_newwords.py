@@ -4,6 +4,8 @@ import math
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from topicgraph.operators import newwords as NW
 
 # Made-up documents: a planted four-character word recurs in varied contexts.
@@ -73,6 +75,22 @@ def test_per_group_scores(spark):
         assert {w for (gg, w) in got if gg == g} == set(want)
 
 
+def test_rows_scored_alone_equal_their_groups(spark):
+    docs = spark.createDataFrame([(i, t * 2 + "，" + DOCS[i - 1]) for i, t in enumerate(DOCS)] + [(98, None), (99, "")], "g long, text string")
+    d = spark.createDataFrame([("天地",)], "word string")
+    key = lambda df: sorted((r["g"], r["word"], round(r["score"], 9), r["count"]) for r in df.collect())
+    found = key(NW.new_word_scores(docs, d, ["g"], 2, unique=True))
+    assert found and found == key(NW.new_word_scores(docs, d, ["g"], 2))
+
+
+def test_a_character_moves_once(spark):
+    """A text without repeats is moved as one window and one single character for each of its characters."""
+    text = "".join(map(chr, range(0x4E00, 0x4E00 + 3000)))
+    docs = spark.createDataFrame([(text,)], "text string")
+    moved = NW.window_counts(docs, F.lit(0)).agg(F.sum(F.size("gram"))).first()[0]
+    assert moved == 2 * len(text)
+
+
 def test_cut_happens_before_known_filter(spark):
     words = spark.createDataFrame([(1, "A", 3.0), (1, "B", 2.0), (1, "C", 1.0)], "doc_id long, word string, score double")
     top2 = NW.top_new_words(words, ["doc_id"], 2)
