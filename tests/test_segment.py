@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 
 from topicgraph.operators import segment as SG
@@ -60,3 +61,11 @@ def test_forced_splits_keep_their_own_tags(spark):
     toks = SG.segment(docs, d, "precise", rules=rules)
     got = [(r["word"], r["tag"]) for r in sorted(SG.token_tags(toks, d).collect(), key=lambda r: r["pos"])]
     assert got == [("生命", "n"), ("研", "a"), ("究生", "b"), ("命", "c"), ("起源", "n")]
+
+
+def test_texts_are_cut_a_bounded_number_of_characters_at_a_time():
+    """Lists of tokens take far more memory than the text, so a large batch is handled in slices."""
+    batch = pa.record_batch({"doc_id": list(range(900)), "chunks": [["研究" * 500, "，"]] * 899 + [[]]})
+    parts = list(SG._slices(iter([batch])))
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
+    assert max(sum(map(len, sum(p.column("chunks").to_pylist(), []))) for p in parts) <= SG.BATCH_CHARACTERS + 1001
