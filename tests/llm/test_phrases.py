@@ -69,3 +69,12 @@ def test_phrases_equal_the_plain_ones(spark, numbered):
     assert got == plain(docs, 12, 25)
     if numbered > 5:
         assert P.fixed_phrases(table.limit(0)).count() == 0
+
+
+def test_equally_frequent_keys_are_numbered_together_or_not_at_all(spark):
+    found = spark.createDataFrame([(11, 9), (12, 5), (13, 5), (14, 7)], "key long, f long")
+    for numbered, want in ((3, {9: 0, 7: 1}), (4, {9: 0, 7: 1, 5: 3})):
+        named, find = P._number(found, numbered)
+        assert {r["f"]: r["no"] for r in named.orderBy("no").collect() if r["no"] >= 0} == want
+        assert find.whole == (numbered == 4)
+    assert P._number(found.limit(0), 4)[0].count() == 0
