@@ -50,3 +50,14 @@ def test_evidence_adds_up_over_days_and_runs(spark, scratch):
         sofar = NW.new_words(docs.where(F.col("day") <= F.lit(day)), dictionary, [], 10, 5).withColumn("day", F.lit(day))
         assert [x for x in found if x[0] == day] == key(sofar.collect())
     assert IL.learn_cumulatively(docs.limit(0), dictionary, f"{scratch}/u").count() == 0
+
+
+def test_each_string_is_one_row_however_many_days_it_is_followed(spark):
+    days = [1, 2, 3, 5]
+    docs = spark.createDataFrame([(d, "甲乙丙甲乙丁") for d in days] + [(9, "甲乙")], "day int, text string")
+    rows = NW.counts_upto(NW.window_counts(docs, F.col("day")), days, 3).collect()
+    assert len({r["gram"] for r in rows}) == len(rows)
+    counts = {(r["size"], tuple(r["cnt"])): r["freedom"] for r in rows}
+    # Two more a day; the first day is below the least count, and the text of a later day is left out.
+    pair = counts[2, (2, 4, 6, 8)]
+    assert pair[0] == 0 and all(x > 0 for x in pair[1:])
