@@ -69,3 +69,17 @@ def test_texts_are_cut_a_bounded_number_of_characters_at_a_time():
     parts = list(SG._slices(iter([batch])))
     assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
     assert max(sum(map(len, sum(p.column("chunks").to_pylist(), []))) for p in parts) <= SG.BATCH_CHARACTERS + 1001
+
+
+def test_neighbouring_texts_and_long_runs(spark, monkeypatch):
+    # Texts are searched together, but no word and no forced split may reach from one into the next.
+    texts = ["起源研究", "生命起源", "", "生命起源研究生" * 50, "a研", "究生命"]
+    want = {0: ["起源", "研究"], 1: ["生命", "起源"], 2: [], 3: ["生命", "起源", "研究生"] * 50, 4: ["a", "研"], 5: ["究", "生命"]}
+    entries = SG.Entries([w for w, _ in DICT] + ["究生"], [*(n for _, n in DICT), 0], [None] * len(DICT) + [["究", "生"]])
+    chunks = pa.array([[t] if t and t[0] != "a" else list(t) for t in texts], pa.list_(pa.string()))
+    plain = SG.Entries(*zip(*((w, n, None) for w, n in DICT)))
+    for length in (1, 10, 1000):
+        monkeypatch.setattr(SG, "LONG_RUN", length)
+        assert dict(enumerate(SG._cut(chunks, None, plain, "precise", 5.5).to_pylist())) == want
+    forced = SG._cut(chunks, None, entries, "precise", 5.5).to_pylist()
+    assert forced[0] == want[0] and forced[1] == want[1] and forced[5] == ["究", "生", "命"]
