@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from topicgraph.operators import newwords as NW
@@ -96,3 +97,13 @@ def test_cut_happens_before_known_filter(spark):
     top2 = NW.top_new_words(words, ["doc_id"], 2)
     known = spark.createDataFrame([("A",)], "word string")
     assert [r["word"] for r in NW.without_known(top2, known).collect()] == ["B"]
+
+
+def test_entries_are_added_up_in_order():
+    draw = np.random.default_rng(1)
+    for groups in (1, 3, 70_000):
+        columns = [draw.integers(0, groups, 5000), draw.integers(0, 1 << 60, 40)[draw.integers(0, 40, 5000)], draw.integers(-1, 3, 5000), draw.integers(1, 9, 5000)]
+        want = Counter()
+        for *key, n in zip(*(c.tolist() for c in columns)):
+            want[tuple(key)] += n
+        assert list(zip(*(c.tolist() for c in NW._add_up(*columns)))) == [(*key, n) for key, n in sorted(want.items())]
