@@ -71,6 +71,19 @@ def test_letters_that_change_their_number_encode_as_in_their_text():
         assert got.tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_common_words_stay_known_when_the_encoder_is_full(monkeypatch):
+    monkeypatch.setattr(T, "PIECES", 40)
+    plain, encoder, learned = Tokenizer.from_file(FILE), T.Encoder(FILE), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda pieces: learned.extend(pieces.to_pylist()) or learn(pieces))
+    for k in range(6):
+        text = "the common words " + " ".join(f"ü{'abcdefghij'[i]}{'uvwxyz'[k]} Éa{'klmnopqrst'[i]}{'uvwxyz'[k]}," for i in range(10))
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert len(encoder.names) <= 40 + 24
+    assert learned.count("common") == 1
+
+
 def test_documents_read_back(spark, data_dir, scratch):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text")
     docs = docs.union(spark.createDataFrame([(-9 - i, t) for i, t in enumerate(ODD)] + [(-9, None), (None, "no id")], docs.schema))

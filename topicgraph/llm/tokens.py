@@ -54,15 +54,15 @@ class Encoder:
         suffix = self.tokenizer.model.end_of_word_suffix
         self.closes = np.array([(self.tokenizer.id_to_token(i) or "").endswith(suffix) for i in range(self.base)])
         self.special = [str(t.content).lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        # For words of ASCII letters, which need no normalization.
-        self.merges = Tokenizer(self.tokenizer.model)
-        self.merges.pre_tokenizer = WhitespaceSplit()
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop the stems kept and give their memory back to the system."""
+        # For words of small letters, which need no normalization, and those of ASCII letters, which need no splitting either.
+        self.small, self.merges = Tokenizer(self.tokenizer.model), Tokenizer(self.tokenizer.model)
+        self.small.pre_tokenizer, self.merges.pre_tokenizer = self.tokenizer.pre_tokenizer, WhitespaceSplit()
         self.names, self.ids, self.ends = pa.array([], pa.string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
-        pa.default_memory_pool().release_unused()
+
+    def forget(self, but: int) -> None:
+        """Drop all stems but those met first, which are mostly the common ones."""
+        self.ids, self.ends = self.ids[: self.ends[but]].copy(), self.ends[: but + 1].copy()
+        self.names = pa.concat_arrays([self.names[:but], pa.array([], pa.string())])
 
     @staticmethod
     def _encode_words(tokenizer: Tokenizer, words: pa.Array, together: int = 1) -> Iterator[list[int]]:
@@ -75,11 +75,13 @@ class Encoder:
         # Beyond ASCII, a capital and an accent may stay apart where the small letter and the accent become one.
         lower = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
         plain = pa.array(np.ones(len(words), bool))
+        raw, at = utf8(lower)
+        text = raw.tobytes().lower()
         for token in self.special:
-            plain = pc.and_(plain, pc.invert(pc.match_substring(lower, token, ignore_case=True)))
+            if not token.isascii() or token.encode() in text:
+                plain = pc.and_(plain, pc.invert(pc.match_substring(lower, token, ignore_case=True)))
         stems = pc.ascii_rtrim(lower, MARKS)
         cut = pc.and_(pc.and_(plain, pc.not_equal(stems, lower)), pc.match_substring_regex(stems, f"[0-9{LETTERS}]$"))
-        raw, at = utf8(lower)
         length = pc.binary_length(stems).to_numpy()
         size = np.where(cut.to_numpy(zero_copy_only=False), np.diff(at) - length, 0)
         places = np.r_[0, np.cumsum(size)].astype(np.int32)
@@ -92,7 +94,7 @@ class Encoder:
         ascii_, letters = pc.ascii_is_alpha(pieces), pc.match_substring_regex(pieces, f"^[{LETTERS}]+$")
         easy, plain = pieces.filter(ascii_), pieces.filter(pc.and_not(letters, ascii_))
         odd = pieces.filter(pc.invert(letters))
-        together = chain(self._encode_words(self.merges, easy, 50), self._encode_words(self.tokenizer, plain, 20))
+        together = chain(self._encode_words(self.merges, easy, 50), self._encode_words(self.small, pc.utf8_lower(plain), 50))
         ids = np.fromiter(chain.from_iterable(together), np.uint32)
         each = list(self._encode_words(self.tokenizer, odd))
         sizes = np.r_[np.diff(np.r_[0, np.flatnonzero(self.closes[ids]) + 1]), np.fromiter(map(len, each), np.int64)]
@@ -108,7 +110,7 @@ class Encoder:
         flat = words.flatten().dictionary_encode()
         parts = pa.concat_arrays(self._split(flat.dictionary)).dictionary_encode()
         if len(self.names) > PIECES:
-            self.forget()
+            self.forget(but=PIECES // 2)
         known, before = pc.index_in(parts.dictionary, self.names), len(self.names)
         learned = self._learn(parts.dictionary.filter(known.is_null()))
         places = pc.coalesce(known, pc.add(pc.index_in(parts.dictionary, learned), pa.scalar(before, pa.int32())))
@@ -121,27 +123,34 @@ class Encoder:
         return ids, np.diff(upto[np.r_[0, np.cumsum(pc.list_value_length(words).to_numpy())]])
 
 
+def _linked(symbols: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols with the places after and before each; the place behind them all stands for none."""
+    n = len(symbols)
+    after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
+    after[:n][last] = n
+    before[0], before[1:n][last[:-1]] = n, n
+    return np.r_[symbols, 0].astype(np.uint32), after, before
+
+
 def compress(ids: np.ndarray, last: np.ndarray, base: int, least: int = LEAST_COUNT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: (rules, symbols, ends). Rule k stands for symbol ``base + k``; ``last`` marks each document's
     last id and ``ends`` are the ends of the documents in the symbols.
 
     Goes on until no pair occurs ``least`` times. All pairs that reach a limit are replaced together,
     and the limit is halved when there are none left; where two of them overlap, the more frequent one
-    is taken. The symbols are a linked list. A pair only loses occurrences after the round in which
-    its newer symbol was made, so it is counted again only once the limit has come down to its last count.
+    is taken. The symbols are a linked list, closed up when the limit is lowered. A pair only loses occurrences after
+    the round in which its newer symbol was made, so it is counted again only once the limit has come down to its last count.
     """
-    n = len(ids)
-    symbol, after, before = np.r_[ids, 0].astype(np.uint32), np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
-    after[:n][last] = n
-    before[0], before[1:n][last[:-1]] = n, n
+    n = left = len(ids)
+    symbol, after, before = _linked(ids, last)
     new = np.iinfo(np.int32).max
     alive, bound = np.ones(n, bool), np.where(after[:n] < n, new, 0).astype(np.int32)
     rank, made, count, limit = np.zeros(n + 1, np.uint64), [], 0, new
+    at = np.flatnonzero(bound)
     while True:
-        at = np.flatnonzero(bound >= limit)
         if len(at):
             pairs = symbol[at].astype(np.uint64) << np.uint64(32) | symbol[after[at]]
-            bits = max(int(len(at)).bit_length() + 1, 8)
+            bits = max(int(len(at)).bit_length(), 8)
             slot = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
             # A slot may hold several pairs, so its count is an upper bound.
             bound[at] = many = np.bincount(slot, minlength=1 << bits)[slot]
@@ -151,15 +160,21 @@ def compress(ids: np.ndarray, last: np.ndarray, base: int, least: int = LEAST_CO
             if highest < least:
                 break
             limit = max(min(limit, highest + 1) // 2, least)
+            if left < 0.9 * n:
+                bound = bound[alive]
+                symbol, after, before = _linked(symbol[:n][alive], after[:n][alive] == n)
+                n, alive, rank = left, np.ones(left, bool), np.zeros(left + 1, np.uint64)
+            at = np.flatnonzero(bound >= limit)
             continue
         at = at[some]
         chosen, inverse, times = np.unique(pairs[some], return_inverse=True, return_counts=True)
         bound[at] = times[inverse]
         good = times >= limit
-        if not good.any():
-            continue
         order = np.cumsum(good) - 1
-        at, which = at[good[inverse]], order[inverse[good[inverse]]]
+        frequent = at = at[good[inverse]]
+        if not len(at):
+            continue
+        which = order[inverse[good[inverse]]]
         chosen, times = chosen[good], times[good]
         place = np.empty(len(chosen), np.int64)
         place[np.argsort(-times, kind="stable")] = np.arange(len(chosen), 0, -1)
@@ -184,8 +199,14 @@ def compress(ids: np.ndarray, last: np.ndarray, base: int, least: int = LEAST_CO
         before[after[first]] = first
         before[n] = n
         prior = before[first]
-        bound[prior[prior < n]] = new
+        prior = prior[prior < n]
+        bound[prior] = new
         bound[first] = np.where(after[first] < n, new, 0)
+        # Only pairs left over and those with a new symbol can reach the limit now.
+        rank[frequent] = 1
+        at = np.concatenate([frequent[bound[frequent] >= limit], prior[(rank[prior] == 0) & (bound[prior] >= limit)]])
+        rank[frequent] = 0
+        left -= len(first)
         made.append(np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1))
         count += len(chosen)
     grammar = np.concatenate(made).astype(np.uint32) if made else np.empty((0, 2), np.uint32)
@@ -256,9 +277,9 @@ def write_tokens(
                 block, held, size = block + 1, [], 0
         if held:
             yield _block(shard, block, held, encoder.base)
-        # Spark keeps its Python processes for other stages, which need the memory.
+        # Spark keeps its Python processes for other stages, which need the memory. The stems are few and serve the next partition.
         held.clear()
-        encoder.forget()
+        pa.default_memory_pool().release_unused()
 
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     if ordered:
